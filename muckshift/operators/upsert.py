@@ -76,7 +76,8 @@ def refresh_tenant_partition(spark: SparkSession, table_path: str, fresh: DataFr
 
     A static partition overwrite: the partition folder is replaced by the
     fresh rows (none at all empties it) and no other tenant's files are read
-    or touched.
+    or touched. ``fresh`` must not be computed from the partition it
+    replaces; stage it elsewhere first if it is.
     """
     part = f"{table_path.rstrip('/')}/{column}={value}"
     schema = spark.read.parquet(table_path).schema

@@ -98,8 +98,12 @@ def merge_reports(fresh: DataFrame, table_path: str, staging_path: str) -> None:
             (spark.read.schema(table_schema).parquet(staging_path).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table_path))
         rest = fresh.where(~F.col("day").isin(fix_days)) if fix_days else fresh
-        additions = rest.alias("new").join(old, _same_key(rest.alias("new"), old, REPORT_KEY + ("day",)),
-                                           "left_anti")
+        # Listed again: a rewrite above replaced the files of the corrected days.
+        stored = spark.read.schema(table_schema).parquet(table_path).where(
+            F.col("day").isin(days) if days else F.lit(False)).alias("old")
+        fresh_rest = rest.alias("new")
+        additions = fresh_rest.join(stored, _same_key(fresh_rest, stored, REPORT_KEY + ("day",)),
+                                    "left_anti")
         additions.write.mode("append").partitionBy("day").parquet(table_path)
     finally:
         fresh.unpersist()
