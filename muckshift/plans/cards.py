@@ -15,6 +15,7 @@ from muckshift.operators.flags import clear_sentinel, vehicles_without_valid_car
 from muckshift.operators.joins import lookup_first
 from muckshift.operators.latest import latest_per_key
 from muckshift.params import DEFAULT_PARAMS, MigrationParams
+from muckshift.plans._sql import lines_sql, routes_sql, timestamp_sql
 from muckshift.sources.tables import scan_table
 
 CARD_KEY = ("cid", "applyid")
@@ -117,3 +118,27 @@ def build_register_cards(cards: DataFrame, contracts: DataFrame, vehicles: DataF
         vehicle_type.alias("vehicle_type_id"),
     )
     return clear_unknown_vehicle_types(out)
+
+
+ROUTE_TEXT_TO_JSON_SQL = f"""
+SELECT id, {lines_sql("drivingline")} AS plan_line_desc FROM tbl_twoway_reg_card
+"""
+
+REPROJECT_CARD_ROUTES_SQL = f"""
+SELECT id, {routes_sql("lng", "lat")} AS coords FROM tbl_twoway_reg_card
+"""
+
+LATEST_CARDS_CTE = f"""
+cards AS (
+  SELECT *, {timestamp_sql("addtime")} AS added FROM tbl_twoway_reg_card WHERE applyid IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY cid, applyid ORDER BY added DESC NULLS LAST, id DESC) AS rn,
+         count(*) OVER (PARTITION BY cid, applyid) AS cards_in_group
+  FROM cards
+), latest AS (SELECT * FROM ranked WHERE rn = 1)
+"""
+
+LATEST_REGISTER_CARDS_SQL = f"""
+WITH {LATEST_CARDS_CTE}
+SELECT cid, applyid, id, addtime, cards_in_group FROM latest
+"""

@@ -9,6 +9,7 @@ from muckshift.functions.codes import decide
 from muckshift.functions.geo import parse_number, shift_point
 from muckshift.operators.joins import first_match, referenced_by, resolve_users
 from muckshift.params import DEFAULT_PARAMS, MigrationParams
+from muckshift.plans._sql import shift_sql
 from muckshift.plans.sites import in_region
 from muckshift.sources.tables import scan_table
 
@@ -119,3 +120,14 @@ def migrate_companies_from(spark: SparkSession, source: str, users: DataFrame,
     sites = scan_table(spark, source, "tbl_dregs_source_location")
     units = scan_table(spark, source, "tbl_supervisionunit")
     return build_companies(companies, sites, units, users, departments, params=params)
+
+
+_X, _Y = "TRY_CAST(lng AS DOUBLE)", "TRY_CAST(lat AS DOUBLE)"
+_LNG, _LAT = shift_sql(_X, _Y)
+
+REPROJECT_COMPANY_POINTS_SQL = f"""
+SELECT id,
+  CASE WHEN isfinite({_X}) AND isfinite({_Y}) THEN {_LNG} END AS lng_shifted,
+  CASE WHEN isfinite({_X}) AND isfinite({_Y}) THEN {_LAT} END AS lat_shifted
+FROM tbl_enterprise_info
+"""

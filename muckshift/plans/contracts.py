@@ -9,6 +9,7 @@ from muckshift.functions.dates import parse_date, parse_timestamp
 from muckshift.functions.text import recode_code_list
 from muckshift.operators.joins import lookup_first, resolve_users
 from muckshift.params import DEFAULT_PARAMS, MigrationParams
+from muckshift.plans._sql import waste_sql
 from muckshift.sources.tables import scan_table
 
 
@@ -67,3 +68,8 @@ def build_transport_contracts(contracts: DataFrame, sites: DataFrame, users: Dat
         F.lit(params.tenant_id).cast("int").alias("dept_id"),
         F.col("department_id").cast("int"),
     )
+
+
+RECODE_WASTE_LISTS_SQL = f"""
+SELECT id, garbagetype, {waste_sql("garbagetype")} AS garbage_type FROM tbl_transportation_contract
+"""

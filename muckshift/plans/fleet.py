@@ -268,3 +268,11 @@ def build_fleet_positions(snapshot: DataFrame, positions: DataFrame) -> DataFram
         F.col("lat").alias("position_lat"), F.col("speed").alias("position_speed"),
         F.col("time").alias("position_time"))
     return snapshot.join(newest, snapshot["terminal_id"] == newest["_devid"], "left").drop("_devid")
+
+
+LATEST_DEVICE_POSITIONS_SQL = """
+SELECT devid, lng, lat, speed, direction, time, recvtime FROM (
+  SELECT *, row_number() OVER (PARTITION BY devid ORDER BY time DESC, recvtime DESC,
+    lng DESC NULLS LAST, lat DESC NULLS LAST, speed DESC NULLS LAST, direction DESC NULLS LAST) AS rn
+  FROM tbl_posinfo) WHERE rn = 1
+"""

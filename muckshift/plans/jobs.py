@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from muckshift.functions.digest import random_salt
 from muckshift.params import DEFAULT_PARAMS, MigrationParams
+from muckshift.plans._sql import (USERS_CTE, date_sql, int_or_zero_sql, lines_sql, path_sql,
+                                  polygon_sql, routes_sql, shift_sql, timestamp_sql, waste_sql)
 from muckshift.plans.accounts import build_users
-from muckshift.plans.cards import build_register_cards
+from muckshift.plans.cards import LATEST_CARDS_CTE, build_register_cards
 from muckshift.plans.companies import build_companies
 from muckshift.plans.contracts import build_transport_contracts
 from muckshift.plans.fleet import (build_drivers, build_fleet_positions, build_fleet_snapshot,
@@ -156,3 +158,84 @@ def migrate_tenant(spark: SparkSession, source: str) -> DataFrame:
     """The whole migration for the tenant into a new target folder; one row per target."""
     return migrate_tenant_into(spark, source, run_folder(spark, "migration"), random_salt(),
                                datetime.now().strftime("%Y-%m-%d %H:%M:%S"))
+
+
+DEPARTMENTS_CTE = f"""
+{USERS_CTE},
+departments AS (
+  SELECT s.id, s.unitname AS name, {int_or_zero_sql("s.parentid")} AS parent_id,
+    s.lng AS longitude, s.lat AS latitude, s.deptid AS area_id,
+    {timestamp_sql("s.addtime", strict=True)} AS create_time, c.id AS create_user,
+    {timestamp_sql("s.modifytime", strict=True)} AS update_time, e.id AS update_user,
+    {int_or_zero_sql("s.state")} AS is_deleted, {path_sql("s.id", "s.parentid")} AS path, 2 AS dept_id
+  FROM tbl_supervisionunit s JOIN users c ON c.username = s.djuserid
+  LEFT JOIN users e ON e.username = s.xguserid
+)"""
+
+MIGRATE_DEPARTMENTS_SQL = f"WITH {DEPARTMENTS_CTE} SELECT * FROM departments"
+
+_SITE_LNG, _SITE_LAT = shift_sql("s.longitude", "s.latitude")
+
+BUILD_SITES_CTE = f"""
+{DEPARTMENTS_CTE},
+site_departments AS (
+  SELECT area_id, CAST(min(TRY_CAST(id AS BIGINT)) AS INTEGER) AS department_id FROM departments
+  WHERE TRY_CAST(id AS BIGINT) IS NOT NULL AND area_id IS NOT NULL
+    AND (TRY_CAST(id AS BIGINT) < 410002 OR TRY_CAST(id AS BIGINT) > 411001)
+  GROUP BY area_id
+),
+build_sites AS (
+  SELECT s.id AS build_site_id, s.name AS build_site_name, s.short_name AS build_site_short_name,
+    CASE WHEN s.type = 1 THEN 4 WHEN s.type = 2 THEN 2 WHEN s.type IS NOT NULL THEN 0 END AS build_site_type,
+    s.departmentid AS area_id, s.sgunitid AS construction_enterprise_id,
+    s.jsunitid AS build_enterprise_id, s.address, {_SITE_LNG} AS lng, {_SITE_LAT} AS lat, s.radius,
+    {polygon_sql("s.qyscope")} AS area_range,
+    CASE WHEN s.state = 0 THEN 1 WHEN s.state = 1 THEN 0 END AS is_cancelled,
+    u.id AS create_user, s.add_datetime AS create_time, s.cancel_datetime AS cancel_time,
+    s.modifytime AS update_time, substr(s.departmentid, 1, 2) || '0000' AS province_id,
+    substr(s.departmentid, 1, 4) || '00' AS city_id, d.department_id, 0 AS is_delete, 2 AS dept_id,
+    1 AS audit_state,
+    CASE WHEN s.grade_type = '一类民生工程' THEN 1 WHEN s.grade_type = '二类民生工程' THEN 2 ELSE 3 END
+      AS grade_type
+  FROM tbl_dregs_source_location s
+  JOIN site_departments d ON d.area_id = s.departmentid
+  LEFT JOIN users u ON u.username = s.djuserid
+  WHERE s.departmentid LIKE '4101%' AND s.departmentid <> '410122'
+)"""
+
+MIGRATE_BUILD_SITES_SQL = f"WITH {BUILD_SITES_CTE} SELECT * FROM build_sites"
+
+CONTRACTS_CTE = f"""
+{BUILD_SITES_CTE},
+contracts AS (
+  SELECT t.id, t.buildingsiteid AS build_site_id, t.disposaltype AS disposal_type,
+    {waste_sql("t.garbagetype")} AS garbage_type,
+    {date_sql("t.transstartdate")} AS transport_start_date, {date_sql("t.tranenddate")} AS transport_end_date,
+    {date_sql("t.startdate")} AS start_date, {date_sql("t.enddate")} AS end_date,
+    c.id AS create_user, {timestamp_sql("t.addtime")} AS create_time,
+    a.id AS audit_user, {timestamp_sql("t.confirmtime")} AS audit_time,
+    1 AS audit_state, 2 AS dept_id, b.department_id
+  FROM tbl_transportation_contract t
+  LEFT JOIN users c ON c.username = t.djuserid
+  LEFT JOIN users a ON a.username = t.qruserid
+  LEFT JOIN build_sites b ON b.build_site_id = t.buildingsiteid
+)"""
+
+MIGRATE_TRANSPORT_CONTRACTS_SQL = f"WITH {CONTRACTS_CTE} SELECT * FROM contracts"
+
+MIGRATE_REGISTER_CARDS_SQL = f"""
+WITH {CONTRACTS_CTE}, {LATEST_CARDS_CTE}
+SELECT l.id, l.cid AS vehicle_id, l.applyid AS apply_id, l.transid AS clean_contract_id,
+  l.buildingsiteid AS build_site_id, {lines_sql("l.drivingline")} AS plan_line_desc,
+  {routes_sql("l.lng", "l.lat")} AS coords,
+  {date_sql("l.begindate")} AS start_date, {date_sql("l.enddate")} AS end_date,
+  {date_sql("l.lssuingdate")} AS issuance_date, l.garbagetype AS garbage_type,
+  CAST(l.start_type AS INTEGER) AS start_type, CAST(l.end_type AS INTEGER) AS end_type, l.state,
+  2 AS dept_id, b.department_id,
+  CASE WHEN k.disposal_type = 3 THEN 1 WHEN k.disposal_type IS NOT NULL THEN 0 END AS is_invol,
+  CASE WHEN v.vtype = 16 THEN 0 WHEN v.vtype = 17 THEN 1 END AS vehicle_type_id
+FROM latest l
+LEFT JOIN build_sites b ON b.build_site_id = l.buildingsiteid
+LEFT JOIN contracts k ON k.id = l.transid
+LEFT JOIN tbl_vehicleinfo v ON v.cid = l.cid
+"""

@@ -12,6 +12,7 @@ from muckshift.functions.text import city_code, pick_exclusive, province_code
 from muckshift.operators.joins import not_referenced_by, resolve_users, set_where_exists
 from muckshift.operators.keys import assign_keys
 from muckshift.params import DEFAULT_PARAMS, MigrationParams
+from muckshift.plans._sql import polygon_sql
 from muckshift.sources.tables import scan_table
 
 
@@ -188,3 +189,8 @@ def flag_site_permits(sites: DataFrame, approvals: DataFrame, approved_state: in
     out = set_where_exists(sites, "build_site_id", approvals, "build_site_id", "permit_state", "1",
                            condition=F.col("state") == approved_state)
     return out.select(*sites.columns)
+
+
+REPROJECT_SITE_POLYGONS_SQL = f"""
+SELECT id, {polygon_sql("qyscope")} AS area_range FROM tbl_dregs_source_location
+"""

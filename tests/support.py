@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import json
 import math
 import os
 
@@ -38,9 +39,21 @@ def norm(v, digits: int = 6):
             return v
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, str) and v.startswith("["):
+        try:
+            return frozen(json.loads(v), digits)
+        except ValueError:
+            return v
     return v
 
 
+def frozen(v, digits: int = 6):
+    """Parsed JSON as nested tuples, numbers rounded, for tolerant comparison."""
+    if isinstance(v, list):
+        return tuple(frozen(x, digits) for x in v)
+    return norm(v, digits)
+
+
 def rows(df: pd.DataFrame, cols: list[str] | None = None) -> list[tuple]:
     cols = cols or list(df.columns)
     out = [tuple(norm(v) for v in rec) for rec in df[cols].itertuples(index=False, name=None)]
