@@ -27,15 +27,19 @@ def first_match(dim: DataFrame, key: str, value: str, value_as: str,
 
 
 def lookup_first(df: DataFrame, on: str, dim: DataFrame, dim_key: str, value: str,
-                 value_as: str, count_as: str | None = None) -> DataFrame:
+                 value_as: str, count_as: str | None = None, unique: bool = False) -> DataFrame:
     """Left-enrich ``df`` with the smallest matching ``dim.value`` for exact
     equality of ``df.on`` and ``dim.dim_key``; NULL never matches.
 
     With ``count_as`` the number of matching dimension rows is added, 0 when
-    none match.
+    none match. ``unique`` declares ``dim_key`` a key of ``dim`` (a target's
+    primary key), which makes the reduction unnecessary.
     """
     tag = f"_k_{value_as}"
-    reduced = first_match(dim, dim_key, value, value_as, count_as, key_as=tag)
+    if unique and not count_as:
+        reduced = dim.select(F.col(dim_key).alias(tag), F.col(value).alias(value_as))
+    else:
+        reduced = first_match(dim, dim_key, value, value_as, count_as, key_as=tag)
     out = df.join(reduced, df[on] == reduced[tag], "left").drop(tag)
     if count_as:
         out = out.withColumn(count_as, F.coalesce(F.col(count_as), F.lit(0).cast("bigint")))
@@ -43,13 +47,17 @@ def lookup_first(df: DataFrame, on: str, dim: DataFrame, dim_key: str, value: st
 
 
 def resolve_users(df: DataFrame, users: DataFrame, roles: Mapping[str, str],
-                  login: str = "username", user_id: str = "id") -> DataFrame:
+                  login: str = "username", user_id: str = "id", unique: bool = True) -> DataFrame:
     """Turn login-name columns into user ids, one left join per role.
 
     ``roles`` maps an output column to the login column of ``df``. Logins
-    are matched exactly; unknown, blank or NULL logins give NULL.
+    are matched exactly; unknown, blank or NULL logins give NULL. Logins are
+    the users target's key (``unique``); otherwise the smallest id is taken.
     """
-    dim = first_match(users, login, user_id, "_uid", key_as="_login")
+    if unique:
+        dim = users.select(F.col(login).alias("_login"), F.col(user_id).alias("_uid"))
+    else:
+        dim = first_match(users, login, user_id, "_uid", key_as="_login")
     out = df
     for out_col, login_col in roles.items():
         side = dim.withColumnRenamed("_uid", out_col).withColumnRenamed("_login", f"_l_{out_col}")

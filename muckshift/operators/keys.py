@@ -6,7 +6,7 @@ highest key, so keys are dense, unique and the same on every run and under
 any partitioning.
 
 The rank is computed without a global single-partition sort: the column is
-range-partitioned, the partitioned frame is checkpointed once (so the count
+range-partitioned, the partitioned frame is persisted once (so the count
 and the numbering see the same partitions), per-partition counts become
 offsets (one small row per partition), and each partition is numbered on
 its own.
@@ -14,10 +14,10 @@ its own.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from muckshift.session import checkpoint_root
 
 
 def assign_keys(df: DataFrame, order_by: str, key_name: str, start: int,
@@ -27,11 +27,12 @@ def assign_keys(df: DataFrame, order_by: str, key_name: str, start: int,
     ``order_by`` must be unique and non-NULL (an id column).
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    # Persisted once, so the counts and the numbering below read the same
+    # range partitions; lost blocks are rebuilt by the same partitioner.
     ranged = (df.repartitionByRange(max(n, 1), F.col(order_by))
-              .withColumn("_part", F.spark_partition_id()))
-    ranged = ranged.checkpoint(eager=True)
+              .withColumn("_part", F.spark_partition_id())
+              .persist(StorageLevel.MEMORY_AND_DISK))
     counts = ranged.groupBy("_part").count()
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per range partition: the number of rows in all earlier partitions.

@@ -90,9 +90,9 @@ def build_register_cards(cards: DataFrame, contracts: DataFrame, vehicles: DataF
     """
     latest = latest_cards(cards)
     with_site = lookup_first(latest, "buildingsiteid", sites, "build_site_id", "department_id",
-                             "department_id")
+                             "department_id", unique=True)
     with_contract = lookup_first(with_site, "transid", contracts, "id", "disposal_type",
-                                 "_disposal_type")
+                                 "_disposal_type", unique=True)
     vt = vehicles.select(F.col("cid").alias("_vcid"), F.col("vtype").alias("_vtype"))
     joined = with_contract.join(vt, F.col("cid") == F.col("_vcid"), "left")
     vehicle_type = recode(F.col("_vtype"), CARD_VEHICLE_TYPE, other=UNKNOWN_VEHICLE_TYPE,

@@ -50,7 +50,7 @@ def build_transport_contracts(contracts: DataFrame, sites: DataFrame, users: Dat
     """
     resolved = resolve_users(contracts, users, {"create_user": "djuserid", "audit_user": "qruserid"})
     with_site = lookup_first(resolved, "buildingsiteid", sites, "build_site_id", "department_id",
-                             "department_id")
+                             "department_id", unique=True)
     return with_site.select(
         "id",
         F.col("buildingsiteid").alias("build_site_id"),

@@ -46,7 +46,7 @@ def build_terminals(devices: DataFrame, bridge: DataFrame, companies: DataFrame
     out = latest.join(owners, latest["devid"] == owners["_devid"], "left").drop("_devid")
     if companies is not None:
         out = lookup_first(out, "enterprise_id", companies, "enterprise_id", "department_id",
-                           "department_id")
+                           "department_id", unique=True)
     else:
         out = out.withColumn("department_id", F.lit(None).cast("int"))
     return out.select(
@@ -165,7 +165,8 @@ def build_vehicles(vehicles: DataFrame, bridge: DataFrame, companies: DataFrame,
     terminal serial, driver and recoded states."""
     base = vehicle_base(vehicles, bridge, companies, params)
     base = resolve_users(base, users, {"create_user": "add_man", "update_user": "modify_man"})
-    base = lookup_first(base, "devid", terminals, "terminal_id", "terminal_sn", "terminal_sn")
+    base = lookup_first(base, "devid", terminals, "terminal_id", "terminal_sn", "terminal_sn",
+                        unique=True)
     if drivers is not None:
         base = lookup_first(base, "cid", drivers, "vehicle_id", "driver_id", "driver_id")
         names = drivers.select(F.col("driver_id").alias("_did"), "driver_name")

@@ -51,7 +51,7 @@ def build_departments(units: DataFrame, users: DataFrame,
     ``users`` is the users target (``username``, ``id``, ``dept_id``).
     """
     tenant_users = users.where(F.col("dept_id") == params.tenant_id)
-    creators = tenant_users.select(F.col("username").alias("_creator")).distinct()
+    creators = tenant_users.select(F.col("username").alias("_creator"))
     chosen = units.join(creators, units["djuserid"] == creators["_creator"], "left_semi")
     resolved = resolve_users(chosen, users, {"create_user": "djuserid", "update_user": "xguserid"})
     return resolved.select(
