@@ -25,6 +25,7 @@ from muckshift.plans.fleet import (build_drivers, build_fleet_positions, build_f
 from muckshift.plans.regulators import build_departments
 from muckshift.plans.sites import build_sites
 from muckshift.plans.tenant import migrate_tenant_into
+from muckshift.plans.violations import build_violation_details, build_violation_register
 from muckshift.session import run_folder
 from muckshift.sources.tables import scan_table
 
@@ -154,6 +155,21 @@ def fleet_positions(spark: SparkSession, source: str) -> DataFrame:
     return build_fleet_positions(targets.fleet_snapshot, targets.table("tbl_posinfo"))
 
 
+def migrate_violation_register(spark: SparkSession, source: str) -> DataFrame:
+    """The tenant's violation register, linked to haulier companies, drivers and vehicles."""
+    t = Targets(spark, source)
+    return build_violation_register(t.table("tbl_credit_illegal_details_interface"), t.companies,
+                                    t.drivers, t.vehicles, t.users, t.params.tenant_id)
+
+
+def migrate_violation_details(spark: SparkSession, source: str) -> DataFrame:
+    """The tenant's violation details with photo URL lists and links."""
+    t = Targets(spark, source)
+    return build_violation_details(t.table("tbl_credit_illegal_details_interface"),
+                                   t.table("tbl_credit_illegal_photo"), t.companies, t.drivers,
+                                   t.vehicles, t.users, t.params.tenant_id)
+
+
 def migrate_tenant(spark: SparkSession, source: str) -> DataFrame:
     """The whole migration for the tenant into a new target folder; one row per target."""
     return migrate_tenant_into(spark, source, run_folder(spark, "migration"), random_salt(),
