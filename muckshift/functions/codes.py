@@ -70,3 +70,16 @@ USER_STATUS = {1: 0}
 VEHICLE_NEW_ENERGY = {0: 1, 1: 0}
 # Disposal type 3 (landfill) marks an involved card.
 INVOLVED_DISPOSAL = {3: 1}
+# Discharge permit state: 0 (valid) becomes 3, 1 (revoked) becomes 5; others fail.
+DISCHARGE_STATE = {0: 3, 1: 5}
+# Company transport permit state: 0 becomes 1, 1 becomes 5, others 0.
+TRANSPORT_PERMIT_STATE = {0: 1, 1: 5}
+# Vehicle transport card state: 0 becomes 1, 1 becomes 3, others and NULL 0.
+TRANSPORT_CARD_STATE = {0: 1, 1: 3}
+# Bulletin type codes 83..86 become 1..4; others -1.
+BULLETIN_TYPE = {83: 1, 84: 2, 85: 3, 86: 4}
+# Notice audience codes 81 and 82 become 1 and 2; others -1.
+NOTICE_AUDIENCE = {81: 1, 82: 2}
+# Disposal approval: the application state (when the permit is not revoked)
+# and the approval state it becomes.
+DISPOSAL_APPLICATION_STATE = {0: 0, 1: 0, 2: 10, 3: 11, 4: 7, 5: 6, 6: 8, 7: 9, 8: 4, 9: 3}

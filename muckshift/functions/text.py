@@ -119,3 +119,10 @@ def code_in_range(text: Column, low: int, high: int, missing: int = 0,
     return (F.when(text.isNull() | (text == ""), F.lit(missing).cast("bigint"))
             .when(value.between(low, high), value)
             .otherwise(F.lit(invalid).cast("bigint")))
+
+
+def fill_ids(value: Column, generated: Column | None = None) -> Column:
+    """Keep an id, or replace NULL with a generated one (by default 32 random
+    hex digits, the new platform's id format)."""
+    fresh = generated if generated is not None else F.regexp_replace(F.expr("uuid()"), "-", "")
+    return F.coalesce(value, fresh)
