@@ -83,3 +83,5 @@ NOTICE_AUDIENCE = {81: 1, 82: 2}
 # Disposal approval: the application state (when the permit is not revoked)
 # and the approval state it becomes.
 DISPOSAL_APPLICATION_STATE = {0: 0, 1: 0, 2: 10, 3: 11, 4: 7, 5: 6, 6: 8, 7: 9, 8: 4, 9: 3}
+# Disposal-site state: 0 (enabled) is audited 1; 1 and every other state 2.
+DISPOSAL_SITE_AUDIT = {0: 1, 1: 2}

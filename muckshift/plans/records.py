@@ -357,3 +357,102 @@ def build_truck_dispatches(dispatches: DataFrame, signs: DataFrame,
         "order_time": parse_timestamp(F.col("ordertime")),
         "end_time": parse_timestamp(F.col("_end")),
         "state": dispatch_state(F.col("state"), F.col("_sign")).cast("int")}, _tenant(params))
+
+
+# Register-card applications and their per-vehicle states ---------------------------------
+
+def build_card_applications(applications: DataFrame, cards: DataFrame, sites: DataFrame,
+                            users: DataFrame, params: MigrationParams = DEFAULT_PARAMS) -> DataFrame:
+    """Register-card applications in states 0-2, with applicant, site
+    department, JSON routes and the involvement flag and vehicle type of the
+    application's cards (``cards`` is the register-card target after its
+    unknown vehicle types were cleared); a missing type becomes 0.
+
+    The cards are reduced to one (flag, type) per application, the smallest,
+    so an application never repeats.
+    """
+    from muckshift.functions.geo import routes_json
+    from muckshift.functions.text import lines_json
+
+    chosen = applications.where(F.col("state").isin(0, 1, 2))
+    resolved = resolve_users(chosen, users, {"apply_user_account": "applyuserid"})
+    with_site = lookup_first(resolved, "buildingsiteid", sites, "build_site_id", "department_id",
+                             "department_id", unique=True)
+    per_app = (cards.where(F.col("apply_id").isNotNull()).groupBy("apply_id")
+               .agg(F.min(F.struct("is_invol", "vehicle_type_id")).alias("_card")))
+    joined = with_site.join(per_app, with_site["id"] == per_app["apply_id"], "left")
+    return rename(joined, {
+        "id": "id", "build_site_id": "buildingsiteid",
+        "plan_line_desc": lines_json(F.col("drivingline")),
+        "coords": routes_json(F.col("lng"), F.col("lat")),
+        "start_date": parse_date(F.col("begindate")), "apply_user_account": "apply_user_account",
+        "apply_date": parse_timestamp(F.col("applytime")), "state": "state",
+        "department_id": "department_id", "is_invol": F.col("_card.is_invol"),
+        "vehicle_type_id": F.coalesce(F.col("_card.vehicle_type_id"), F.lit(0)).cast("int"),
+    }, _tenant(params))
+
+
+def build_card_states(details: DataFrame, cards: DataFrame, applications: DataFrame,
+                      params: MigrationParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per-vehicle states of applications in the application target: a card
+    of the (application, vehicle) in state 1 gives 3, no card 0, otherwise 1.
+
+    The raw cards are reduced to (application, vehicle, any card in state 1)
+    first, so a detail row never repeats.
+    """
+    chosen = details.where(F.col("state").isin("0", "1"))
+    per_pair = (cards.groupBy(F.col("applyid").alias("_app"), F.col("cid").alias("_cid"))
+                .agg(F.max((F.col("state") == 1).cast("int")).alias("_dormant")))
+    joined = chosen.join(per_pair, (chosen["applyid"] == per_pair["_app"])
+                         & (chosen["cid"] == per_pair["_cid"]), "left")
+    state = decide([(F.col("_dormant") == 1, 3), (F.col("_app").isNull(), 0)], default=1)
+    out = rename(joined, {"apply_id": "applyid", "vehicle_id": "cid", "state": state.cast("int"),
+                          "id": "id", "return_cause": "reason"}, _tenant(params))
+    known = applications.select(F.col("id").alias("_known"))
+    return out.join(known, out["apply_id"] == known["_known"], "left_semi")
+
+
+# Disposal sites ---------------------------------------------------------------------------
+
+def build_disposal_sites(dump_sites: DataFrame, permits: DataFrame, units: DataFrame,
+                         users: DataFrame, params: MigrationParams = DEFAULT_PARAMS) -> DataFrame:
+    """In-city disposal sites, one row each, flagged by active permit.
+
+    ``permit_state`` is '0' when a disposal permit in state 0 names the
+    site, else '1'. Sites of the excluded district stay only when they have
+    such a permit. Creator, editor, enabler and stopper are resolved to user
+    ids; the department is the smallest regulator unit of the site's area
+    outside the other cities' band and the excluded units, by default the
+    root department.
+    """
+    from muckshift.functions.codes import DISPOSAL_SITE_AUDIT
+    from muckshift.functions.geo import shift_point
+    from muckshift.functions.text import city_code, province_code
+    from muckshift.operators.joins import keys_present
+
+    active = permits.where(F.col("state") == 0)
+    flagged = keys_present(dump_sites, "id", [(active, "disposalsiteid")], "_permitted")
+    area = F.col("departmentid")
+    kept = flagged.where(area.startswith(params.city_prefix)
+                         & ((area != params.excluded_area) | F.col("_permitted")))
+    low, high = params.excluded_band
+    numeric = F.col("id").try_cast("bigint")
+    regulators = (units.where(numeric.isNotNull() & ~numeric.between(low, high)
+                              & ~numeric.isin(list(params.excluded_departments)))
+                  .groupBy(F.col("deptid").alias("_area"))
+                  .agg(F.min(numeric).alias("_dept")))
+    joined = kept.join(regulators, kept["departmentid"] == regulators["_area"], "left")
+    resolved = resolve_users(joined, users, {"create_user": "djuserid", "update_user": "xguserid",
+                                             "enable_user": "enable_userid",
+                                             "stop_user": "stop_userid"})
+    lng, lat = shift_point(F.col("longitude"), F.col("latitude"))
+    return rename(resolved, {
+        "disposal_site_id": "id", "disposal_site_name": "name", "disposal_type": "type",
+        "area_id": "departmentid", "disposal_enterprise_id": "czunitid", "lng": lng, "lat": lat,
+        "area_range": "qyscope", "create_user": "create_user", "update_user": "update_user",
+        "update_time": "modifytime", "province_id": province_code(area), "city_id": city_code(area),
+        "department_id": F.coalesce(F.col("_dept"), F.lit(int(params.root_department))).cast("int"),
+        "audit_state": recode(F.col("state"), DISPOSAL_SITE_AUDIT, other=2, cast="int"),
+        "enable_user": "enable_user", "stop_user": "stop_user",
+        "permit_state": F.when(F.col("_permitted"), F.lit("0")).otherwise(F.lit("1")),
+        "state": "state"}, _tenant(params))

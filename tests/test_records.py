@@ -133,3 +133,47 @@ def test_site_external_ids_latest(spark):
     out = {r.site_id: r for r in records.build_site_external_ids(sites, registry, departments).collect()}
     assert out["s1"].external_site_id == "E2" and out["s1"].department_id == 410001001
     assert out["s2"].external_site_id is None and out["s2"].department_id is None
+
+
+def test_card_applications_and_states(spark, users):
+    apps = spark.createDataFrame([("A1", 0, "s1"), ("A2", 2, None), ("A3", 3, None)],
+                                 "id string, state int, buildingsiteid string")
+    for c in ("applyuserid", "drivingline", "lng", "lat", "begindate", "applytime"):
+        apps = apps.withColumn(c, F.lit(None).cast("string"))
+    sites = spark.createDataFrame([("s1", 7)], "build_site_id string, department_id int")
+    cards = spark.createDataFrame([("A1", 1, None), ("A1", 0, 1)],
+                                  "apply_id string, is_invol int, vehicle_type_id int")
+    out = {r.id: r for r in records.build_card_applications(apps, cards, sites, users).collect()}
+    assert sorted(out) == ["A1", "A2"]
+    assert (out["A1"].is_invol, out["A1"].vehicle_type_id, out["A1"].department_id) == (0, 1, 7)
+    assert (out["A2"].is_invol, out["A2"].vehicle_type_id) == (None, 0)
+    details = spark.createDataFrame([("d1", "A1", 1, "0"), ("d2", "A1", 2, "1"), ("d3", "A1", 3, "0"),
+                                     ("d4", "A3", 1, "0"), ("d5", "A1", 1, "2")],
+                                    "id string, applyid string, cid bigint, state string")
+    details = details.withColumn("reason", F.lit(None).cast("string"))
+    raw = spark.createDataFrame([("A1", 1, 1), ("A1", 1, 0), ("A1", 2, 0)],
+                                "applyid string, cid bigint, state int")
+    app_target = records.build_card_applications(apps, cards, sites, users)
+    got = sorted((r.id, r.state) for r in records.build_card_states(details, raw, app_target).collect())
+    assert got == [("d1", 3), ("d2", 1), ("d3", 0)]
+
+
+def test_disposal_sites(spark, users):
+    dump = spark.createDataFrame(
+        [("k1", "410105", 0), ("k2", "410122", 1), ("k3", "410122", 0), ("k4", "420100", 0),
+         ("k5", "410199", None)],
+        "id string, departmentid string, state int")
+    for c in ("name", "czunitid", "qyscope", "djuserid", "xguserid", "enable_userid",
+              "stop_userid", "modifytime"):
+        dump = dump.withColumn(c, F.lit(None).cast("string"))
+    dump = (dump.withColumn("type", F.lit(1)).withColumn("longitude", F.lit(113.625))
+            .withColumn("latitude", F.lit(34.7466)))
+    permits = spark.createDataFrame([("k1", 0), ("k1", 0), ("k2", 1), ("k3", 0)],
+                                    "disposalsiteid string, state int")
+    units = spark.createDataFrame([("410001003", "410105"), ("410002", "410105"), ("410001016", "410199")],
+                                  "id string, deptid string")
+    out = {r.disposal_site_id: r for r in records.build_disposal_sites(dump, permits, units, users).collect()}
+    assert sorted(out) == ["k1", "k3", "k5"]
+    assert (out["k1"].permit_state, out["k3"].permit_state, out["k5"].permit_state) == ("0", "0", "1")
+    assert (out["k1"].department_id, out["k5"].department_id) == (410001003, 410001)
+    assert (out["k1"].audit_state, out["k5"].audit_state) == (1, None)
