@@ -6,39 +6,46 @@ highest key, so keys are dense, unique and the same on every run and under
 any partitioning.
 
 The rank is computed without a global single-partition sort: the column is
-range-partitioned, the partitioned frame is persisted once (so the count
-and the numbering see the same partitions), per-partition counts become
-offsets (one small row per partition), and each partition is numbered on
-its own.
+range-partitioned and sorted within each partition, every row takes its
+position in its partition, the frame is checkpointed once into the shared
+checkpoint folder (so the counts and the numbering read the same rows even
+after an executor is lost), per-partition counts become offsets (one small
+row per partition), and each row's key is its offset plus its position.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from muckshift.session import checkpoint_root
 
 
 def assign_keys(df: DataFrame, order_by: str, key_name: str, start: int,
                 partitions: int | None = None) -> DataFrame:
     """Add ``key_name`` = ``start`` + 1 + number of rows with a smaller ``order_by``.
 
-    ``order_by`` must be unique and non-NULL (an id column).
+    ``order_by`` should be unique and non-NULL (an id column); equal values
+    still get distinct consecutive keys.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    # Persisted once, so the counts and the numbering below read the same
-    # range partitions; lost blocks are rebuilt by the same partitioner.
+    # Each range partition is sorted and its rows take their position in it
+    # (the low bits of monotonically_increasing_id). The range bounds come
+    # from a sample of the input, so the frame is checkpointed: a recomputed
+    # partition could otherwise hold different rows than the one counted.
     ranged = (df.repartitionByRange(max(n, 1), F.col(order_by))
+              .sortWithinPartitions(F.col(order_by))
               .withColumn("_part", F.spark_partition_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
+              .withColumn("_pos", F.monotonically_increasing_id()
+                          - F.shiftleft(F.col("_part").cast("bigint"), 33))
+              .checkpoint(eager=True))
     counts = ranged.groupBy("_part").count()
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per range partition: the number of rows in all earlier partitions.
     offsets = counts.select("_part", F.coalesce(F.sum("count").over(before), F.lit(0))
                             .alias("_offset"))
-    within = Window.partitionBy("_part").orderBy(F.col(order_by))
     numbered = ranged.join(F.broadcast(offsets), "_part").withColumn(
-        key_name, (F.lit(start) + F.col("_offset") + F.row_number().over(within)).cast("bigint"))
-    return numbered.drop("_part", "_offset")
+        key_name, (F.lit(start) + F.col("_offset") + F.col("_pos") + 1).cast("bigint"))
+    return numbered.drop("_part", "_offset", "_pos")

@@ -26,17 +26,26 @@ from muckshift.plans.regulators import build_departments
 from muckshift.plans.sites import build_sites
 from muckshift.plans.tenant import migrate_tenant_into
 from muckshift.plans.violations import build_violation_details, build_violation_register
-from muckshift.session import run_folder
+from muckshift.session import checkpoint_root, run_folder
 from muckshift.sources.tables import scan_table
 
 
 class Targets:
-    """Lazily built migration targets over one legacy source, each built once."""
+    """Lazily built migration targets over one legacy source, each built once.
+
+    A target requested for itself stays a lazy plan. A target that another
+    target reads (users, departments, companies, ...) is checkpointed once
+    into the shared checkpoint folder and every reader scans that copy, so
+    its plan runs once per source instead of once per reader, its random
+    salt and run time are fixed for all readers, and a lost executor never
+    forces a rebuild of the targets it came from.
+    """
 
     def __init__(self, spark: SparkSession, source: str,
                  params: MigrationParams = DEFAULT_PARAMS) -> None:
         self.spark, self.source, self.params = spark, source, params
         self._built: dict[str, DataFrame] = {}
+        self._stored: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         return scan_table(self.spark, self.source, name)
@@ -46,6 +55,13 @@ class Targets:
             self._built[name] = build()
         return self._built[name]
 
+    def input(self, name: str) -> DataFrame:
+        """The target ``name`` as read by other targets: checkpointed once."""
+        if name not in self._stored:
+            checkpoint_root(self.spark)
+            self._stored[name] = getattr(self, name).checkpoint(eager=True)
+        return self._stored[name]
+
     @property
     def users(self) -> DataFrame:
         return self._get("users", lambda: build_users(
@@ -56,18 +72,20 @@ class Targets:
     @property
     def departments(self) -> DataFrame:
         return self._get("departments", lambda: build_departments(
-            self.table("tbl_supervisionunit"), self.users, self.params))
+            self.table("tbl_supervisionunit"), self.input("users"), self.params))
 
     @property
     def companies(self) -> DataFrame:
         return self._get("companies", lambda: build_companies(
             self.table("tbl_enterprise_info"), self.table("tbl_dregs_source_location"),
-            self.table("tbl_supervisionunit"), self.users, self.departments, params=self.params))
+            self.table("tbl_supervisionunit"), self.input("users"), self.input("departments"),
+            params=self.params))
 
     @property
     def terminals(self) -> DataFrame:
         return self._get("terminals", lambda: build_terminals(
-            self.table("tbl_devinfo"), self.table("tbl_uservehicle"), self.companies, self.params))
+            self.table("tbl_devinfo"), self.table("tbl_uservehicle"), self.input("companies"),
+            self.params))
 
     @property
     def drivers(self) -> DataFrame:
@@ -78,29 +96,31 @@ class Targets:
     @property
     def vehicles(self) -> DataFrame:
         return self._get("vehicles", lambda: build_vehicles(
-            self.table("tbl_vehicleinfo"), self.table("tbl_uservehicle"), self.companies,
-            self.terminals, self.users, self.drivers, self.params))
+            self.table("tbl_vehicleinfo"), self.table("tbl_uservehicle"), self.input("companies"),
+            self.input("terminals"), self.input("users"), self.input("drivers"), self.params))
 
     @property
     def build_sites(self) -> DataFrame:
         return self._get("build_sites", lambda: build_sites(
-            self.table("tbl_dregs_source_location"), self.departments, self.users, self.params))
+            self.table("tbl_dregs_source_location"), self.input("departments"),
+            self.input("users"), self.params))
 
     @property
     def transport_contracts(self) -> DataFrame:
         return self._get("transport_contracts", lambda: build_transport_contracts(
-            self.table("tbl_transportation_contract"), self.build_sites, self.users, self.params))
+            self.table("tbl_transportation_contract"), self.input("build_sites"),
+            self.input("users"), self.params))
 
     @property
     def register_cards(self) -> DataFrame:
         return self._get("register_cards", lambda: build_register_cards(
             self.table("tbl_twoway_reg_card"), self.transport_contracts,
-            self.table("tbl_vehicleinfo"), self.build_sites, self.params))
+            self.table("tbl_vehicleinfo"), self.input("build_sites"), self.params))
 
     @property
     def fleet_snapshot(self) -> DataFrame:
         return self._get("fleet_snapshot", lambda: build_fleet_snapshot(
-            self.vehicles, self.companies, self.terminals,
+            self.input("vehicles"), self.input("companies"), self.input("terminals"),
             self.register_cards.select("vehicle_id", "state"), self.params))
 
 
@@ -158,16 +178,18 @@ def fleet_positions(spark: SparkSession, source: str) -> DataFrame:
 def migrate_violation_register(spark: SparkSession, source: str) -> DataFrame:
     """The tenant's violation register, linked to haulier companies, drivers and vehicles."""
     t = Targets(spark, source)
-    return build_violation_register(t.table("tbl_credit_illegal_details_interface"), t.companies,
-                                    t.drivers, t.vehicles, t.users, t.params.tenant_id)
+    return build_violation_register(t.table("tbl_credit_illegal_details_interface"),
+                                    t.input("companies"), t.input("drivers"), t.input("vehicles"),
+                                    t.input("users"), t.params.tenant_id)
 
 
 def migrate_violation_details(spark: SparkSession, source: str) -> DataFrame:
     """The tenant's violation details with photo URL lists and links."""
     t = Targets(spark, source)
     return build_violation_details(t.table("tbl_credit_illegal_details_interface"),
-                                   t.table("tbl_credit_illegal_photo"), t.companies, t.drivers,
-                                   t.vehicles, t.users, t.params.tenant_id)
+                                   t.table("tbl_credit_illegal_photo"), t.input("companies"),
+                                   t.input("drivers"), t.input("vehicles"), t.input("users"),
+                                   t.params.tenant_id)
 
 
 def migrate_tenant(spark: SparkSession, source: str) -> DataFrame:

@@ -9,14 +9,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that matter for these jobs at any scale: adaptive execution
-# (coalescing small shuffles, splitting skewed join partitions) and a time
-# zone that never shifts zone-free legacy timestamps.
+# (coalescing small shuffles, splitting skewed join partitions, broadcasting
+# a join side only once its measured size is below the threshold), shuffle
+# partitions sized by bytes rather than by count, and a time zone that never
+# shifts zone-free legacy timestamps. Checkpoint files of frames that are no
+# longer referenced are removed by the context cleaner.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
