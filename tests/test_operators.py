@@ -87,6 +87,17 @@ def test_assign_keys_independent_of_partitioning(spark, partitions):
     assert got == want
 
 
+def test_assign_keys_dense_with_repeated_and_hot_values(spark):
+    # One value holds a third of the rows; others repeat twice.
+    ids = ["hot"] * 40 + [f"k{n:02d}" for n in range(40)] * 2
+    df = spark.createDataFrame([(i,) for i in ids], "id string").repartition(5)
+    rows = assign_keys(df, "id", "key", 0, partitions=4).collect()
+    keys = sorted(r.key for r in rows)
+    assert keys == list(range(1, len(ids) + 1))
+    by_key = [r.id for r in sorted(rows, key=lambda r: r.key)]
+    assert by_key == sorted(ids, key=lambda s: s.encode())
+
+
 def test_ancestor_paths_with_cycle_and_foreign_parent(spark):
     rows = [("1", None), ("2", "1"), ("3", "2"), ("4", "0"), ("5", ""), ("6", "7"), ("7", "6"),
             ("8", "6")]
