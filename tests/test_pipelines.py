@@ -86,3 +86,15 @@ def test_staging_reports_and_copies_every_table(spark, scratch):
         assert report[name] == (len(src), len(src.columns))
         staged = spark.read.parquet(f"{scratch}/staging/{name}").toPandas()
         assert len(staged) == len(src)
+
+
+def test_shared_targets_are_stored_once_and_agree(spark):
+    t = jobs.Targets(spark, SMALL)
+    users = t.input("users")
+    assert t.input("users") is users
+    ids = set(users.toPandas()["id"])
+    vehicles = t.vehicles.toPandas()
+    linked = set(vehicles["create_user"].dropna()) | set(vehicles["update_user"].dropna())
+    assert linked <= ids
+    departments = t.departments.toPandas()
+    assert set(departments["create_user"].dropna()) <= ids
