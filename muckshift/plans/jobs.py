@@ -26,7 +26,7 @@ from muckshift.plans.regulators import build_departments
 from muckshift.plans.sites import build_sites
 from muckshift.plans.tenant import migrate_tenant_into
 from muckshift.plans.violations import build_violation_details, build_violation_register
-from muckshift.session import checkpoint_root, run_folder
+from muckshift.session import run_folder
 from muckshift.sources.tables import scan_table
 
 
@@ -34,11 +34,13 @@ class Targets:
     """Lazily built migration targets over one legacy source, each built once.
 
     A target requested for itself stays a lazy plan. A target that another
-    target reads (users, departments, companies, ...) is checkpointed once
-    into the shared checkpoint folder and every reader scans that copy, so
-    its plan runs once per source instead of once per reader, its random
-    salt and run time are fixed for all readers, and a lost executor never
-    forces a rebuild of the targets it came from.
+    target reads (users, departments, companies, ...) is written once as a
+    Parquet table into a run folder under the shared checkpoint folder and
+    every reader scans that table, so its plan runs once per source instead
+    of once per reader, its random salt and run time are fixed for all
+    readers, a lost executor never forces a rebuild of the targets it came
+    from, and the optimizer sees its real size (a small dimension is
+    broadcast, and no runtime filter rescans a large table to prune it).
     """
 
     def __init__(self, spark: SparkSession, source: str,
@@ -46,6 +48,7 @@ class Targets:
         self.spark, self.source, self.params = spark, source, params
         self._built: dict[str, DataFrame] = {}
         self._stored: dict[str, DataFrame] = {}
+        self._folder: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return scan_table(self.spark, self.source, name)
@@ -56,10 +59,13 @@ class Targets:
         return self._built[name]
 
     def input(self, name: str) -> DataFrame:
-        """The target ``name`` as read by other targets: checkpointed once."""
+        """The target ``name`` as read by other targets: written once."""
         if name not in self._stored:
-            checkpoint_root(self.spark)
-            self._stored[name] = getattr(self, name).checkpoint(eager=True)
+            if self._folder is None:
+                self._folder = run_folder(self.spark, "targets")
+            path = f"{self._folder}/{name}"
+            getattr(self, name).write.parquet(path)
+            self._stored[name] = self.spark.read.parquet(path)
         return self._stored[name]
 
     @property

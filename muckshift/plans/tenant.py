@@ -90,9 +90,8 @@ def migrate_tenant_into(spark: SparkSession, source: str, target_root: str, salt
     publish("dwd_vehicle_state", build_fleet_snapshot(
         vehicles, companies, terminals, cards.select("vehicle_id", "state"), params))
     violations = read("tbl_credit_illegal_details_interface")
-    linked = link_entities(violations.select("id", "company_name", "no"), companies_raw, vehicles_raw)
-    publish("ods_violation", violation_codes(violations).join(
-        linked.select("id", "enterprise_id", "car_id"), "id", "left").withColumn(
+    linked = link_entities(violations, companies_raw, vehicles_raw)
+    publish("ods_violation", violation_codes(linked, keep=("enterprise_id", "car_id")).withColumn(
         TENANT_COLUMN, F.lit(params.tenant_id)))
 
     summary = None

@@ -195,22 +195,61 @@ def daily_activity(reports: DataFrame) -> DataFrame:
     )
 
 
-def active_terminals_per_day(reports: DataFrame, exact_below: int = 1000,
-                             rsd: float = 0.01) -> DataFrame:
+def _day_ranges(days: list) -> list[tuple]:
+    """Sorted calendar days merged into runs of consecutive days: (first, last)."""
+    runs: list[list] = []
+    for day in sorted(days):
+        if runs and (day - runs[-1][1]).days == 1:
+            runs[-1][1] = day
+        else:
+            runs.append([day, day])
+    return [(first, last) for first, last in runs]
+
+
+def active_terminals_per_day(reports: DataFrame, exact_below: int = 1000, rsd: float = 0.01,
+                             work_folder: str | None = None,
+                             max_ranges: int = 256) -> DataFrame:
     """Approximate distinct terminals reporting per calendar day of ``time``.
 
     A HyperLogLog++ sketch per day (partial sketches merge map-side, so no
-    terminal list is ever gathered). Days whose estimate is below
-    ``exact_below`` are recounted exactly, so small days carry no error.
+    terminal list is ever gathered). The per-day estimates (one row per
+    calendar day) are written once under ``work_folder``. Days whose
+    estimate is below ``exact_below`` are recounted exactly, so small days
+    carry no error: the recount reads only the time ranges of those days,
+    which Parquet row-group statistics prune, and is skipped when no day is
+    small. With more than ``max_ranges`` separate runs of small days the
+    recount instead semi-joins every report to the small days.
     """
-    dated = reports.select("devid", F.to_date("time").alias("day"))
-    estimate = dated.groupBy("day").agg(F.approx_count_distinct("devid", rsd).alias("estimate"))
-    # One row per calendar day: a bounded set.
+    from muckshift.session import run_folder
+
+    spark = reports.sparkSession
+    folder = work_folder or run_folder(spark, "active_terminals")
+    dated = reports.select("devid", "time", F.to_date("time").alias("day"))
+    estimate_path = f"{folder}/estimate"
+    (dated.groupBy("day").agg(F.approx_count_distinct("devid", rsd).alias("estimate"))
+     .write.parquet(estimate_path))
+    estimate = spark.read.parquet(estimate_path)
     small = estimate.where(F.col("estimate") < exact_below).select("day")
-    exact = (dated.join(F.broadcast(small), "day", "left_semi").groupBy("day")
-             .agg(F.count_distinct("devid").alias("exact")))
-    out = estimate.join(exact, "day", "left")
-    return out.select("day", F.coalesce("exact", "estimate").cast("bigint").alias("active_terminals"))
+    # One row per calendar day: a bounded set.
+    small_days = [row["day"] for row in small.collect()]
+    if not small_days:
+        return estimate.select("day", F.col("estimate").cast("bigint").alias("active_terminals"))
+    known = [d for d in small_days if d is not None]
+    ranges = _day_ranges(known)
+    if len(ranges) <= max_ranges:
+        within = [(F.col("time") >= F.lit(first).cast("timestamp_ntz"))
+                  & (F.col("time") < F.date_add(F.lit(last), 1).cast("timestamp_ntz"))
+                  for first, last in ranges]
+        if len(known) < len(small_days):
+            within.append(F.col("time").isNull())
+        chosen = dated.where(reduce(lambda a, b: a | b, within))
+    else:
+        chosen = dated.join(F.broadcast(small), dated["day"].eqNullSafe(small["day"]),
+                            "left_semi")
+    exact = chosen.groupBy("day").agg(F.count_distinct("devid").alias("exact"))
+    out = estimate.join(exact, estimate["day"].eqNullSafe(exact["day"]), "left")
+    return out.select(estimate["day"],
+                      F.coalesce("exact", "estimate").cast("bigint").alias("active_terminals"))
 
 
 def _run(query: StreamingQuery) -> None:

@@ -101,3 +101,22 @@ def test_daily_activity_and_active_terminals(spark):
     for day, n in exact.items():
         est = active.at[day, "active_terminals"]
         assert est == n if n <= 100 else abs(est - n) <= 0.05 * n
+
+
+def test_active_terminals_exact_paths_agree(spark, scratch):
+    day = dt.datetime(2024, 3, 1, 8, 0)
+    rows = []
+    # Three consecutive days, a gap, a lone day and a report with no time.
+    for offset, terminals in ((0, 3), (1, 5), (2, 2), (9, 4)):
+        for n in range(terminals):
+            for copy in range(3):
+                rows.append((f"d{n}", day + dt.timedelta(days=offset, minutes=copy)))
+    rows.append(("d7", None))
+    reports = spark.createDataFrame(rows, "devid string, time timestamp_ntz")
+    want = {dt.date(2024, 3, 1): 3, dt.date(2024, 3, 2): 5, dt.date(2024, 3, 3): 2,
+            dt.date(2024, 3, 10): 4, None: 1}
+    for n, (below, ranges) in enumerate(((1000, 256), (1000, 0), (0, 256))):
+        out = positions.active_terminals_per_day(reports, exact_below=below, max_ranges=ranges,
+                                                 work_folder=f"{scratch}/active-{n}")
+        got = {r["day"]: r["active_terminals"] for r in out.collect()}
+        assert got == want
