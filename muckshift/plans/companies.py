@@ -71,8 +71,10 @@ def build_companies(companies: DataFrame, sites: DataFrame, units: DataFrame, us
     local_sites = sites.where(in_region(F.col("departmentid"), params))
     city_units = units.where(F.col("deptid") == city)
     in_city = companies.where((F.col("city") == city) | (F.col("area") == city))
-    tied = referenced_by(in_city, "id", [(local_sites, "sgunitid"), (local_sites, "jsunitid"),
-                                          (city_units, "id")])
+    # Contractor and developer of a site come from one read of the row.
+    site_companies = local_sites.select(
+        F.explode(F.array("sgunitid", "jsunitid")).alias("company"))
+    tied = referenced_by(in_city, "id", [(site_companies, "company"), (city_units, "id")])
     links = links if links is not None else regulator_links(companies, units)
     root_hauliers = referenced_by(companies, "id", [
         (links.where(F.col("unitid") == params.root_department), "tranid")])

@@ -94,10 +94,14 @@ def site_roles(sites: DataFrame, params: MigrationParams = DEFAULT_PARAMS) -> Da
     """(company, site, role) for every in-region site naming a company as
     contractor (``sgunitid``) or developer (``jsunitid``)."""
     local = sites.where(in_region(F.col("departmentid"), params))
-    roles = (local.select(F.col("sgunitid").alias("company"), F.col("id").alias("site"),
-                          F.lit(True).alias("contractor"), F.lit(False).alias("developer"))
-             .unionByName(local.select(F.col("jsunitid").alias("company"), F.col("id").alias("site"),
-                                       F.lit(False).alias("contractor"), F.lit(True).alias("developer"))))
+    # Both roles of a site come from one read of the row.
+    both = F.array(
+        F.struct(F.col("sgunitid").alias("company"), F.lit(True).alias("contractor"),
+                 F.lit(False).alias("developer")),
+        F.struct(F.col("jsunitid").alias("company"), F.lit(False).alias("contractor"),
+                 F.lit(True).alias("developer")))
+    roles = local.select(F.col("id").alias("site"), F.inline(both))
+    roles = roles.select("company", "site", "contractor", "developer")
     return roles.where(F.col("company").isNotNull() & (F.col("company") != ""))
 
 
