@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TIMESTAMP_TEXT = r"^(\d{4}-\d{2}-\d{2})(?: (\d{2}:\d{2}:\d{2})(?:\.\d+)?)?$"
-TIMESTAMP_TEXT_STRICT = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2})(?:\.\d+)?$"
+TIMESTAMP_TEXT = r"^(\d{4}-\d{2}-\d{2})(?: (\d{2}:\d{2}:\d{2})(?:\.\d+)?)?\z"
+TIMESTAMP_TEXT_STRICT = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2})(?:\.\d+)?\z"
 DATE_PREFIX = r"^(\d{4})-(\d{1,2})-(\d{1,2})"
 
 

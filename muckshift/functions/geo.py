@@ -23,6 +23,9 @@ LNG_OFFSET = 0.0065
 LAT_OFFSET = 0.006
 
 
+DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+
+
 def _radius_angle(x: Column, y: Column) -> tuple[Column, Column]:
     r = F.sqrt(x * x + y * y) + F.lit(RADIUS_CORRECTION) * F.sin(y * F.lit(SHIFT_K))
     a = F.atan2(y, x) + F.lit(ANGLE_CORRECTION) * F.cos(x * F.lit(SHIFT_K))
@@ -46,7 +49,8 @@ def shift_pair(x: Column, y: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """Decimal text as a double; NULL for NULL, blank, 'null' or non-numbers."""
-    value = text.try_cast("double")
+    # The cast alone would also take type suffixes such as '1.5d'.
+    value = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
     finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
     return F.when(finite, value)
 
@@ -61,7 +65,7 @@ def polygon_json(text: Column) -> Column:
     Trailing ``;`` are ignored. NULL, blank or ``'null'`` text, and any point
     that is not exactly two numbers, give NULL.
     """
-    points = F.split(F.regexp_replace(text, ";+$", ""), ";")
+    points = F.split(F.regexp_replace(text, r";+\z", ""), ";")
     parsed = F.transform(points, lambda p: F.transform(F.split(p, ","), parse_number))
     ok = F.forall(parsed, lambda xy: (F.size(xy) == 2) & xy[0].isNotNull() & xy[1].isNotNull())
     shifted = F.transform(parsed, lambda xy: shift_pair(xy[0], xy[1]))
@@ -74,8 +78,8 @@ def ring_json(lngs: Column, lats: Column) -> Column:
     Latitude j pairs with longitude j; extra latitudes are ignored. Too few
     latitudes, a NULL list or a non-number give NULL.
     """
-    xs = F.transform(F.split(F.regexp_replace(lngs, ",+$", ""), ","), parse_number)
-    ys_all = F.transform(F.split(F.regexp_replace(lats, ",+$", ""), ","), parse_number)
+    xs = F.transform(F.split(F.regexp_replace(lngs, r",+\z", ""), ","), parse_number)
+    ys_all = F.transform(F.split(F.regexp_replace(lats, r",+\z", ""), ","), parse_number)
     ys = F.slice(ys_all, 1, F.greatest(F.size(xs), F.lit(1)))
     ok = ((F.size(ys_all) >= F.size(xs)) & F.forall(xs, lambda v: v.isNotNull())
           & F.forall(ys, lambda v: v.isNotNull()))
@@ -99,8 +103,8 @@ def routes_json(lngs: Column, lats: Column) -> Column:
     kept = F.filter(indexed, lambda r: r["x"] != "")
 
     def parse_route(r: Column) -> Column:
-        xs = F.transform(F.split(F.regexp_replace(r["x"], ",+$", ""), ","), parse_number)
-        ys_all = F.transform(F.split(F.regexp_replace(r["y"], ",+$", ""), ","), parse_number)
+        xs = F.transform(F.split(F.regexp_replace(r["x"], r",+\z", ""), ","), parse_number)
+        ys_all = F.transform(F.split(F.regexp_replace(r["y"], r",+\z", ""), ","), parse_number)
         ys = F.slice(ys_all, 1, F.greatest(F.size(xs), F.lit(1)))
         ok = (r["y"].isNotNull() & (F.size(ys_all) >= F.size(xs))
               & F.forall(xs, lambda v: v.isNotNull()) & F.forall(ys, lambda v: v.isNotNull()))

@@ -34,7 +34,7 @@ def lines_json(text: Column, separator: str = LINE_BREAK) -> Column:
     gives ``[""]`` and text made only of separators gives NULL.
     """
     escaped = "".join("\\" + ch if ch in ".^$|?*+()[]{}\\" else ch for ch in separator)
-    stripped = F.regexp_replace(text, f"({escaped})+$", "")
+    stripped = F.regexp_replace(text, f"({escaped})+\\z", "")
     only_separators = (text != "") & (stripped == "")
     parts = F.split(stripped, escaped)
     return F.when(text.isNotNull() & ~only_separators, F.to_json(parts))
@@ -49,9 +49,9 @@ def recode_code_list(text: Column, mapping: dict[int, int] | None = None,
     decimal number, or the text is NULL, the result is NULL; blank gives ''.
     """
     mapping = mapping or WASTE_CODES
-    stripped = F.regexp_replace(text, f"{separator}+$", "")
+    stripped = F.regexp_replace(text, f"{separator}+\\z", "")
     items = F.split(stripped, separator)
-    numeric = F.forall(items, lambda s: s.rlike("^[0-9]+$"))
+    numeric = F.forall(items, lambda s: s.rlike(r"^[0-9]+\z"))
     lookup = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
 
     def recode(item: Column) -> Column:
@@ -102,7 +102,7 @@ def pick_exclusive(a: Column, b: Column) -> Column:
 
 def decimal_int(text: Column, kind: str = "int") -> Column:
     """Text read as an unsigned decimal integer; anything else gives NULL."""
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast(kind))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast(kind))
 
 
 def int_or_zero(text: Column, kind: str = "bigint") -> Column:

@@ -9,9 +9,7 @@ self-join each, with lineage cut by a checkpoint after every round.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muckshift.session import checkpoint_root
@@ -30,44 +28,47 @@ def direct_children(units: DataFrame, root: str, id_col: str = "id",
     return out.withColumn("full_name", full)
 
 
-def ancestor_paths(units: DataFrame, id_col: str = "id", parent_col: str = "parentid",
-                   max_rounds: int | None = None) -> DataFrame:
-    """Full top-down path and depth of every unit.
+def _follow(nodes: DataFrame, segment: Column, total: int) -> DataFrame:
+    """Let every unit jump along its chain until it ends or is longer than there are units.
 
-    The chain from a unit follows parent links until a parent that is NULL,
-    blank or not a unit id; a non-blank such parent is still written as the
-    first path element. ``path`` is ``/top/.../unit/``; ``depth`` counts the
-    units on the chain. A chain that revisits a unit gives NULL for both.
+    ``seg`` collects ``segment`` of all units passed, top first.
     """
-    spark = units.sparkSession
-    checkpoint_root(spark)
-    nodes = units.select(F.col(id_col).alias("id"), F.col(parent_col).alias("next"))
-    total = nodes.count()
-    rounds = max_rounds or (int(math.ceil(math.log2(total + 1))) + 2)
-    state = nodes.select("id", "next", F.concat(F.col("id"), F.lit("/")).alias("seg"),
-                         F.lit(1).cast("int").alias("depth"))
+    state = nodes.select("id", "next", segment.alias("seg"), F.lit(1).cast("bigint").alias("depth"))
     state = state.checkpoint(eager=True)
-    for _ in range(rounds):
+    while True:
         hop = state.select(F.col("id").alias("h_id"), F.col("next").alias("h_next"),
                            F.col("seg").alias("h_seg"), F.col("depth").alias("h_depth"))
-        joined = state.join(hop, state["next"] == hop["h_id"], "left")
         jump = F.col("h_id").isNotNull() & (F.col("depth") <= total)
-        state = joined.select(
+        state = state.join(hop, state["next"] == hop["h_id"], "left").select(
             "id",
             F.when(jump, F.col("h_next")).otherwise(F.col("next")).alias("next"),
             F.when(jump, F.concat(F.col("h_seg"), F.col("seg"))).otherwise(F.col("seg")).alias("seg"),
             F.when(jump, F.col("depth") + F.col("h_depth")).otherwise(F.col("depth")).alias("depth"),
         ).checkpoint(eager=True)
-        pending = state.join(nodes.select(F.col("id").alias("u")), F.col("next") == F.col("u"),
-                             "left_semi").where(F.col("depth") <= total)
-        if pending.isEmpty():
-            break
-    ids = nodes.select(F.col("id").alias("u"), F.lit(True).alias("is_unit"))
-    final = state.join(ids, state["next"] == ids["u"], "left")
-    open_chain = F.col("is_unit").isNotNull() | (F.col("depth") > total)
+        waiting = state.where(F.col("depth") <= total).join(
+            nodes.select(F.col("id").alias("next")), "next", "left_semi")
+        if waiting.isEmpty():
+            return state
+
+
+def ancestor_paths(units: DataFrame, id_col: str = "id", parent_col: str = "parentid") -> DataFrame:
+    """Full top-down path and depth of every unit.
+
+    The chain from a unit follows parent links until a parent that is NULL,
+    blank or not a unit id; a non-blank such parent is still written as the
+    first path element. ``path`` is ``/top/.../unit/``; ``depth`` counts the
+    units on the chain. A chain that revisits a unit gives NULL for both.
+    Such chains are found first, by depth alone, so text is only built for
+    chains that end.
+    """
+    checkpoint_root(units.sparkSession)
+    nodes = units.select(F.col(id_col).alias("id"), F.col(parent_col).alias("next"))
+    total = nodes.count()
+    endless = _follow(nodes, F.lit(""), total).where(F.col("depth") > total).select("id")
+    ending = _follow(nodes.join(endless, "id", "left_anti"), F.concat("id", F.lit("/")), total)
     blank = F.col("next").isNull() | (F.col("next") == "")
-    path = (F.when(open_chain, F.lit(None).cast("string"))
-            .when(blank, F.concat(F.lit("/"), F.col("seg")))
+    path = (F.when(blank, F.concat(F.lit("/"), F.col("seg")))
             .otherwise(F.concat(F.lit("/"), F.col("next"), F.lit("/"), F.col("seg"))))
-    return final.select(F.col("id").alias(id_col), path.alias("path"),
-                        F.when(~open_chain, F.col("depth")).cast("int").alias("depth"))
+    return ending.select(F.col("id").alias(id_col), path.alias("path"), F.col("depth").cast("int").alias("depth")).unionByName(
+        endless.select(F.col("id").alias(id_col), F.lit(None).cast("string").alias("path"),
+                       F.lit(None).cast("int").alias("depth")))

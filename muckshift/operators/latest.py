@@ -1,7 +1,7 @@
 """Latest row per key.
 
 Legacy jobs keep, for each key, the row with the greatest modification time.
-Here that is one hash aggregation with ``max_by`` over an ordering struct:
+Here that is one sorted aggregation with ``max_by`` over an ordering struct:
 Spark aggregates each map partition before the shuffle, so a key that holds
 a third of the table still sends one row per map task across the network,
 and no group is ever collected into one task.

@@ -203,11 +203,10 @@ def build_drivers(members: DataFrame, bridge: DataFrame, companies: DataFrame,
                   licence_years: int = 6, params: MigrationParams = DEFAULT_PARAMS) -> DataFrame:
     """The driver target, from member accounts.
 
-    A driver's vehicle is the smallest vehicle id of the bridge rows of the
-    member's company, and its company that vehicle's company when it is a
-    known company. Regulator members carry a district department code:
-    missing gives 0 and is kept, codes outside the valid district range are
-    dropped. The licence starts on the join date and runs ``licence_years``.
+    Drivers are the members of known companies with vehicles on the bridge. A
+    driver is linked to a vehicle only where the company has just one; the
+    tables don't say who drives which of several. Codes outside the valid
+    district range are dropped. The licence starts on the join date and runs ``licence_years``.
     """
     t = F.col("ext_int_9")
     enterprise, _ = org_routing(t, F.col("ext_string_9"), params.root_department)
@@ -218,8 +217,9 @@ def build_drivers(members: DataFrame, bridge: DataFrame, companies: DataFrame,
                           enterprise.alias("_company"), department.alias("department_id"))
     known = companies.select(F.col("id").alias("_known"))
     fleet = bridge.join(known, bridge["grpid"] == known["_known"], "left_semi")
-    cars = first_match(fleet, "grpid", "cid", "vehicle_id", key_as="_grp")
-    out = base.join(cars, base["_company"] == cars["_grp"], "left")
+    only = F.when(F.min("cid") == F.max("cid"), F.min("cid"))
+    cars = fleet.groupBy(F.col("grpid").alias("_grp")).agg(only.alias("vehicle_id"))
+    out = base.join(cars, base["_company"] == cars["_grp"])
     out = out.where(F.col("department_id") != -1)
     out = assign_keys(out, "user_id", "driver_id", 0)
     return out.select(

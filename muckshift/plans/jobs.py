@@ -11,13 +11,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from muckshift.functions.digest import random_salt
 from muckshift.params import DEFAULT_PARAMS, MigrationParams
 from muckshift.plans._sql import (USERS_CTE, date_sql, int_or_zero_sql, lines_sql, path_sql,
                                   polygon_sql, routes_sql, shift_sql, timestamp_sql, waste_sql)
 from muckshift.plans.accounts import build_users
-from muckshift.plans.cards import LATEST_CARDS_CTE, build_register_cards
+from muckshift.plans.cards import LATEST_CARDS_CTE, build_register_cards, latest_cards
 from muckshift.plans.companies import build_companies
 from muckshift.plans.contracts import build_transport_contracts
 from muckshift.plans.fleet import (build_drivers, build_fleet_positions, build_fleet_snapshot,
@@ -120,14 +121,17 @@ class Targets:
     @property
     def register_cards(self) -> DataFrame:
         return self._get("register_cards", lambda: build_register_cards(
-            self.table("tbl_twoway_reg_card"), self.transport_contracts,
+            self.table("tbl_twoway_reg_card"), self.table("tbl_transportation_contract").select(
+                "id", F.col("disposaltype").alias("disposal_type")),
             self.table("tbl_vehicleinfo"), self.input("build_sites"), self.params))
 
     @property
     def fleet_snapshot(self) -> DataFrame:
         return self._get("fleet_snapshot", lambda: build_fleet_snapshot(
             self.input("vehicles"), self.input("companies"), self.input("terminals"),
-            self.register_cards.select("vehicle_id", "state"), self.params))
+            # The flag needs two columns of the cards, not the joins of their target.
+            latest_cards(self.table("tbl_twoway_reg_card")).select(F.col("cid").alias("vehicle_id"), "state"),
+            self.params))
 
 
 def migrate_departments(spark: SparkSession, source: str) -> DataFrame:

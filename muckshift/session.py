@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -60,7 +59,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if found:
         return found
     master = spark.conf.get("spark.master", "") or ""
-    if not master.startswith("local"):
+    if master != "local" and not master.startswith("local["):
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="muckshift-ckpt-")
     spark.sparkContext.setCheckpointDir(folder)
@@ -83,14 +82,15 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, using the Hadoop file system of the session."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, using the Hadoop file system of the session."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

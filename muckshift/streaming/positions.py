@@ -20,7 +20,6 @@ terminals per day) follow at the end.
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from muckshift.operators.latest import latest_per_key
-from muckshift.session import is_local_path, local_path, path_exists
+from muckshift.session import is_file, path_exists
 from muckshift.sources.schemas import LEGACY_SCHEMAS
 
 POSITION_SCHEMA: T.StructType = LEGACY_SCHEMAS["tbl_posinfo"]
@@ -49,7 +48,7 @@ def read_reports(spark: SparkSession, source_path: str,
     ``source_path`` is a folder of report files or a single file; a single
     file is named through a glob so the stream source can watch its folder.
     """
-    if is_local_path(source_path) and os.path.isfile(local_path(source_path)):
+    if is_file(spark, source_path):
         folder, name = source_path.rstrip("/").rsplit("/", 1)
         source_path = f"{folder}/{{{name}}}"
     reader = spark.readStream.schema(POSITION_SCHEMA)
@@ -65,6 +64,17 @@ def distinct_reports(batch: DataFrame) -> DataFrame:
             .select(*REPORT_COLUMNS, "day"))
 
 
+def _finish_staged(spark: SparkSession, schema: T.StructType, staging_path: str, table_path: str, part: str) -> None:
+    """Put a complete staged copy in place of the parts it holds; without one nothing happens.
+
+    A batch that is run again after a stop starts with this: the stop may have
+    come after an old part was removed and before its new rows were there.
+    """
+    if path_exists(spark, f"{staging_path}/_SUCCESS"):
+        (spark.read.schema(schema).parquet(staging_path).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(table_path))
+
+
 def merge_reports(fresh: DataFrame, table_path: str, staging_path: str) -> None:
     """Merge distinct reports into the day-partitioned positions table.
 
@@ -77,6 +87,7 @@ def merge_reports(fresh: DataFrame, table_path: str, staging_path: str) -> None:
     if not path_exists(spark, table_path):
         fresh.write.partitionBy("day").parquet(table_path)
         return
+    _finish_staged(spark, table_schema, staging_path, table_path, "day")
     fresh = fresh.persist()
     try:
         # Bounded by the calendar days present in one micro-batch.
@@ -95,8 +106,7 @@ def merge_reports(fresh: DataFrame, table_path: str, staging_path: str) -> None:
                 fresh.where(F.col("day").isin(fix_days)))
             merged = distinct_reports(touched.drop("day"))
             merged.write.mode("overwrite").partitionBy("day").parquet(staging_path)
-            (spark.read.schema(table_schema).parquet(staging_path).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table_path))
+            _finish_staged(spark, table_schema, staging_path, table_path, "day")
         rest = fresh.where(~F.col("day").isin(fix_days)) if fix_days else fresh
         # Listed again: a rewrite above replaced the files of the corrected days.
         stored = spark.read.schema(table_schema).parquet(table_path).where(
@@ -138,6 +148,7 @@ def upsert_latest(updates: DataFrame, table_path: str, staging_path: str,
     if not path_exists(spark, table_path):
         bucketed.select(*schema.fieldNames()).write.partitionBy("bucket").parquet(table_path)
         return
+    _finish_staged(spark, schema, staging_path, table_path, "bucket")
     touched = [row["bucket"] for row in bucketed.select("bucket").distinct().collect()]
     existing = spark.read.schema(schema).parquet(table_path).where(F.col("bucket").isin(touched))
     combined = existing.unionByName(bucketed.select(*schema.fieldNames()))
@@ -145,8 +156,7 @@ def upsert_latest(updates: DataFrame, table_path: str, staging_path: str,
     merged = latest_per_key(combined, ["devid"], order,
                             payload=[c for c in REPORT_COLUMNS if c != "devid"] + ["bucket"])
     merged.write.mode("overwrite").partitionBy("bucket").parquet(staging_path)
-    (spark.read.schema(schema).parquet(staging_path).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_path))
+    _finish_staged(spark, schema, staging_path, table_path, "bucket")
 
 
 def track_latest_positions(spark: SparkSession, source_path: str, table_path: str,
@@ -166,7 +176,11 @@ def track_latest_positions(spark: SparkSession, source_path: str, table_path: st
               .select("devid", *[F.col(f"best.{c}").alias(c) for c in REPORT_COLUMNS if c != "devid"]))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch, table_path, f"{staging_root}/batch={batch_id}")
+        # Stored first, so that the stateful step runs once and not for each use.
+        changed = f"{staging_root}/changed={batch_id}"
+        batch.write.mode("overwrite").parquet(changed)
+        upsert_latest(spark.read.schema(POSITION_SCHEMA).parquet(changed), table_path,
+                      f"{staging_root}/batch={batch_id}")
 
     writer = (latest.writeStream.outputMode("update").foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint_path))
@@ -195,61 +209,14 @@ def daily_activity(reports: DataFrame) -> DataFrame:
     )
 
 
-def _day_ranges(days: list) -> list[tuple]:
-    """Sorted calendar days merged into runs of consecutive days: (first, last)."""
-    runs: list[list] = []
-    for day in sorted(days):
-        if runs and (day - runs[-1][1]).days == 1:
-            runs[-1][1] = day
-        else:
-            runs.append([day, day])
-    return [(first, last) for first, last in runs]
-
-
-def active_terminals_per_day(reports: DataFrame, exact_below: int = 1000, rsd: float = 0.01,
-                             work_folder: str | None = None,
-                             max_ranges: int = 256) -> DataFrame:
-    """Approximate distinct terminals reporting per calendar day of ``time``.
-
-    A HyperLogLog++ sketch per day (partial sketches merge map-side, so no
-    terminal list is ever gathered). The per-day estimates (one row per
-    calendar day) are written once under ``work_folder``. Days whose
-    estimate is below ``exact_below`` are recounted exactly, so small days
-    carry no error: the recount reads only the time ranges of those days,
-    which Parquet row-group statistics prune, and is skipped when no day is
-    small. With more than ``max_ranges`` separate runs of small days the
-    recount instead semi-joins every report to the small days.
-    """
-    from muckshift.session import run_folder
+def active_terminals_per_day(reports: DataFrame) -> DataFrame:
+    """Distinct terminals reporting per calendar day of ``time``.
 
-    spark = reports.sparkSession
-    folder = work_folder or run_folder(spark, "active_terminals")
-    dated = reports.select("devid", "time", F.to_date("time").alias("day"))
-    estimate_path = f"{folder}/estimate"
-    (dated.groupBy("day").agg(F.approx_count_distinct("devid", rsd).alias("estimate"))
-     .write.parquet(estimate_path))
-    estimate = spark.read.parquet(estimate_path)
-    small = estimate.where(F.col("estimate") < exact_below).select("day")
-    # One row per calendar day: a bounded set.
-    small_days = [row["day"] for row in small.collect()]
-    if not small_days:
-        return estimate.select("day", F.col("estimate").cast("bigint").alias("active_terminals"))
-    known = [d for d in small_days if d is not None]
-    ranges = _day_ranges(known)
-    if len(ranges) <= max_ranges:
-        within = [(F.col("time") >= F.lit(first).cast("timestamp_ntz"))
-                  & (F.col("time") < F.date_add(F.lit(last), 1).cast("timestamp_ntz"))
-                  for first, last in ranges]
-        if len(known) < len(small_days):
-            within.append(F.col("time").isNull())
-        chosen = dated.where(reduce(lambda a, b: a | b, within))
-    else:
-        chosen = dated.join(F.broadcast(small), dated["day"].eqNullSafe(small["day"]),
-                            "left_semi")
-    exact = chosen.groupBy("day").agg(F.count_distinct("devid").alias("exact"))
-    out = estimate.join(exact, estimate["day"].eqNullSafe(exact["day"]), "left")
-    return out.select(estimate["day"],
-                      F.coalesce("exact", "estimate").cast("bigint").alias("active_terminals"))
+    Days and terminals are made distinct first, which combines within each
+    task, so a terminal that sends most reports costs no more than others.
+    """
+    return (reports.select(F.to_date("time").alias("day"), "devid").distinct()
+            .groupBy("day").agg(F.count("devid").alias("active_terminals")))
 
 
 def _run(query: StreamingQuery) -> None:

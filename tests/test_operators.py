@@ -223,3 +223,21 @@ def test_geo_examples(spark):
     assert out[0].p.startswith("[[113.631419812") and out[1].p is None and out[3].p is None
     assert out[0].r.startswith("[[[113.631419812") and "],[[113.7066043" in out[0].r
     assert out[1].r.startswith("[[[") and out[2].r is None and out[3].r is None
+
+
+def test_ancestor_paths_of_a_long_chain(spark):
+    rows = [(str(i), str(i - 1) if i else None) for i in range(40)]
+    got = {r.id: (r.path, r.depth) for r in ancestor_paths(spark.createDataFrame(rows, "id string, parentid string")).collect()}
+    assert got["39"] == ("/" + "/".join(map(str, range(40))) + "/", 40)
+
+
+def test_text_rules_do_not_overlook_a_line_end(spark):
+    from muckshift.functions import geo, text
+
+    row = spark.range(1).select(
+        text.decimal_int(F.lit("12\n")).alias("number"), text.recode_code_list(F.lit("5,10,\n")).alias("codes"),
+        text.lines_json(F.lit("a</br>b</br>\n")).alias("lines"),
+        dates.parse_timestamp(F.lit("2020-01-01 10:00:00\n")).alias("time"),
+        geo.parse_number(F.lit("113.6d")).alias("suffix"), geo.parse_number(F.lit("-1.5e2")).alias("plain")).first()
+    assert row.asDict() == {"number": None, "codes": None, "lines": '["a","b","\\n"]', "time": None,
+                            "suffix": None, "plain": -150.0}

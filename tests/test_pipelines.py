@@ -52,7 +52,10 @@ def test_snapshot_and_positions(spark):
 def test_violation_targets(spark):
     src = read(ODD, "tbl_credit_illegal_details_interface")
     register = jobs.migrate_violation_register(spark, ODD).toPandas()
-    assert sorted(register["id"]) == sorted(src[src["state"].notna() & (src["state"] != 3)]["id"])
+    kept = src[src["state"].notna() & (src["state"] != 3)]
+    hauliers = set(jobs.migrate_companies(spark, ODD).where("enterprise_type_id = 3").toPandas()["enterprise_name"])
+    assert sorted(register["id"]) == sorted(kept[kept["company_name"].isin(hauliers)]["id"])
+    assert register["enterprise_id"].notna().all()
     details = jobs.migrate_violation_details(spark, ODD).toPandas()
     assert sorted(details["id"]) == sorted(src[src["state"].isin([2, 7])]["id"])
 

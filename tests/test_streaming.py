@@ -4,6 +4,8 @@ and resent reports; results equal the batch rules over all reports."""
 from __future__ import annotations
 
 import datetime as dt
+
+import pytest
 import os
 
 import pandas as pd
@@ -103,7 +105,7 @@ def test_daily_activity_and_active_terminals(spark):
         assert est == n if n <= 100 else abs(est - n) <= 0.05 * n
 
 
-def test_active_terminals_exact_paths_agree(spark, scratch):
+def test_active_terminals_counts_every_day(spark):
     day = dt.datetime(2024, 3, 1, 8, 0)
     rows = []
     # Three consecutive days, a gap, a lone day and a report with no time.
@@ -115,8 +117,55 @@ def test_active_terminals_exact_paths_agree(spark, scratch):
     reports = spark.createDataFrame(rows, "devid string, time timestamp_ntz")
     want = {dt.date(2024, 3, 1): 3, dt.date(2024, 3, 2): 5, dt.date(2024, 3, 3): 2,
             dt.date(2024, 3, 10): 4, None: 1}
-    for n, (below, ranges) in enumerate(((1000, 256), (1000, 0), (0, 256))):
-        out = positions.active_terminals_per_day(reports, exact_below=below, max_ranges=ranges,
-                                                 work_folder=f"{scratch}/active-{n}")
-        got = {r["day"]: r["active_terminals"] for r in out.collect()}
-        assert got == want
+    got = {r["day"]: r["active_terminals"] for r in positions.active_terminals_per_day(reports).collect()}
+    assert got == want
+
+
+def _report(terminal, hour, received, day=1):
+    start = dt.datetime(2024, 3, day)
+    return (terminal, 113.6, 34.7, 20.0, 90, start + dt.timedelta(hours=hour), start + dt.timedelta(hours=received))
+
+
+REPORTS = "devid string, lng double, lat double, speed double, direction int, time timestamp_ntz, recvtime timestamp_ntz"
+
+
+def _stop_before_new_part(monkeypatch):
+    """Let the next rewrite remove the old part and stop there."""
+    import shutil
+
+    finish = positions._finish_staged
+
+    def stopped(spark, schema, staging_path, table_path, part):
+        if positions.path_exists(spark, f"{staging_path}/_SUCCESS"):
+            for row in spark.read.parquet(staging_path).select(part).distinct().collect():
+                shutil.rmtree(f"{table_path}/{part}={row[0]}")
+            monkeypatch.setattr(positions, "_finish_staged", finish)
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(positions, "_finish_staged", stopped)
+
+
+def test_ingest_survives_a_stop_while_a_day_is_replaced(spark, scratch, monkeypatch):
+    table, staging = f"{scratch}/stopped-days", f"{scratch}/stopped-days-staging"
+    first = spark.createDataFrame([_report("a", 1, 5), _report("b", 1, 2), _report("c", 2, 3)], REPORTS)
+    positions.merge_reports(positions.distinct_reports(first), table, f"{staging}/0")
+    again = positions.distinct_reports(spark.createDataFrame([_report("a", 1, 4), _report("d", 3, 4)], REPORTS))
+    _stop_before_new_part(monkeypatch)
+    with pytest.raises(RuntimeError, match="stopped"):
+        positions.merge_reports(again, table, f"{staging}/1")
+    positions.merge_reports(again, table, f"{staging}/1")
+    got = {(r.devid, r.recvtime.hour) for r in positions.read_positions_table(spark, table).collect()}
+    assert got == {("a", 4), ("b", 2), ("c", 3), ("d", 4)}
+
+
+def test_latest_positions_survive_a_stop_while_a_bucket_is_replaced(spark, scratch, monkeypatch):
+    table, staging = f"{scratch}/stopped-latest", f"{scratch}/stopped-latest-staging"
+    first = spark.createDataFrame([_report(t, 1, 2) for t in "abcdef"], REPORTS)
+    positions.upsert_latest(first, table, f"{staging}/0", buckets=1)
+    newer = spark.createDataFrame([_report("a", 5, 6)], REPORTS)
+    _stop_before_new_part(monkeypatch)
+    with pytest.raises(RuntimeError, match="stopped"):
+        positions.upsert_latest(newer, table, f"{staging}/1", buckets=1)
+    positions.upsert_latest(newer, table, f"{staging}/1", buckets=1)
+    got = {r.devid: r.time.hour for r in positions.read_latest_table(spark, table).collect()}
+    assert got == {"a": 5, "b": 1, "c": 1, "d": 1, "e": 1, "f": 1}
