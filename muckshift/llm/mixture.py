@@ -141,10 +141,6 @@ def mix(placed: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS) -
             .select("slot", "source_no", "doc_id", "start", "first_word", "n_words"))
 
 
-def _sized(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("size", word_count(F.col("text")))
-
-
 def _targets(sizes: DataFrame) -> DataFrame:
     return stored(source_targets(sizes.groupBy("source").agg(F.sum("size").alias("size"))), "mixture")
 
@@ -158,7 +154,7 @@ def mixed_words(docs: DataFrame) -> DataFrame:
     than twice its size. Repeated rows count one by one. An empty table gives
     no rows.
     """
-    sizes = stored(_sized(docs).select("doc_id", "source", "size"), "mixture")
+    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mixture")
     targets = _targets(sizes)
     placed = stored(place(sizes, targets, sizes.count()), "mixture")
     taken = mix(placed, targets).groupBy("source_no", "start").agg(F.sum("n_words").alias("taken"))
@@ -176,12 +172,13 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     its first word: never, once or twice. Those without words follow the same
     rule by their place.
     """
-    sizes = stored(_sized(docs).select("doc_id", "source", "size"), "mixture")
+    whole = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct(*docs.columns).alias("_doc"))
+    sizes = stored(whole.drop("_doc"), "mixture")
     targets = _targets(sizes)
-    placed = place(_sized(docs), targets, sizes.count())
+    placed = place(whole, targets, sizes.count())
     turns = F.ceil((F.round("target") - F.col("start")) / F.greatest(F.col("source_size"), F.lit(1))).cast("int")
     return (placed.withColumn("_turns", F.greatest(turns, F.lit(0)))
-            .withColumn("_turn", F.explode(F.expr("array_repeat(0, _turns)"))).select(*docs.columns))
+            .withColumn("_turn", F.explode(F.expr("array_repeat(0, _turns)"))).select("_doc.*"))
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:

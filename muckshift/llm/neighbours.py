@@ -56,7 +56,7 @@ def choose_pivots(vectors: DataFrame, id_col: str, vector_col: str, count: int =
     """``count`` different vectors, chosen by a hash of their components."""
     rows = (vectors.select(F.xxhash64(vector_col).alias("_h"), F.col(vector_col)).dropDuplicates(["_h"])
             .orderBy("_h").limit(count).collect())
-    pivots = np.array([row[1] for row in rows], float)
+    pivots = np.array([row[1] for row in rows], float).reshape(len(rows), -1 if rows else 1)
     return pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
 
 

@@ -266,4 +266,5 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The documents whose text is not toxic, columns as they were."""
-    return score_texts(docs, model, name="_score").where(F.col("_score") < THRESHOLD).select(*docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("_doc"), "text")
+    return score_texts(whole, model).where(F.col("score") < THRESHOLD).select("_doc.*")
