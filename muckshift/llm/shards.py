@@ -31,7 +31,9 @@ def text_value(text: Column) -> Column:
 
 def _units(rows: DataFrame, dims: list[str], target: float) -> DataFrame:
     """Give each row the ``unit`` that moves as a whole: all copies of its text, or itself where those are many."""
-    groups = rows.groupBy("text_key").agg(F.sum("size").alias("_bytes"), *[F.min(d).alias(f"_{d}") for d in dims])
+    # Stored, so that the join below stands alone and Spark can split a text with many copies.
+    groups = stored(rows.groupBy("text_key").agg(
+        F.sum("size").alias("_bytes"), *[F.min(d).alias(f"_{d}") for d in dims]), "shards")
     alone = F.col("_bytes") > target * GROUP_SHARE
     # Copies take the least metadata of their group, so that all fall on one side of a split.
     return rows.join(groups, "text_key").select(
