@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,7 +29,6 @@ SAMPLE_PAGES, SAMPLE_BYTES = 300, 60_000
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
 _ATTRIBUTE = re.compile(r"""(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_SPACES = re.compile(r"\s+")
 _HIDDEN = frozenset("head script style noscript template svg iframe object textarea select".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = frozenset("""address article aside blockquote body button center dd details dialog div dl dt fieldset
@@ -59,7 +60,7 @@ def page_blocks(page: str) -> list[Block]:
 
     def close_block() -> None:
         nonlocal parts, linked
-        text = _SPACES.sub(" ", html.unescape("".join(parts))).strip()
+        text = " ".join(html.unescape("".join(parts)).split())
         if text:
             around = open_tags if len(open_tags) <= 12 else open_tags[:4] + open_tags[-8:]
             found.append(Block(text, tuple(name for _, names in around for name in names), min(linked, len(text))))
@@ -102,15 +103,19 @@ def page_blocks(page: str) -> list[Block]:
     return found
 
 
+@lru_cache(maxsize=100_000)
+def _name_place(name: str) -> int:
+    return zlib.crc32(name.encode("utf-8", "replace")) % _PATHS
+
+
 def describe(blocks: Sequence[Block]) -> np.ndarray:
     """A row of numbers for each block: the names around it, its words, and its shape."""
     rows = np.zeros((len(blocks), _PATHS + _CODES + _NUMBERS), np.float32)
     if not blocks:
         return rows
-    names = sorted({name for block in blocks for name in block.path})
-    hashes = dict(zip(names, (WordTable([n.encode() for n in names]).hashes() % np.uint64(_PATHS)).astype(int), strict=True))
-    for row, block in zip(rows, blocks, strict=True):
-        row[[hashes[name] for name in block.path]] = 1
+    places = [(i, _name_place(name)) for i, block in enumerate(blocks) for name in block.path]
+    if places:
+        rows[tuple(np.array(places).T)] = 1
     table = WordTable([block.text.encode("utf-8", "replace") for block in blocks])
     counts = np.diff(table.bounds)
     codes = _CODE_TABLE[(table.hashes() % np.uint64(len(_CODE_TABLE))).astype(int)]
