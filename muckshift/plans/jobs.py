@@ -23,6 +23,7 @@ from muckshift.plans.companies import build_companies
 from muckshift.plans.contracts import build_transport_contracts
 from muckshift.plans.fleet import (build_drivers, build_fleet_positions, build_fleet_snapshot,
                                    build_terminals, build_vehicles)
+from muckshift.plans.records import build_card_applications, build_card_states, build_roles, open_applications
 from muckshift.plans.regulators import build_departments
 from muckshift.plans.sites import build_sites
 from muckshift.plans.tenant import migrate_tenant_into
@@ -174,6 +175,26 @@ def migrate_register_cards(spark: SparkSession, source: str) -> DataFrame:
     return Targets(spark, source).register_cards
 
 
+def migrate_card_applications(spark: SparkSession, source: str) -> DataFrame:
+    """The tenant's open register-card applications, with what their cards say of contract and vehicle."""
+    t = Targets(spark, source)
+    return build_card_applications(t.table("tbl_twoway_regcard_apply"), t.register_cards, t.input("build_sites"),
+                                   t.input("users"), t.params)
+
+
+def migrate_card_states(spark: SparkSession, source: str) -> DataFrame:
+    """How far the card of every vehicle on an open application has come."""
+    t = Targets(spark, source)
+    return build_card_states(t.table("tbl_twoway_regcard_applydetail"), t.table("tbl_twoway_reg_card"),
+                             open_applications(t.table("tbl_twoway_regcard_apply")), t.params)
+
+
+def migrate_roles(spark: SparkSession, source: str) -> DataFrame:
+    """The tenant's roles, from legacy user groups, and its administrator role."""
+    t = Targets(spark, source)
+    return build_roles(t.table("sys_group"), t.params)
+
+
 def fleet_snapshot(spark: SparkSession, source: str) -> DataFrame:
     """The per-vehicle state snapshot of the tenant's operating vehicles."""
     return Targets(spark, source).fleet_snapshot
@@ -208,6 +229,15 @@ def migrate_tenant(spark: SparkSession, source: str) -> DataFrame:
                                datetime.now().strftime("%Y-%m-%d %H:%M:%S"))
 
 
+MIGRATE_CARD_STATES_SQL = """
+SELECT d.applyid AS apply_id, d.cid AS vehicle_id,
+  CASE WHEN c.id IS NULL AND c.applyid IS NULL THEN 0 WHEN c.state = 1 THEN 3 ELSE 1 END AS state,
+  d.reason AS return_cause, 2 AS dept_id
+FROM tbl_twoway_regcard_applydetail d
+LEFT JOIN tbl_twoway_reg_card c ON c.applyid = d.applyid AND c.cid = d.cid
+WHERE d.state IN (0, 1) AND d.applyid IN (SELECT id FROM tbl_twoway_regcard_apply WHERE state IN (0, 1, 2))
+"""
+
 DEPARTMENTS_CTE = f"""
 {USERS_CTE},
 departments AS (
@@ -271,8 +301,9 @@ contracts AS (
 
 MIGRATE_TRANSPORT_CONTRACTS_SQL = f"WITH {CONTRACTS_CTE} SELECT * FROM contracts"
 
-MIGRATE_REGISTER_CARDS_SQL = f"""
-WITH {CONTRACTS_CTE}, {LATEST_CARDS_CTE}
+REGISTER_CARDS_CTE = f"""
+{CONTRACTS_CTE}, {LATEST_CARDS_CTE},
+register_cards AS (
 SELECT l.id, l.cid AS vehicle_id, l.applyid AS apply_id, l.transid AS clean_contract_id,
   l.buildingsiteid AS build_site_id, {lines_sql("l.drivingline")} AS plan_line_desc,
   {routes_sql("l.lng", "l.lat")} AS coords,
@@ -286,4 +317,29 @@ FROM latest l
 LEFT JOIN build_sites b ON b.build_site_id = l.buildingsiteid
 LEFT JOIN contracts k ON k.id = l.transid
 LEFT JOIN tbl_vehicleinfo v ON v.cid = l.cid
+)"""
+
+MIGRATE_REGISTER_CARDS_SQL = f"WITH {REGISTER_CARDS_CTE} SELECT * FROM register_cards"
+
+MIGRATE_CARD_APPLICATIONS_SQL = f"""
+WITH {REGISTER_CARDS_CTE},
+first_cards AS (
+  SELECT apply_id, is_invol, vehicle_type_id FROM register_cards
+  QUALIFY row_number() OVER (PARTITION BY apply_id
+    ORDER BY vehicle_type_id NULLS LAST, is_invol NULLS LAST) = 1
+)
+SELECT a.id, a.transportunitid AS transport_enterprise_id, a.builderid AS build_enterprise_id,
+  a.constructionid AS construction_enterprise_id, a.transid AS clean_contract_id,
+  a.buildingsiteid AS build_site_id, a.disposaltype AS disposal_type, a.disposalsiteid AS disposal_site_id,
+  a.disposalunitid AS disposal_enterprise_id, {lines_sql("a.drivingline")} AS plan_line_desc,
+  {routes_sql("a.lng", "a.lat")} AS coords, a.garbagetype AS garbage_type,
+  a.transportnum AS expect_transport_number, {date_sql("a.begindate")} AS start_date,
+  a.disposalconid AS disposal_contract, a.taskplan AS transport_plan, a.greenpact AS environment_agreement,
+  u.id AS apply_user_account, {timestamp_sql("a.applytime")} AS apply_date, a.state, b.department_id,
+  a.url AS annex_path, k.is_invol, coalesce(k.vehicle_type_id, 0) AS vehicle_type_id, 2 AS dept_id
+FROM tbl_twoway_regcard_apply a
+LEFT JOIN users u ON u.username = a.applyuserid
+LEFT JOIN build_sites b ON b.build_site_id = a.buildingsiteid
+LEFT JOIN first_cards k ON k.apply_id = a.id
+WHERE a.state IN (0, 1, 2)
 """

@@ -11,6 +11,7 @@ target column and the legacy column (or expression) it comes from.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from muckshift.functions.codes import (BULLETIN_TYPE, DISCHARGE_STATE, DISPOSAL_
                                        FAIL, NOTICE_AUDIENCE, TRANSPORT_CARD_STATE,
                                        TRANSPORT_PERMIT_STATE, decide, recode)
 from muckshift.functions.dates import parse_date, parse_timestamp
-from muckshift.functions.geo import ring_json
-from muckshift.functions.text import classify_keywords, fill_ids, pick_exclusive, recode_code_list
+from muckshift.functions.geo import ring_json, routes_json
+from muckshift.functions.text import classify_keywords, fill_ids, lines_json, pick_exclusive, recode_code_list
 from muckshift.operators.joins import lookup_first, resolve_users
 from muckshift.operators.keys import assign_keys
 from muckshift.operators.latest import latest_per_key
@@ -50,17 +51,24 @@ def _tenant_users(df: DataFrame, users: DataFrame, login: str, as_col: str,
 
 # Roles, role links and grants -------------------------------------------------
 
+#: The administrator role as the new platform has it.
+ADMIN_ROLE = {
+    "name": "系统管理员", "remark": "系统管理员，拥有最高权限", "auth_type": 1,
+    "create_time": datetime(2020, 1, 8, 0, 21, 14), "update_time": datetime(2020, 7, 2, 0, 2, 29),
+}
+
+
 def build_roles(groups: DataFrame, params: MigrationParams = DEFAULT_PARAMS) -> DataFrame:
     """Roles from legacy groups, with an authority type from the name, plus
-    the administrator role."""
-    roles = rename(groups, {
-        "id": F.col("group_id").cast("int"), "name": "name", "remark": "group_desc",
+    the administrator role, which replaces a group with its id."""
+    others = groups.where(~F.col("group_id").eqNullSafe(params.admin_role_id))
+    roles = rename(others, {
+        "id": F.col("group_id").cast("bigint"), "name": "name", "remark": "group_desc",
         "create_time": parse_timestamp(F.col("add_date")),
         "update_time": parse_timestamp(F.col("modify_date")),
         "auth_type": classify_keywords(F.col("name")).cast("int"),
     }, {"sys_dept_id": params.tenant_id})
-    return seed_rows(roles, [{"id": params.admin_role_id, "name": "admin", "auth_type": 1,
-                              "sys_dept_id": params.tenant_id}])
+    return seed_rows(roles, [ADMIN_ROLE | {"id": params.admin_role_id, "sys_dept_id": params.tenant_id}])
 
 
 def seed_rows(df: DataFrame, rows: list[dict]) -> DataFrame:
@@ -361,55 +369,60 @@ def build_truck_dispatches(dispatches: DataFrame, signs: DataFrame,
 
 # Register-card applications and their per-vehicle states ---------------------------------
 
+def open_applications(applications: DataFrame) -> DataFrame:
+    """The card applications that move to the new platform: those in states 0 to 2."""
+    return applications.where(F.col("state").isin(0, 1, 2))
+
+
 def build_card_applications(applications: DataFrame, cards: DataFrame, sites: DataFrame,
                             users: DataFrame, params: MigrationParams = DEFAULT_PARAMS) -> DataFrame:
     """Register-card applications in states 0-2, with applicant, site
-    department, JSON routes and the involvement flag and vehicle type of the
+    department, JSON routes and the vehicle type and involvement flag of the
     application's cards (``cards`` is the register-card target after its
     unknown vehicle types were cleared); a missing type becomes 0.
 
-    The cards are reduced to one (flag, type) per application, the smallest,
+    Of several cards the one with the smallest known type, then flag, counts,
     so an application never repeats.
     """
-    from muckshift.functions.geo import routes_json
-    from muckshift.functions.text import lines_json
-
-    chosen = applications.where(F.col("state").isin(0, 1, 2))
-    resolved = resolve_users(chosen, users, {"apply_user_account": "applyuserid"})
+    resolved = resolve_users(open_applications(applications), users, {"apply_user_account": "applyuserid"})
     with_site = lookup_first(resolved, "buildingsiteid", sites, "build_site_id", "department_id",
                              "department_id", unique=True)
+    kind, flag = F.col("vehicle_type_id"), F.col("is_invol")
     per_app = (cards.where(F.col("apply_id").isNotNull()).groupBy("apply_id")
-               .agg(F.min(F.struct("is_invol", "vehicle_type_id")).alias("_card")))
+               .agg(F.min(F.struct(kind.isNull().alias("_no_type"), kind, flag.isNull().alias("_no_flag"), flag))
+                    .alias("_card")))
     joined = with_site.join(per_app, with_site["id"] == per_app["apply_id"], "left")
     return rename(joined, {
-        "id": "id", "build_site_id": "buildingsiteid",
+        "id": "id", "transport_enterprise_id": "transportunitid", "build_enterprise_id": "builderid",
+        "construction_enterprise_id": "constructionid", "clean_contract_id": "transid",
+        "build_site_id": "buildingsiteid", "disposal_type": "disposaltype",
+        "disposal_site_id": "disposalsiteid", "disposal_enterprise_id": "disposalunitid",
         "plan_line_desc": lines_json(F.col("drivingline")),
-        "coords": routes_json(F.col("lng"), F.col("lat")),
-        "start_date": parse_date(F.col("begindate")), "apply_user_account": "apply_user_account",
+        "coords": routes_json(F.col("lng"), F.col("lat")), "garbage_type": "garbagetype",
+        "expect_transport_number": "transportnum", "start_date": parse_date(F.col("begindate")),
+        "disposal_contract": "disposalconid", "transport_plan": "taskplan",
+        "environment_agreement": "greenpact", "apply_user_account": "apply_user_account",
         "apply_date": parse_timestamp(F.col("applytime")), "state": "state",
-        "department_id": "department_id", "is_invol": F.col("_card.is_invol"),
+        "department_id": "department_id", "annex_path": "url", "is_invol": F.col("_card.is_invol"),
         "vehicle_type_id": F.coalesce(F.col("_card.vehicle_type_id"), F.lit(0)).cast("int"),
     }, _tenant(params))
 
 
 def build_card_states(details: DataFrame, cards: DataFrame, applications: DataFrame,
                       params: MigrationParams = DEFAULT_PARAMS) -> DataFrame:
-    """Per-vehicle states of applications in the application target: a card
-    of the (application, vehicle) in state 1 gives 3, no card 0, otherwise 1.
+    """State of each vehicle on an application, once for each card issued to
+    it for that application: 3 for a card in state 1, else 1; a vehicle
+    without a card has one row with state 0.
 
-    The raw cards are reduced to (application, vehicle, any card in state 1)
-    first, so a detail row never repeats.
+    ``applications`` is the application target; vehicles of others are left out.
     """
-    chosen = details.where(F.col("state").isin("0", "1"))
-    per_pair = (cards.groupBy(F.col("applyid").alias("_app"), F.col("cid").alias("_cid"))
-                .agg(F.max((F.col("state") == 1).cast("int")).alias("_dormant")))
-    joined = chosen.join(per_pair, (chosen["applyid"] == per_pair["_app"])
-                         & (chosen["cid"] == per_pair["_cid"]), "left")
-    state = decide([(F.col("_dormant") == 1, 3), (F.col("_app").isNull(), 0)], default=1)
-    out = rename(joined, {"apply_id": "applyid", "vehicle_id": "cid", "state": state.cast("int"),
-                          "id": "id", "return_cause": "reason"}, _tenant(params))
-    known = applications.select(F.col("id").alias("_known"))
-    return out.join(known, out["apply_id"] == known["_known"], "left_semi")
+    known = applications.select(F.col("id").alias("applyid"))
+    chosen = details.where(F.col("state").isin(0, 1)).join(known, "applyid", "left_semi").drop("state")
+    issued = cards.select("applyid", "cid", F.col("state").alias("_state"), F.lit(True).alias("_issued"))
+    state = decide([(F.col("_issued").isNull(), 0), (F.col("_state") == 1, 3)], default=1)
+    return rename(chosen.join(issued, ["applyid", "cid"], "left"), {
+        "apply_id": "applyid", "vehicle_id": "cid", "state": state.cast("int"), "return_cause": "reason"},
+        _tenant(params))
 
 
 # Disposal sites ---------------------------------------------------------------------------

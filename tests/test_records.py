@@ -18,10 +18,11 @@ def users(spark):
 
 def test_roles_classified_and_admin_seeded(spark):
     groups = spark.createDataFrame(
-        [(10, "运输单位组管理", "d", "2020-01-01 00:00:00", None), (11, "guest", None, "", None)],
+        [(10, "运输单位组管理", "d", "2020-01-01 00:00:00", None), (11, "guest", None, "", None),
+         (999, "guest", None, "", None)],
         "group_id int, name string, group_desc string, add_date string, modify_date string")
-    roles = {r.id: (r.auth_type, r.sys_dept_id) for r in records.build_roles(groups).collect()}
-    assert roles == {10: (5, 2), 11: (0, 2), 999: (1, 2)}
+    roles = sorted((r.id, r.auth_type, r.sys_dept_id) for r in records.build_roles(groups).collect())
+    assert roles == [(10, 5, 2), (11, 0, 2), (999, 1, 2)]
 
 
 def test_role_links_and_grants(spark, users):
@@ -138,24 +139,25 @@ def test_site_external_ids_latest(spark):
 def test_card_applications_and_states(spark, users):
     apps = spark.createDataFrame([("A1", 0, "s1"), ("A2", 2, None), ("A3", 3, None)],
                                  "id string, state int, buildingsiteid string")
-    for c in ("applyuserid", "drivingline", "lng", "lat", "begindate", "applytime"):
+    for c in ("applyuserid", "drivingline", "lng", "lat", "begindate", "applytime", "transportunitid", "builderid",
+              "constructionid", "transid", "disposaltype", "disposalsiteid", "disposalunitid", "garbagetype",
+              "transportnum", "disposalconid", "taskplan", "greenpact", "url"):
         apps = apps.withColumn(c, F.lit(None).cast("string"))
     sites = spark.createDataFrame([("s1", 7)], "build_site_id string, department_id int")
     cards = spark.createDataFrame([("A1", 1, None), ("A1", 0, 1)],
-                                  "apply_id string, is_invol int, vehicle_type_id int")
+                                  "apply_id string, is_invol int, vehicle_type_id int")  # the card of a known type counts
     out = {r.id: r for r in records.build_card_applications(apps, cards, sites, users).collect()}
     assert sorted(out) == ["A1", "A2"]
     assert (out["A1"].is_invol, out["A1"].vehicle_type_id, out["A1"].department_id) == (0, 1, 7)
     assert (out["A2"].is_invol, out["A2"].vehicle_type_id) == (None, 0)
-    details = spark.createDataFrame([("d1", "A1", 1, "0"), ("d2", "A1", 2, "1"), ("d3", "A1", 3, "0"),
-                                     ("d4", "A3", 1, "0"), ("d5", "A1", 1, "2")],
-                                    "id string, applyid string, cid bigint, state string")
+    details = spark.createDataFrame([("A1", 1, 0), ("A1", 2, 1), ("A1", 3, 0), ("A1", None, 0), ("A3", 1, 0), ("A1", 1, 2)],
+                                    "applyid string, cid bigint, state int")
     details = details.withColumn("reason", F.lit(None).cast("string"))
     raw = spark.createDataFrame([("A1", 1, 1), ("A1", 1, 0), ("A1", 2, 0)],
                                 "applyid string, cid bigint, state int")
     app_target = records.build_card_applications(apps, cards, sites, users)
-    got = sorted((r.id, r.state) for r in records.build_card_states(details, raw, app_target).collect())
-    assert got == [("d1", 3), ("d2", 1), ("d3", 0)]
+    got = sorted((r.vehicle_id or 0, r.state) for r in records.build_card_states(details, raw, app_target).collect())
+    assert got == [(0, 0), (1, 1), (1, 3), (2, 1), (3, 0)]
 
 
 def test_disposal_sites(spark, users):
