@@ -29,7 +29,9 @@ SAMPLE_PAGES, SAMPLE_BYTES = 300, 60_000
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
 _ATTRIBUTE = re.compile(r"""(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_HIDDEN = frozenset("head script style noscript template svg iframe object textarea select".split())
+_HIDDEN = frozenset("script style noscript template svg iframe object textarea select".split())
+#: Hidden elements whose content is text up to their end tag, whatever it looks like.
+_RAW = frozenset("script style iframe textarea".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = frozenset("""address article aside blockquote body button center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li legend main menu nav ol option p pre section
@@ -57,6 +59,8 @@ def page_blocks(page: str) -> list[Block]:
     open_tags: list[tuple[str, tuple[str, ...]]] = []
     parts: list[str] = []
     links = at = linked = 0
+    in_head = False
+    endless: set[str] = set()
 
     def close_block() -> None:
         nonlocal parts, linked
@@ -66,9 +70,22 @@ def page_blocks(page: str) -> list[Block]:
             found.append(Block(text, tuple(name for _, names in around for name in names), min(linked, len(text))))
         parts, linked = [], 0
 
+    def after_hidden(name: str, start: int) -> int:
+        """Where a hidden element ends; without an end tag, markup ends at the next block."""
+        end = None if name in endless else re.compile(rf"</{re.escape(name)}\b[^>]*(?:>|\Z)", re.I).search(page, start)
+        if end:
+            return end.end()
+        endless.add(name)
+        if name not in _RAW:
+            for tag in _TAG.finditer(page, start):
+                if (tag[2] or "").lower() in _BLOCKS:
+                    return tag.start()
+        return len(page)
+
     while at < len(page):
         tag = _TAG.search(page, at)
         text = page[at:tag.start() if tag else len(page)]
+        in_head = in_head and not text.strip()
         parts.append(text)
         linked += len(text) if links else 0
         if not tag:
@@ -77,9 +94,16 @@ def page_blocks(page: str) -> list[Block]:
         closing, name = tag[1], (tag[2] or "").lower()
         if not name:
             continue
-        if name in _HIDDEN and not closing:
-            end = re.compile(rf"</{re.escape(name)}\b[^>]*(?:>|\Z)", re.I).search(page, at)
-            at = end.end() if end else len(page)
+        if name == "head":
+            in_head = not closing
+            continue
+        if not closing and (name in _HIDDEN or in_head and name == "title"):
+            if name != "svg" or not tag[3].endswith("/"):
+                at = after_hidden(name, at)
+            continue
+        # A head may lack its end tag: it ends where something begins that can't stand in it.
+        in_head = in_head and (name in _VOID or bool(closing)) and name not in ("body", "html")
+        if in_head:
             continue
         if name == "br":
             parts.append(" ")

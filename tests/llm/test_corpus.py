@@ -214,6 +214,15 @@ def test_page_blocks():
     assert pages.page_blocks("") == [] and [b.text for b in pages.page_blocks("a <")] == ["a <"]
 
 
+@pytest.mark.parametrize("page", [
+    "<head><title>t</title><meta a=b><script>'<body>'</script><body><article>one</article>two",
+    "<head><title>t</title><p>one</p>two", "<head><title>t</title>one<p>two", "<head><style>x</style></head>one<p>two",
+    "<p>one</p><svg/><p>two</p>", "<p>one</p><svg class='a' /><p>two</p>", "<p>one<svg><path d=''><p>two",
+    "<p>one</p><svg><text>t</text></svg>two", "<p>one<p>two<script>t<p>t"])
+def test_hidden_elements_end(page):
+    assert [b.text for b in pages.page_blocks(page)] == ["one", "two"]
+
+
 def test_page_texts(spark):
     order = random.Random(5)
     made = []
