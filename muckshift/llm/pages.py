@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -36,6 +37,13 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _BLOCKS = frozenset("""address article aside blockquote body button center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li legend main menu nav ol option p pre section
     summary table tbody td tfoot th thead title tr ul""".split())
+#: Start tags that end open elements of their table: which ones.
+_CELLS = ("td", "th")
+_ROWS = ("tr", *_CELLS)
+_TABLE_PARTS = dict.fromkeys(_CELLS, _CELLS) | {"tr": _ROWS} | dict.fromkeys(
+    ("thead", "tbody", "tfoot"), ("thead", "tbody", "tfoot", "caption", *_ROWS))
+#: Start tags that end an open item of the same list.
+_ITEMS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd")}
 
 _PATHS, _CODES, _NUMBERS, _HIDDEN_UNITS = 512, 16, 5, 24
 _CODE_TABLE = np.random.default_rng(11).normal(0, 1, (1024, _CODES))
@@ -56,7 +64,8 @@ def page_blocks(page: str) -> list[Block]:
     Works on any text: unclosed and misnested tags, and a page cut off within a tag.
     """
     found: list[Block] = []
-    open_tags: list[tuple[str, tuple[str, ...]]] = []
+    open_tags: list[tuple[str, tuple[str, ...], int]] = []
+    places: defaultdict[str, list[int]] = defaultdict(list)
     parts: list[str] = []
     links = at = linked = 0
     in_head = False
@@ -67,9 +76,25 @@ def page_blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             around = open_tags if len(open_tags) <= 12 else open_tags[:4] + open_tags[-8:]
-            found.append(Block(text, tuple(name for _, names in around for name in names), min(linked, len(text))))
+            found.append(Block(text, tuple(name for _, names, _ in around for name in names), min(linked, len(text))))
         parts, linked = [], 0
 
+    def close_from(place: int) -> None:
+        for name, _, _ in open_tags[place:]:
+            places[name].pop()
+        del open_tags[place:]
+
+    def close_within(names: Sequence[str], limits: Sequence[str]) -> None:
+        """Close the open ``names`` inside the innermost of the ``limits``."""
+        limit = max((places[n][-1] for n in limits if places[n]), default=-1)
+        inside = [places[n][-1] for n in names if places[n] and places[n][-1] > limit]
+        if inside:
+            close_from(min(inside))
+
+    def holder() -> int:
+        """Place of the innermost open block other than div, p and address, or -1."""
+        return open_tags[-1][2] if open_tags else -1
+
     def after_hidden(name: str, start: int) -> int:
         """Where a hidden element ends; without an end tag, markup ends at the next block."""
         end = None if name in endless else re.compile(rf"</{re.escape(name)}\b[^>]*(?:>|\Z)", re.I).search(page, start)
@@ -112,17 +137,20 @@ def page_blocks(page: str) -> list[Block]:
         if name == "a":
             links = max(0, links + (-1 if closing else 1))
         if closing:
-            for i in range(len(open_tags) - 1, max(-1, len(open_tags) - 50), -1):
-                if open_tags[i][0] == name:
-                    del open_tags[i:]
-                    break
+            # An inline end tag doesn't reach beyond the block it stands in.
+            if places[name] and (name in _BLOCKS or places[name][-1] > holder()):
+                close_from(places[name][-1])
         elif name not in _VOID:
-            if name in _BLOCKS:
-                inside = [t for t, _ in open_tags[-3:]]
-                if "p" in inside:
-                    del open_tags[len(open_tags) - len(inside) + inside.index("p"):]
+            if name in _BLOCKS and places["p"]:
+                close_within(("p",), ("table", "caption", "button", *_CELLS))
+            if name in _TABLE_PARTS:
+                close_within(_TABLE_PARTS[name], ("table",))
+            elif name in _ITEMS and holder() >= 0 and open_tags[holder()][0] in _ITEMS[name]:
+                close_from(holder())
             words = [w for _, value in _ATTRIBUTE.findall(tag[3]) for w in re.findall(r"[a-z]+", value.lower())]
-            open_tags.append((name, (name, *[f".{w}" for w in words])))
+            own = name in _BLOCKS and name not in ("address", "div", "p")
+            places[name].append(len(open_tags))
+            open_tags.append((name, (name, *[f".{w}" for w in words]), len(open_tags) if own else holder()))
     close_block()
     return found
 

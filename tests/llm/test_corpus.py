@@ -223,6 +223,16 @@ def test_hidden_elements_end(page):
     assert [b.text for b in pages.page_blocks(page)] == ["one", "two"]
 
 
+@pytest.mark.parametrize("menu", [
+    f"<ul>{'<li><a>x</a>' * 80}</ul>", f"<dl>{'<dt>x<dd>y' * 80}</dl>", f"<table>{'<tr><td>x<th>y' * 80}</table>",
+    f"<table>{'<thead><tr><td>x<tbody><tr><td>y' * 40}</table>", f"<ul>{'<li>x<ul><li>y<li>z</ul>' * 40}</ul>",
+    "<i>" * 80 + "x"])
+def test_open_items_end_with_their_list(menu):
+    found = pages.page_blocks(f"<nav>{menu}</nav><article><p>text</span></article>")
+    assert "nav" in found[0].path and found[-1].text == "text" and found[-1].path == ("article", "p")
+    assert max(len(b.path) for b in found[:-1]) <= 12
+
+
 def test_page_texts(spark):
     order = random.Random(5)
     made = []
