@@ -48,15 +48,33 @@ _ITEMS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd")}
 _PATHS, _CODES, _NUMBERS, _HIDDEN_UNITS = 512, 16, 5, 24
 _CODE_TABLE = np.random.default_rng(11).normal(0, 1, (1024, _CODES))
 
+_ARTICLE = frozenset({"article", "main", ".articlebody"})
+_BESIDE = frozenset("""nav footer aside form header button .ad .ads .advert .comment .comments .sidebar .menu
+    .cookie .notice .banner .newsletter .related .share""".split())
+
 
 @dataclass(frozen=True)
 class Block:
-    """A block's text and the names around it, from the outside in."""
+    """A block's text, a bit set for the names of all elements around it, and its characters in links.
+
+    A name's bit is its place in the block's description; two more bits tell
+    whether an article's name, or that of something beside one, is among them.
+    """
 
     text: str
-    path: tuple[str, ...]
+    around: int
     linked: int
 
+    @property
+    def in_article(self) -> bool:
+        return self.around >> _PATHS == 1
+
+
+@lru_cache(maxsize=100_000)
+def _name_bits(name: str) -> int:
+    return (1 << zlib.crc32(name.encode("utf-8", "replace")) % _PATHS
+            | (name in _ARTICLE) << _PATHS | (name in _BESIDE) << _PATHS + 1)
+
 
 def page_blocks(page: str) -> list[Block]:
     """The visible text blocks of a page, in order; inline tags and line breaks don't end a block.
@@ -64,7 +82,7 @@ def page_blocks(page: str) -> list[Block]:
     Works on any text: unclosed and misnested tags, and a page cut off within a tag.
     """
     found: list[Block] = []
-    open_tags: list[tuple[str, tuple[str, ...], int]] = []
+    open_tags: list[tuple[str, int, int]] = []
     places: defaultdict[str, list[int]] = defaultdict(list)
     parts: list[str] = []
     links = at = linked = 0
@@ -75,8 +93,7 @@ def page_blocks(page: str) -> list[Block]:
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            around = open_tags if len(open_tags) <= 12 else open_tags[:4] + open_tags[-8:]
-            found.append(Block(text, tuple(name for _, names, _ in around for name in names), min(linked, len(text))))
+            found.append(Block(text, open_tags[-1][1] if open_tags else 0, min(linked, len(text))))
         parts, linked = [], 0
 
     def close_from(place: int) -> None:
@@ -147,27 +164,24 @@ def page_blocks(page: str) -> list[Block]:
                 close_within(_TABLE_PARTS[name], ("table",))
             elif name in _ITEMS and holder() >= 0 and open_tags[holder()][0] in _ITEMS[name]:
                 close_from(holder())
-            words = [w for _, value in _ATTRIBUTE.findall(tag[3]) for w in re.findall(r"[a-z]+", value.lower())]
+            around = (open_tags[-1][1] if open_tags else 0) | _name_bits(name)
+            for _, value in _ATTRIBUTE.findall(tag[3]):
+                for word in re.findall(r"[a-z]+", value.lower()):
+                    around |= _name_bits(f".{word}")
             own = name in _BLOCKS and name not in ("address", "div", "p")
             places[name].append(len(open_tags))
-            open_tags.append((name, (name, *[f".{w}" for w in words]), len(open_tags) if own else holder()))
+            open_tags.append((name, around, len(open_tags) if own else holder()))
     close_block()
     return found
 
 
-@lru_cache(maxsize=100_000)
-def _name_place(name: str) -> int:
-    return zlib.crc32(name.encode("utf-8", "replace")) % _PATHS
-
-
 def describe(blocks: Sequence[Block]) -> np.ndarray:
     """A row of numbers for each block: the names around it, its words, and its shape."""
     rows = np.zeros((len(blocks), _PATHS + _CODES + _NUMBERS), np.float32)
     if not blocks:
         return rows
-    places = [(i, _name_place(name)) for i, block in enumerate(blocks) for name in block.path]
-    if places:
-        rows[tuple(np.array(places).T)] = 1
+    bits = b"".join((block.around & (1 << _PATHS) - 1).to_bytes(_PATHS // 8, "little") for block in blocks)
+    rows[:, :_PATHS] = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little").reshape(len(blocks), _PATHS)
     table = WordTable([block.text.encode("utf-8", "replace") for block in blocks])
     counts = np.diff(table.bounds)
     codes = _CODE_TABLE[(table.hashes() % np.uint64(len(_CODE_TABLE))).astype(int)]
@@ -291,9 +305,6 @@ def _padded(pages: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return rows, mask
 
 
-_ARTICLE = frozenset({"article", "main", ".articlebody"})
-_AROUND = frozenset("""nav footer aside form header button .ad .ads .advert .comment .comments .sidebar .menu
-    .cookie .notice .banner .newsletter .related .share""".split())
 _MAIN_LAYOUTS = ("article", "main", 'div class="content"', 'div class="post-content"', 'div class="entry"',
                  'div id="story"', 'section class="article-body"', 'div class="text"', "div")
 _TOP_LAYOUTS = ("nav", "header", 'div class="header"', 'ul class="menu"', 'div class="topbar"', 'div class="cookie-notice"',
@@ -337,7 +348,7 @@ def train_labeller(pages: Sequence[str], invented: int = 300, seed: int = 9) ->
     rows, labels, texts, short = [], [], [], []
     for page in pages:
         blocks = page_blocks(page)
-        inside = [bool(_ARTICLE & set(b.path)) and not _AROUND & set(b.path) for b in blocks]
+        inside = [b.in_article for b in blocks]
         for block, article in zip(blocks, inside, strict=True):
             (texts if article or len(block.text) > 80 else short).append(block.text)
         if any(inside):

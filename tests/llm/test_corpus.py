@@ -229,8 +229,19 @@ def test_hidden_elements_end(page):
     "<i>" * 80 + "x"])
 def test_open_items_end_with_their_list(menu):
     found = pages.page_blocks(f"<nav>{menu}</nav><article><p>text</span></article>")
-    assert "nav" in found[0].path and found[-1].text == "text" and found[-1].path == ("article", "p")
-    assert max(len(b.path) for b in found[:-1]) <= 12
+    wanted = pages.page_blocks("<article><p>text</p></article>")
+    assert found[-1:] == wanted and found[-1].in_article and not any(b.in_article for b in found[:-1])
+    assert len({b.around for b in found}) <= 5
+
+
+@pytest.mark.parametrize("depth", [0, 9, 40])
+def test_deep_blocks_know_all_names_around_them(depth):
+    def block(name):
+        return pages.page_blocks(f"{'<div>' * 5}<{name}>{'<div>' * depth}text")[0]
+
+    assert block("article").in_article and not block("article><aside").in_article and not block("b").in_article
+    rows = pages.describe([block(name) for name in ("article", "aside", "div class=comments", "div")])
+    assert len({row.tobytes() for row in rows[:, :pages._PATHS]}) == 4
 
 
 def test_page_texts(spark):
