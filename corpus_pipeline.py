@@ -28,7 +28,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and drop documents until the sources have their target weights."""
+    """Deal whole documents to the slots of the mix, so that the sources have nearly their target weights."""
     return mixture.mix_documents(docs)
 
 

@@ -166,19 +166,22 @@ def mixed_words(docs: DataFrame) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The documents in the proportions of the mix, columns as they were.
+    """The documents in the order and proportions of the mix, columns as they were.
 
-    A document comes once for each turn of its source in which the mix reaches
-    its first word: never, once or twice. Those without words follow the same
-    rule by their place.
+    A document comes whole in each slot of the mix that takes its first word:
+    never, once or twice. So a source may exceed its target, by less than its
+    last document. A document without words comes with the one after it in
+    its source, the first following the last.
     """
     whole = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct(*docs.columns).alias("_doc"))
     sizes = stored(whole.drop("_doc"), "mixture")
-    targets = _targets(sizes)
-    placed = place(whole, targets, sizes.count())
-    turns = F.ceil((F.round("target") - F.col("start")) / F.greatest(F.col("source_size"), F.lit(1))).cast("int")
-    return (placed.withColumn("_turns", F.greatest(turns, F.lit(0)))
-            .withColumn("_turn", F.explode(F.expr("array_repeat(0, _turns)"))).select("_doc.*"))
+    targets, rows = _targets(sizes), sizes.count()
+    starts = stored(mix(stored(place(sizes, targets, rows), "mixture"), targets).where("first_word = 0")
+                    .select("slot", "source_no", F.col("start").alias("_place")), "mixture")
+    # Documents that tie in their order have equal sizes, so both placings have the same starts.
+    placed = place(whole, targets, rows).withColumn(
+        "_place", F.col("start") % F.greatest("source_size", F.lit(1)))
+    return placed.join(starts, ["source_no", "_place"]).orderBy("slot", "start").select("_doc.*")
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -130,6 +131,19 @@ def test_mixture(docs, rows, nothing):
     assert mixture.mixed_words(nothing).count() == mixture.mix_documents(nothing).count() == 0
 
 
+def test_mixed_documents_follow_the_schedule(spark, docs):
+    taken = {r.doc_id: r for r in mixture.mixed_words(docs.where("doc_id is not null").dropDuplicates(["doc_id"])).collect()}
+    times = Counter(r.doc_id for r in mixture.mix_documents(docs.where("doc_id is not null").dropDuplicates(["doc_id"])).collect())
+    assert all(times[i] == -(-r.taken // r["size"]) for i, r in taken.items() if r["size"])
+    assert all(times[i] <= 2 for i in taken)
+    # Any stretch of the mix has nearly the weights 5, 2 and 1.
+    even = spark.range(3_000).selectExpr("id as doc_id", "concat('s', id % 3) as source", "repeat('a ', 256) as text")
+    order = [r.source for r in mixture.mix_documents(even).collect()]
+    shares = {s: order.count(s) / len(order) for s in ("s0", "s1", "s2")}
+    for start in range(0, len(order) - 200, 200):
+        assert all(abs(order[start:start + 200].count(s) / 200 - share) < 0.05 for s, share in shares.items())
+
+
 def test_packing_round_trip(docs, rows, nothing):
     from tokenizers import Tokenizer
 
