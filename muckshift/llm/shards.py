@@ -5,18 +5,23 @@ which it is widest, until each leaf is one shard. Documents of one language,
 source and length so lie together, and a reader can skip shards. Medians are
 found by histograms that Spark aggregates, each finer than the last; only a
 node's summary, one short row, reaches the driver.
+
+Texts with many copies are placed first, whole, where they fit best; the tree
+then fills the room that they leave.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muckshift.llm.common import read_table, running_totals, spread_for, stored
 
 SHARDS = 16
-#: Equal texts stay in one shard unless they hold more than this share of a shard's target.
-GROUP_SHARE = 0.03
+#: Units with more than this share of a shard's target are placed before the others.
+LARGE_SHARE = 0.03
 #: A split may miss its target by this share of a shard.
 TOLERANCE = 0.002
 BINS = 1_024
@@ -30,18 +35,47 @@ def text_value(text: Column) -> Column:
 
 
 def _units(rows: DataFrame, dims: list[str], target: float) -> DataFrame:
-    """Give each row the ``unit`` that moves as a whole: all copies of its text, or itself where those are many."""
+    """Give each row the ``unit`` that moves as a whole: all copies of its text, or itself where those exceed a shard.
+
+    ``unit_size`` has the unit's bytes.
+    """
     # Stored, so that the join below stands alone and Spark can split a text with many copies.
     groups = stored(rows.groupBy("text_key").agg(
         F.sum("size").alias("_bytes"), *[F.min(d).alias(f"_{d}") for d in dims]), "shards")
-    alone = F.col("_bytes") > target * GROUP_SHARE
+    alone = F.col("_bytes") > target
     # Copies take the least metadata of their group, so that all fall on one side of a split.
     return rows.join(groups, "text_key").select(
         "doc_id", "size", "text_crc32", "row",
         F.when(alone, F.xxhash64("text_key", "row")).otherwise(F.xxhash64("text_key")).alias("unit"),
+        F.when(alone, F.col("size")).otherwise(F.col("_bytes")).alias("unit_size"),
         *[F.when(alone, F.col(d)).otherwise(F.col(f"_{d}")).alias(d) for d in dims])
 
 
+def place_large(sizes: dict[int, int], shards: int, target: float) -> tuple[dict[int, int], list[int]]:
+    """A shard for each large unit, and the bytes in each shard then.
+
+    From the largest down, a unit goes to the fullest shard that it fits
+    into, or to the emptiest if it fits into none.
+    """
+    found, loads = {}, [0] * shards
+    for unit, size in sorted(sizes.items(), key=lambda u: (-u[1], u[0])):
+        fitting = [s for s in range(shards) if loads[s] + size <= target]
+        found[unit] = max(fitting, key=lambda s: loads[s]) if fitting else loads.index(min(loads))
+        loads[found[unit]] += size
+    return found, loads
+
+
+def room_left(loads: list[int], rest: float) -> list[float]:
+    """How many of the ``rest`` bytes each shard takes, so that the emptiest are filled to one level."""
+    level, below = 0.0, sorted(loads)
+    while below:
+        level = (rest + sum(below)) / len(below)
+        if level >= below[-1]:
+            break
+        below.pop()
+    return [max(0.0, level - load) for load in loads]
+
+
 def _key(low: Column, high: Column, value: Column) -> Column:
     """Place of the value in the node's range, then the unit's hash, as one number that orders the node's rows."""
     place = F.when(high > low, (value - low) / (high - low)).otherwise(0.0)
@@ -87,12 +121,14 @@ def _medians(rows: DataFrame, wanted: dict[int, float], slack: float) -> dict[in
     return found
 
 
-def kd_shards(docs: DataFrame, dims: list[str], shards: int = SHARDS) -> DataFrame:
-    """Add ``shard``, 0 to ``shards`` - 1, to rows with ``unit``, ``size`` and the numeric columns ``dims``.
+def kd_shards(docs: DataFrame, dims: list[str], room: Sequence[float]) -> DataFrame:
+    """Add ``shard`` to rows with ``unit``, ``size`` and the numeric columns ``dims``.
 
-    Rows of a unit must agree in ``dims``. Each split gives both sides the
-    bytes that their number of shards calls for, so any number of shards works.
+    Rows of a unit must agree in ``dims``. ``room`` has the bytes wanted in
+    each shard; each split gives both sides what their shards call for, so
+    any number of shards works.
     """
+    shards = len(room)
     spark = docs.sparkSession
     rows = docs.withColumn("node", F.lit(0))
     leaves = {0: shards}
@@ -111,7 +147,8 @@ def kd_shards(docs: DataFrame, dims: list[str], shards: int = SHARDS) -> DataFra
             spans = [(row[f"max_{d}"] - row[f"min_{d}"]) / ((whole[f"max_{d}"] - whole[f"min_{d}"]) or 1.0) for d in dims]
             dim = spans.index(max(spans))
             cuts[node] = (dim, row[f"min_{dims[dim]}"], row[f"max_{dims[dim]}"])
-            goals[node] = row["size"] * (count // 2) / count
+            left, both = sum(room[node:node + count // 2]), sum(room[node:node + count])
+            goals[node] = row["size"] * (left / both if both else count // 2 / count)
         if not cuts:
             break
         table = spark.createDataFrame([(n, *c) for n, c in cuts.items()], "node int, dim int, low double, high double")
@@ -144,8 +181,11 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     none), ``text_crc32``, ``law`` (``bytes``: shards have near-equal sizes),
     ``shard``, ``slot`` (gapless from 0) and ``grown_shard`` (always NULL:
     another number of shards moves rows freely). Equal texts share a shard
-    unless they are a large part of one. An empty table gives no rows.
+    unless they hold more bytes than one. Where such groups can't be packed
+    into the shards, one shard holds more than the others. An empty table
+    gives no rows.
     """
+    spark = docs.sparkSession
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = stored(docs.select(
         "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"),
@@ -155,7 +195,17 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         F.monotonically_increasing_id().alias("row")), "shards")
     total, count = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     dims = ["by_lang", "by_source", "by_size"]
-    placed = kd_shards(_units(rows, dims, total / shards), dims, shards)
+    target = total / shards
+    units = stored(_units(rows, dims, target), "shards")
+    large = F.col("unit_size") > target * LARGE_SHARE
+    # Fewer than shards / LARGE_SHARE units are large.
+    sizes = {r["unit"]: r["unit_size"] for r in units.where(large).select("unit", "unit_size").distinct().collect()}
+    first, loads = place_large(sizes, shards, target)
+    table = spark.createDataFrame(list(first.items()), "unit long, shard int")
+    placed = (kd_shards(units.where(~large), dims, room_left(loads, total - sum(loads)))
+              .select("doc_id", "size", "text_crc32", "row", "shard")
+              .unionByName(units.where(large).join(F.broadcast(table), "unit")
+                           .select("doc_id", "size", "text_crc32", "row", "shard")))
     spread = spread_for(count)
     dealt = placed.withColumn("_one", F.lit(1)).withColumn("_part", F.pmod(F.xxhash64("row"), F.lit(spread)))
     return running_totals(dealt, "shard", "_part", ["row"], "_one", "slot").select(

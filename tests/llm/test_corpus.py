@@ -194,6 +194,21 @@ def test_shards(docs, rows, nothing):
     assert shards.shard_documents(nothing).count() == 0
 
 
+def test_copies_that_fit_share_a_shard(spark):
+    order = random.Random(6)
+    texts = [sentence(order, 20) for _ in range(2_000)]
+    # One text holds more than a shard, the others about 80%, 40% and 10% of one.
+    copies_of = {"large " * 20: 1_000, "most " * 24: 500, "half " * 24: 250, "tenth " * 20: 60}
+    texts += [t for t, n in copies_of.items() for _ in range(n)]
+    table = spark.createDataFrame(
+        [(i, t, "en", f"s{i % 3}") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    got = shards.shard_documents(table.repartition(5), 6).collect()
+    used = {t: {r.shard for r in got if texts[r.doc_id] == t} for t in copies_of}
+    assert len(got) == len(texts) and [len(u) == 1 for u in used.values()] == [False, True, True, True]
+    bytes_of = [sum(r.size for r in got if r.shard == s) for s in range(6)]
+    assert max(bytes_of) < 1.02 * sum(bytes_of) / 6 and min(bytes_of) > 0.98 * sum(bytes_of) / 6
+
+
 def test_languages(spark):
     sounds = {"aa": "ka lo mi", "bb": "zur pex vog"}
     order = random.Random(3)
