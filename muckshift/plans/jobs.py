@@ -23,7 +23,8 @@ from muckshift.plans.companies import build_companies
 from muckshift.plans.contracts import build_transport_contracts
 from muckshift.plans.fleet import (build_drivers, build_fleet_positions, build_fleet_snapshot,
                                    build_terminals, build_vehicles)
-from muckshift.plans.records import build_card_applications, build_card_states, build_roles, open_applications
+from muckshift.plans.records import (build_card_applications, build_card_states, build_disposal_sites, build_roles,
+                                     open_applications, site_permits)
 from muckshift.plans.regulators import build_departments
 from muckshift.plans.sites import build_sites
 from muckshift.plans.tenant import migrate_tenant_into
@@ -165,6 +166,14 @@ def migrate_build_sites(spark: SparkSession, source: str) -> DataFrame:
     return Targets(spark, source).build_sites
 
 
+def migrate_disposal_sites(spark: SparkSession, source: str) -> DataFrame:
+    """The tenant's disposal-site dimension."""
+    t = Targets(spark, source)
+    sites = t.table("tbl_dregs_dump_location")
+    units = t.input("departments").withColumnRenamed("area_id", "deptid")
+    return build_disposal_sites(sites, site_permits(sites), units, t.input("users"), t.params)
+
+
 def migrate_transport_contracts(spark: SparkSession, source: str) -> DataFrame:
     """The tenant's transport contracts."""
     return Targets(spark, source).transport_contracts

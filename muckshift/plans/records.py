@@ -427,12 +427,18 @@ def build_card_states(details: DataFrame, cards: DataFrame, applications: DataFr
 
 # Disposal sites ---------------------------------------------------------------------------
 
+def site_permits(dump_sites: DataFrame) -> DataFrame:
+    """The permits listed in each disposal site's row, one row each, with the site's id as ``disposalsiteid``."""
+    return dump_sites.select(F.col("id").alias("disposalsiteid"), F.explode("permits").alias("_permit")).select(
+        "disposalsiteid", "_permit.*")
+
+
 def build_disposal_sites(dump_sites: DataFrame, permits: DataFrame, units: DataFrame,
                          users: DataFrame, params: MigrationParams = DEFAULT_PARAMS) -> DataFrame:
     """In-city disposal sites, one row each, flagged by active permit.
 
-    ``permit_state`` is '0' when a disposal permit in state 0 names the
-    site, else '1'. Sites of the excluded district stay only when they have
+    ``permit_state`` is 0 when a disposal permit in state 0 names the
+    site, else 1. Sites of the excluded district stay only when they have
     such a permit. Creator, editor, enabler and stopper are resolved to user
     ids; the department is the smallest regulator unit of the site's area
     outside the other cities' band and the excluded units, by default the
@@ -446,7 +452,7 @@ def build_disposal_sites(dump_sites: DataFrame, permits: DataFrame, units: DataF
     active = permits.where(F.col("state") == 0)
     flagged = keys_present(dump_sites, "id", [(active, "disposalsiteid")], "_permitted")
     area = F.col("departmentid")
-    kept = flagged.where(area.startswith(params.city_prefix)
+    kept = flagged.where(area.rlike(rf"^{params.city_prefix}[0-9]{{2}}\z")
                          & ((area != params.excluded_area) | F.col("_permitted")))
     low, high = params.excluded_band
     numeric = F.col("id").try_cast("bigint")
@@ -461,11 +467,14 @@ def build_disposal_sites(dump_sites: DataFrame, permits: DataFrame, units: DataF
     lng, lat = shift_point(F.col("longitude"), F.col("latitude"))
     return rename(resolved, {
         "disposal_site_id": "id", "disposal_site_name": "name", "disposal_type": "type",
-        "area_id": "departmentid", "disposal_enterprise_id": "czunitid", "lng": lng, "lat": lat,
-        "area_range": "qyscope", "create_user": "create_user", "update_user": "update_user",
-        "update_time": "modifytime", "province_id": province_code(area), "city_id": city_code(area),
+        "area_id": "departmentid", "disposal_enterprise_id": "czunitid", "address": "address",
+        "lat": lat, "lng": lng, "radius": "radius", "area_range": "qyscope", "leader_name": "contact",
+        "leader_phone": "phone", "disposal_picture": "imgurl", "create_time": "add_datetime",
+        "create_user": F.col("create_user").cast("bigint"), "update_user": F.col("update_user").cast("bigint"),
+        "update_time": "modifytime", "notes": "bak", "province_id": province_code(area), "city_id": city_code(area),
         "department_id": F.coalesce(F.col("_dept"), F.lit(int(params.root_department))).cast("int"),
         "audit_state": recode(F.col("state"), DISPOSAL_SITE_AUDIT, other=2, cast="int"),
-        "enable_user": "enable_user", "stop_user": "stop_user",
-        "permit_state": F.when(F.col("_permitted"), F.lit("0")).otherwise(F.lit("1")),
-        "state": "state"}, _tenant(params))
+        "dept_id": F.lit(params.tenant_id), "enable_time": "enable_time", "stop_time": "stop_time",
+        "enable_user": F.col("enable_user").cast("bigint"), "stop_user": F.col("stop_user").cast("bigint"),
+        "permit_state": F.when(F.col("_permitted"), 0).otherwise(1),
+        "state": "state"})

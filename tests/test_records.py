@@ -166,16 +166,18 @@ def test_disposal_sites(spark, users):
          ("k5", "410199", None)],
         "id string, departmentid string, state int")
     for c in ("name", "czunitid", "qyscope", "djuserid", "xguserid", "enable_userid",
-              "stop_userid", "modifytime"):
+              "stop_userid", "modifytime", "address", "contact", "phone", "imgurl", "add_datetime", "bak",
+              "enable_time", "stop_time"):
         dump = dump.withColumn(c, F.lit(None).cast("string"))
     dump = (dump.withColumn("type", F.lit(1)).withColumn("longitude", F.lit(113.625))
-            .withColumn("latitude", F.lit(34.7466)))
-    permits = spark.createDataFrame([("k1", 0), ("k1", 0), ("k2", 1), ("k3", 0)],
-                                    "disposalsiteid string, state int")
+            .withColumn("latitude", F.lit(34.7466)).withColumn("radius", F.lit(5.0)))
+    listed = spark.createDataFrame([("k1", [(0,), (0,)]), ("k2", [(1,), (None,)]), ("k3", [(1,), (0,)]), ("k4", []), ("k5", None)],
+                                   "id string, permits array<struct<state: int>>")
+    permits = records.site_permits(listed)
     units = spark.createDataFrame([("410001003", "410105"), ("410002", "410105"), ("410001016", "410199")],
                                   "id string, deptid string")
     out = {r.disposal_site_id: r for r in records.build_disposal_sites(dump, permits, units, users).collect()}
     assert sorted(out) == ["k1", "k3", "k5"]
-    assert (out["k1"].permit_state, out["k3"].permit_state, out["k5"].permit_state) == ("0", "0", "1")
+    assert (out["k1"].permit_state, out["k3"].permit_state, out["k5"].permit_state) == (0, 0, 1)
     assert (out["k1"].department_id, out["k5"].department_id) == (410001003, 410001)
     assert (out["k1"].audit_state, out["k5"].audit_state) == (1, None)
