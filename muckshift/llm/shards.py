@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from muckshift.llm.common import read_table, running_totals, spread_for, stored
@@ -28,10 +28,12 @@ BINS = 1_024
 _KEY_BITS = 30
 
 
-def text_value(text: Column) -> Column:
-    """A number that sorts as the first six bytes of the text; NULL is 0."""
-    head = F.rpad(F.substring(F.hex(F.encode(F.coalesce(text, F.lit("")), "UTF-8")), 1, 12), 12, "0")
-    return F.conv(head, 16, 10).cast("double")
+def with_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Add ``name``: the number of the row's value among the column's distinct values in order, NULL first."""
+    values = rows.select(F.col(column).alias("_value")).distinct()
+    ranks = stored(values.withColumn(
+        name, F.row_number().over(Window.orderBy(F.col("_value").asc_nulls_first())).cast("double")), "shards")
+    return rows.join(ranks, F.col(column).eqNullSafe(F.col("_value"))).drop("_value")
 
 
 def _units(rows: DataFrame, dims: list[str], target: float) -> DataFrame:
@@ -190,10 +192,11 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     rows = stored(docs.select(
         "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"),
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), F.xxhash64(text).alias("text_key"),
-        text_value(F.col("source")).alias("by_source"), text_value(F.col("lang")).alias("by_lang"),
+        "source", "lang",
         F.octet_length(text).cast("double").alias("by_size"),
         F.monotonically_increasing_id().alias("row")), "shards")
     total, count = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
+    rows = with_rank(with_rank(rows, "source", "by_source"), "lang", "by_lang")
     dims = ["by_lang", "by_source", "by_size"]
     target = total / shards
     units = stored(_units(rows, dims, target), "shards")

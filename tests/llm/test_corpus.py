@@ -209,6 +209,14 @@ def test_copies_that_fit_share_a_shard(spark):
     assert max(bytes_of) < 1.02 * sum(bytes_of) / 6 and min(bytes_of) > 0.98 * sum(bytes_of) / 6
 
 
+def test_documents_of_a_source_lie_together(spark):
+    order = random.Random(7)
+    made = [(i, sentence(order, 20), "en", f"source_{'abcd'[i % 4]}") for i in range(2_000)]
+    got = shards.shard_documents(spark.createDataFrame(made, "doc_id long, text string, lang string, source string"), 4)
+    pairs = Counter((r.shard, made[r.doc_id][3]) for r in got.collect())
+    assert sum(n for _, n in pairs.most_common(4)) > 0.95 * len(made)
+
+
 def test_languages(spark):
     sounds = {"aa": "ka lo mi", "bb": "zur pex vog"}
     order = random.Random(3)
