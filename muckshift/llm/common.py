@@ -12,6 +12,8 @@ from muckshift.session import run_folder
 from muckshift.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: A group is frequent if it holds more than one in so many rows.
+FREQUENT = 1_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +66,19 @@ def running_totals(rows: DataFrame, group: str, bucket: str, order: Sequence[str
     return (rows.withColumn(name, F.coalesce(F.sum(value).over(within), F.lit(0)))
             .join(offsets, [group, bucket])
             .withColumn(name, F.col(name) + F.col("_offset")).drop("_offset"))
+
+
+def with_group_values(rows: DataFrame, key: str, job: str, **values: Column) -> DataFrame:
+    """Add aggregates of each row's group, such as ``least=F.min("id")``; a NULL ``key`` gets NULLs.
+
+    Groups of more than one in ``FREQUENT`` rows are broadcast, so that none
+    of them lands in one task; there are at most ``FREQUENT``. The others are
+    joined as usual.
+    """
+    groups = stored(rows.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.count("*").alias("_rows"), *[value.alias(name) for name, value in values.items()]), job)
+    total = groups.agg(F.sum("_rows")).first()[0] or 0
+    is_frequent = F.col("_rows") * FREQUENT > total
+    frequent, rare = groups.where(is_frequent).drop("_rows"), groups.where(~is_frequent).drop("_rows")
+    return rows.join(F.broadcast(frequent), key).unionByName(
+        rows.join(F.broadcast(frequent.select(key)), key, "left_anti").join(rare, key, "left"))
