@@ -93,14 +93,13 @@ def write_logs(nodes: DataFrame) -> DataFrame:
     def build(block: pa.Table) -> pa.Table:
         block = block.sort_by("number")
         leaves = block.column("digest").to_pylist()
-        single = block.column("single")[0].as_py()
-        height = (len(leaves) - 1).bit_length() if single else BLOCK_HEIGHT
+        # The first block is full or the only one; the last of several climbs to the height of the others.
+        height = BLOCK_HEIGHT if block.column("block")[0].as_py() else (len(leaves) - 1).bit_length()
         log = append_log(leaves, height)
         return pa.table({"tree": block.column("tree")[:1], "block": block.column("block")[:1], "leaves": [len(leaves)],
                          "height": [height], "log": ["".join(log)], "root": [log[-1]]})
 
-    singles = nodes.groupBy("tree").agg((F.max("number") < 1 << BLOCK_HEIGHT).alias("single"))
-    blocks = nodes.select("tree", "number", "digest", _block()).join(singles, "tree")
+    blocks = nodes.select("tree", "number", "digest", _block())
     return stored(blocks.groupBy("tree", "block").applyInArrow(
         build, "tree long, block long, leaves long, height long, log string, root string"), "manifest")
 
