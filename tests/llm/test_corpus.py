@@ -12,8 +12,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from muckshift.llm import (copies, languages, mixture, near_copies, neighbours, packing, pages, shards, tool_calls,
-                           toxicity)
+from muckshift.llm import (circulant, copies, languages, linking, mixture, near_copies, neighbours, packing, pages,
+                           shards, tool_calls, toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, score string, start string"
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "re", "so", "ti") for b in ("ban", "der", "fin", "gol", "hup", "jas")]
@@ -96,6 +96,37 @@ def test_near_copies(docs, rows, nothing, width, similarity):
         assert near_copies.drop_near_copies(nothing).count() == 0
 
 
+def test_circulant_near_duplicates(docs, rows, nothing):
+    got = circulant.near_duplicates(docs, 4, 0.8).collect()
+    assert sorted((r[0] or -1, r[1], -1 if r[2] is None else r[2]) for r in got) == brute_groups(rows, 4, 0.8)
+    assert all(r.kept == (r.doc_id == r.component_id) for r in got)
+    assert circulant.near_duplicates(nothing).count() == 0
+
+
+@pytest.mark.parametrize(("groups", "run"), [(near_copies.near_copy_groups, 400), (circulant.near_duplicates, 2_000)])
+def test_many_variants_of_one_text(spark, monkeypatch, groups, run):
+    """Variants of variants, some cut short: chains of links, and many members that no link joins to the hub."""
+    order = random.Random(8)
+    texts = [sentence(order, 90).split()]
+    for _ in range(700):
+        words = list(texts[0] if order.random() < 0.7 else order.choice(texts))
+        for _ in range(order.choice((1, 1, 2, 4, 8))):
+            words[order.randrange(len(words))] = order.choice(WORDS)
+        texts.append(words[:len(words) - order.choice((0, 0, 0, 1, 5))])
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts, 1)]
+    monkeypatch.setattr(linking, "RUN_MEMBERS", run)
+    got = groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), 3, 0.9).collect()
+    assert sorted(tuple(r[:3]) for r in got) == brute_groups(rows, 3, 0.9)
+    assert 10 < len({r.component_id for r in got}) < 600
+
+
+def test_rest_of_near_copies_keeps_one_of_repeated_rows(spark):
+    text = sentence(random.Random(1), 40)
+    rows = [(1, text), (1, text), (2, text + " end"), (3, "other"), (3, "other"), (None, text)]
+    left = near_copies.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(str(r.doc_id) for r in left) == ["1", "3", "None"]
+
+
 @pytest.mark.parametrize("similarity", [0.8, 0.9])
 def test_similar_sets_share_a_signature(similarity):
     order = np.random.default_rng(2)
