@@ -27,7 +27,7 @@ from muckshift.llm.groups import components
 from muckshift.llm.words import WordTable, chunks, scramble
 
 #: Members of a group, and their shingles, that one run of comparisons holds at a time, about.
-RUN_MEMBERS, RUN_SHINGLES = 2_000, 2_000_000
+RUN_MEMBERS, RUN_SHINGLES = 20_000, 4_000_000
 
 _ODD = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 #: Gives the signatures of each set of sorted distinct shingle hashes.
@@ -93,27 +93,37 @@ def _similar(a: int, b: int, common: int, similarity: float) -> bool:
     return common >= similarity * (a + b - common) - 1e-9
 
 
-def _partner_shingles(shingles: np.ndarray, in_hub: np.ndarray, hub_size: int, similarity: float) -> np.ndarray:
-    """Of the shingles that the hub lacks as many as are sure to hold one of any similar set's own.
+def _prefix(shingles: np.ndarray, in_hub: np.ndarray, hub_size: int, similarity: float) -> int:
+    """How many of the shingles that the hub lacks are sure to hold one of any similar set's own.
 
-    Two similar sets share at least ``needed`` of these shingles; so in a
-    common order their first ones overlap even without the last of them.
+    Two similar sets share at least ``needed`` of these shingles. So if both
+    have them in a common order, whatever it is, their first ones overlap
+    even without the last of them.
     """
     size, common, share = len(shingles), int(in_hub.sum()), similarity / (1 + similarity)
     needed = max(1, ceil(share * (size + max(hub_size, similarity * size)) - 1e-6) - common)
     if _similar(size, hub_size, common, similarity):
         needed = max(needed, ceil(share * (size - hub_size) - 1e-6))
-    outside = shingles[~in_hub]
-    return outside[:max(0, len(outside) - needed + 1)]
+    return max(0, size - common - needed + 1)
 
 
-def run_links(sets: list[np.ndarray], similarity: float) -> tuple[list[tuple[int, int]], list[np.ndarray]]:
-    """Links that connect all similar sets of a run, whose first set is the hub.
+def _rarest_first(outside: list[np.ndarray]) -> list[np.ndarray]:
+    """Numbers for the shingles of several sets, each set's rarest ones first, so that their prefixes seldom meet."""
+    if not sum(map(len, outside)):
+        return outside
+    _, places, counts = np.unique(np.concatenate(outside), return_inverse=True, return_counts=True)
+    ranks = np.empty(len(counts), np.int64)
+    ranks[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    return [np.sort(part) for part in np.split(ranks[places], np.cumsum([len(o) for o in outside[:-1]]))]
+
+
+def run_links(sets: list[np.ndarray], similarity: float) -> tuple[list[int], list[np.ndarray]]:
+    """A number for each set of a run, equal for sets that links connect; the first set is the hub.
 
     Also returns, for each set but the hub, the shingles by which to look for
     similar sets elsewhere. Pairs that are connected already are not tested.
     """
-    hub, group, links, partners = sets[0], list(range(len(sets))), [], []
+    hub, group, outside, lengths = sets[0], list(range(len(sets))), [], []
 
     def top(i: int) -> int:
         while group[i] != i:
@@ -122,14 +132,14 @@ def run_links(sets: list[np.ndarray], similarity: float) -> tuple[list[tuple[int
 
     for i, shingles in enumerate(sets[1:], 1):
         in_hub = _common(hub, shingles)
-        partners.append(_partner_shingles(shingles, in_hub, len(hub), similarity))
+        outside.append(shingles[~in_hub])
+        lengths.append(_prefix(shingles, in_hub, len(hub), similarity))
         if _similar(len(hub), len(shingles), int(in_hub.sum()), similarity):
-            links.append((0, i))
             group[i] = 0
     holders: dict[int, list[int]] = {}
-    for i, keys in enumerate(partners, 1):
+    for i, (ranks, length) in enumerate(zip(_rarest_first(outside), lengths, strict=True), 1):
         near = set()
-        for key in keys.tolist():
+        for key in ranks[:length].tolist():
             earlier = holders.setdefault(key, [])
             near.update(earlier)
             earlier.append(i)
@@ -137,26 +147,27 @@ def run_links(sets: list[np.ndarray], similarity: float) -> tuple[list[tuple[int
             small, large = sorted((len(sets[i]), len(sets[j])))
             if (top(i) != top(j) and small >= similarity * large - 1e-9
                     and _similar(small, large, int(_common(sets[i], sets[j]).sum()), similarity)):
-                links.append((j, i))
                 group[top(i)] = top(j)
-    return links, partners
+    return [top(i) for i in range(len(sets))], [o[:n] for o, n in zip(outside, lengths, strict=True)]
 
 
 def _compare(rows: DataFrame, width: int, similarity: float) -> DataFrame:
-    """Find the links of each run of rows, which begins with its hub.
+    """Connect the similar texts of each run of rows, which begins with its hub.
 
-    Returns links ``a`` to ``b``, and for the members of hubs with ``more``
-    runs their ``key``s: NULL ``b``, and the ``size`` of ``a``.
+    Returns each ``node`` with the ``least`` one that links of the run lead
+    to, its ``size``, and, if the hub has ``more`` runs, the member's ``keys``.
     """
     def solved(nodes: list[int], sets: list[np.ndarray], more: bool) -> pa.RecordBatch:
-        links, partners = run_links(sets, similarity) if sets else ([], [])
-        found = [(nodes[i], nodes[j], None, None) for i, j in links]
-        if more:
-            hub = np.array(nodes[:1]).view(np.uint64)
-            found += [(node, None, len(shingles), key) for node, shingles, keys in zip(
-                nodes[1:], sets[1:], partners, strict=True) for key in scramble(keys * _ODD[0] + hub).view(np.int64).tolist()]
-        columns = zip(*found, strict=True) if found else [()] * 4
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "size", "key"])
+        groups, partners = run_links(sets, similarity) if sets else ([], [])
+        least: dict[int, int] = {}
+        for node, group in zip(nodes, groups, strict=True):
+            least[group] = min(node, least.get(group, node))
+        hub = np.array(nodes[:1]).view(np.uint64)
+        keys = [scramble(p * _ODD[0] + hub).view(np.int64) for p in partners] if more else [np.zeros(0, np.int64)] * len(partners)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(nodes, pa.int64()), pa.array([least[g] for g in groups], pa.int64()),
+             pa.array(map(len, sets), pa.int64()), _lists([np.zeros(0, np.int64), *keys][:len(nodes)])],
+            ["node", "least", "size", "keys"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, sets, is_split = [], [], False
@@ -172,7 +183,7 @@ def _compare(rows: DataFrame, width: int, similarity: float) -> DataFrame:
         yield solved(nodes, sets, is_split)
 
     return rows.select("hub", "node", "more", F.col("text").cast("binary")).mapInArrow(
-        compare, "a long, b long, size long, key long")
+        compare, "node long, least long, size long, keys array<long>")
 
 
 def _pairs(members: DataFrame, labels: DataFrame | None) -> DataFrame:
@@ -228,11 +239,11 @@ def linked_groups(docs: DataFrame, width: int, similarity: float, signatures: Si
     while not (pairs := _pairs(members, labels)).isEmpty():
         texts = texts or _texts(docs, described, pairs)
         compared = stored(_compare(_runs(pairs, texts), width, similarity), "linking")
-        found = compared.where("b is not null").select("a", "b")
+        found = compared.where("node <> least").select(F.col("node").alias("a"), F.col("least").alias("b"))
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             labels = components(links)
-        members = compared.where("b is null").select("key", F.col("a").alias("node"), "size")
+        members = compared.select(F.explode("keys").alias("key"), "node", "size")
     grouped = described.drop("signatures")
     grouped = grouped.withColumn("label", F.col("node")) if labels is None else grouped.join(
         labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
