@@ -173,15 +173,16 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     last document. A document without words comes with the one after it in
     its source, the first following the last.
     """
-    whole = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct(*docs.columns).alias("_doc"))
-    sizes = stored(whole.drop("_doc"), "mixture")
+    # Short rows are placed and scheduled; the texts follow once, when their slots are known.
+    whole = stored(docs.select(F.struct(*docs.columns).alias("_doc"), F.monotonically_increasing_id().alias("_row")), "mixture")
+    sizes = stored(whole.select("_row", F.col("_doc.doc_id"), F.col("_doc.source"),
+                                word_count(F.col("_doc.text")).alias("size")), "mixture")
     targets, rows = _targets(sizes), sizes.count()
-    starts = stored(mix(stored(place(sizes, targets, rows), "mixture"), targets).where("first_word = 0")
-                    .select("slot", "source_no", F.col("start").alias("_place")), "mixture")
-    # Documents that tie in their order have equal sizes, so both placings have the same starts.
-    placed = place(whole, targets, rows).withColumn(
-        "_place", F.col("start") % F.greatest("source_size", F.lit(1)))
-    return placed.join(starts, ["source_no", "_place"]).orderBy("slot", "start").select("_doc.*")
+    placed = stored(place(sizes, targets, rows), "mixture")
+    starts = mix(placed, targets).where("first_word = 0").select("slot", "source_no", F.col("start").alias("_place"))
+    slots = stored(placed.withColumn("_place", F.col("start") % F.greatest("source_size", F.lit(1)))
+                   .join(starts, ["source_no", "_place"]).select("_row", "slot", "start"), "mixture")
+    return whole.join(slots, "_row").orderBy("slot", "start").select("_doc.*")
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,8 @@ END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Words whose ids a task remembers.
 CACHED_WORDS = 400_000
+#: Longer words are encoded anew each time; and white space that ``tiktoken`` still takes.
+CACHED_LENGTH, LONGEST_BLANK = 64, 50_000
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -47,8 +49,8 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
     between two other characters always starts a new token there, so a text
     splits at such spaces, and the ids of each part are remembered. Parts not
     met before go through ``tiktoken`` with the same vocabulary, which is
-    several times faster; a text that spells a special token goes to
-    ``tokenizers`` as a whole.
+    several times faster; a text that spells a special token, or has a run of
+    white space too long for ``tiktoken``, goes to ``tokenizers`` as a whole.
     """
     import regex
     import tiktoken
@@ -63,6 +65,7 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
     fast = tiktoken.Encoding("words", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
     whole = Tokenizer.from_file(path)
     touching = regex.compile(r"\s\s|^\s|\s$")
+    blank = regex.compile(rf"\s{{{LONGEST_BLANK}}}")
     between = regex.compile(r"(?<=\S) (?=\S)")
     known: dict[str, bytes] = {}
 
@@ -70,11 +73,12 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
         ids = np.array(fast.encode_ordinary(part), "<u4").tobytes()
         if len(known) >= CACHED_WORDS:
             known.clear()
-        known[part] = ids
+        if len(part) <= CACHED_LENGTH:
+            known[part] = ids
         return ids
 
     def encode(text: str) -> bytes:
-        if any(s in text for s in special):
+        if any(s in text for s in special) or blank.search(text):
             return np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         parts = between.split(text) if touching.search(text) else text.split(" ")
         ids = [known.get(p) or ids_of(p) for p in [parts[0], *[" " + p for p in parts[1:]]]]
@@ -162,12 +166,13 @@ class OpenSequences:
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, most_open: int = OPEN_SEQUENCES,
-         id_col: str = "doc_id") -> DataFrame:
+         id_col: str = "doc_id", in_order: bool = False) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
 
     The pieces of a sequence follow each other without a gap from offset 0 and
     never exceed ``capacity``. Pieces are dealt over tasks at random by their
-    document; each task packs its own, in an order that a rerun repeats. Any
+    document; each task packs its own, in an order that a rerun repeats. With
+    ``in_order`` they stay in the tasks and order in which they are read. Any
     other columns stay as they are.
     """
     columns = pieces.columns
@@ -186,19 +191,21 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, most_open: int = OPEN_SEQU
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns[:len(columns)], pa.array(numbers + first), pa.array(offsets)], schema.names)
 
-    order = F.xxhash64(id_col, "piece", "start")
-    return (pieces.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order", id_col, "piece")
-            .select(*columns, F.spark_partition_id().cast("bigint").alias("_task")).mapInArrow(packed, schema))
+    if not in_order:
+        pieces = (pieces.withColumn("_order", F.xxhash64(id_col, "piece", "start")).repartition("_order")
+                  .sortWithinPartitions("_order", id_col, "piece"))
+    return pieces.select(*columns, F.spark_partition_id().cast("bigint").alias("_task")).mapInArrow(packed, schema)
 
 
-def packed_documents(docs: DataFrame) -> DataFrame:
+def packed_documents(docs: DataFrame, in_order: bool = False) -> DataFrame:
     """Where each piece of each document goes: ``sequence_id`` and ``offset``, with a checksum of its ids.
 
     A document counts even without text (one end id). Repeated rows are packed
-    one by one. An empty table gives no rows.
+    one by one. With ``in_order`` the sequences follow the order of the rows. An
+    empty table gives no rows.
     """
     pieces = token_pieces(docs).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(pieces)
+    return pack(pieces, in_order=in_order)
 
 
 def document_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,9 +52,8 @@ def argument_problems(calls: DataFrame, schemas: DataFrame) -> DataFrame:
     broken = parsed.where(F.coalesce(~F.expr("schema_of_variant(_given)").startswith("OBJECT"), F.lit(True))).select(
         *CALL, F.lit("arguments are no object").alias("problem"))
     fields = parsed.where(F.expr("schema_of_variant(_given)").startswith("OBJECT"))
-    names = F.expr("map_keys(from_json(to_json(_given), 'map<string,string>'))")
-    given = fields.select(*CALL, "tool", F.explode(names).alias("field"), "_given").withColumn(
-        "_type", F.expr("schema_of_variant(try_variant_get(_given, concat('$[\"', field, '\"]'), 'variant'))")).drop("_given")
+    given = fields.lateralJoin(calls.sparkSession.tvf.variant_explode(F.col("_given").outer())).select(
+        *CALL, "tool", F.col("key").alias("field"), F.expr("schema_of_variant(value)").alias("_type"))
     wanted = fields.select(*CALL, "tool").join(schemas, "tool")
     compared = given.join(wanted, [*CALL, "tool", "field"], "full")
     kind = (F.when(F.col("type").isNull(), F.concat(F.lit("unknown: "), "field"))

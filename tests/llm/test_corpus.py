@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from muckshift.llm import (circulant, copies, languages, linking, mixture, near_copies, neighbours, packing, pages,
                            shards, tool_calls, toxicity)
@@ -370,3 +371,19 @@ def test_held_out_rule(spark):
     got = spark.range(50).select("id", toxicity.held_out(F.col("id")).alias("t"), languages.held_out(F.col("id")).alias("l"))
     assert all(r.t == (zlib.crc32(str(r.id).encode()) % 4 == 2) and r.l == (zlib.crc32(str(r.id).encode()) % 3 == 1)
                for r in got.collect())
+
+
+def test_arguments_with_odd_names(spark):
+    calls = spark.createDataFrame([("c", "1", "tool", '{"a\\"b": 2, "x]": 1, "n": null}', [])],
+                                  "conv_id string, call_id string, name string, arguments string, uses array<string>")
+    schemas = spark.createDataFrame([("tool", 'a"b', "BIGINT", True), ("tool", "x]", "STRING", True)],
+                                    "tool string, field string, type string, required boolean")
+    got = tool_calls.link_tool_calls(calls, spark.createDataFrame([], "conv_id string, call_id string, content string"), schemas)
+    assert got.first().problems == ["unknown: n", "wrong type: x]"]
+
+
+def test_ids_of_long_white_space_and_words():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    encode, whole = packing.word_encoder(path), Tokenizer.from_file(path)
+    for text in ("a" + "\n" * 2_000_000 + "b", "x" * 200_000 + " y", "语" * 50_000):
+        assert encode(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
