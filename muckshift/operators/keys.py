@@ -15,7 +15,7 @@ row per partition), and each row's key is its offset plus its position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from muckshift.session import checkpoint_root
@@ -49,3 +49,22 @@ def assign_keys(df: DataFrame, order_by: str, key_name: str, start: int,
     numbered = ranged.join(F.broadcast(offsets), "_part").withColumn(
         key_name, (F.lit(start) + F.col("_offset") + F.col("_pos") + 1).cast("bigint"))
     return numbered.drop("_part", "_offset", "_pos")
+
+
+def extend_keys(known: DataFrame, values: DataFrame, column: str, key_name: str) -> DataFrame:
+    """The key map ``known`` (``column``, ``key_name``) with keys for all ``values`` that it lacks.
+
+    A known value keeps its key, even if ``values`` no longer has it. New ones
+    are numbered after the greatest known key, in binary order; so the result,
+    taken as the known keys of the next run, changes nothing.
+    """
+    last = known.agg(F.max(key_name)).first()[0] or 0
+    new = values.select(column).where(F.col(column).isNotNull()).distinct().join(known, column, "left_anti")
+    return known.select(column, key_name).unionByName(assign_keys(new, column, key_name, last).select(column, key_name))
+
+
+def extend_key_map(spark: SparkSession, known_path: str, values: DataFrame, column: str, key_name: str,
+                   out_path: str) -> DataFrame:
+    """Extend the stored key map at ``known_path`` and write the result to the new location ``out_path``."""
+    extend_keys(spark.read.parquet(known_path), values, column, key_name).write.parquet(out_path)
+    return spark.read.parquet(out_path)

@@ -2,9 +2,8 @@
 
 The legacy loader sent ``REPLACE INTO`` per row and deleted a tenant's rows
 before a reload. On files the same effects are set operations: an anti join
-plus a union for the upsert, a filtered union or a static partition
-overwrite for the reload. Results go to a new location, never over the input
-they were computed from.
+plus a union for the upsert, a filtered union for the reload. Results go to a
+new location, never over the input they were computed from.
 """
 
 from __future__ import annotations
@@ -68,19 +67,3 @@ def upsert_table(spark: SparkSession, target_path: str, updates: DataFrame,
     merged = upsert(target, updates, keys, order=order, defaults=defaults)
     merged.write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
-
-
-def refresh_tenant_partition(spark: SparkSession, table_path: str, fresh: DataFrame,
-                             column: str, value: Any) -> DataFrame:
-    """Replace tenant ``value``'s partition of a table partitioned by ``column``.
-
-    A static partition overwrite: the partition folder is replaced by the
-    fresh rows (none at all empties it) and no other tenant's files are read
-    or touched. ``fresh`` must not be computed from the partition it
-    replaces; stage it elsewhere first if it is.
-    """
-    part = f"{table_path.rstrip('/')}/{column}={value}"
-    schema = spark.read.parquet(table_path).schema
-    rows = fresh.drop(column) if column in fresh.columns else fresh
-    rows.write.mode("overwrite").parquet(part)
-    return spark.read.schema(schema).parquet(table_path)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muckshift.functions.digest import random_salt
+from muckshift.operators.loads import replace_part
 from muckshift.params import DEFAULT_PARAMS, MigrationParams
 from muckshift.plans._sql import (USERS_CTE, date_sql, int_or_zero_sql, lines_sql, path_sql,
                                   polygon_sql, routes_sql, shift_sql, timestamp_sql, waste_sql)
@@ -23,11 +24,11 @@ from muckshift.plans.companies import build_companies
 from muckshift.plans.contracts import build_transport_contracts
 from muckshift.plans.fleet import (build_drivers, build_fleet_positions, build_fleet_snapshot,
                                    build_terminals, build_vehicles)
-from muckshift.plans.records import (build_card_applications, build_card_states, build_disposal_sites, build_roles,
-                                     open_applications, site_permits)
+from muckshift.plans.records import (administrator_grants, build_card_applications, build_card_states,
+                                     build_disposal_sites, build_roles, open_applications, site_permits)
 from muckshift.plans.regulators import build_departments
 from muckshift.plans.sites import build_sites
-from muckshift.plans.tenant import migrate_tenant_into
+from muckshift.plans.tenant import TENANT_COLUMN, migrate_tenant_into, replace_tenant_rows
 from muckshift.plans.violations import build_violation_details, build_violation_register
 from muckshift.session import run_folder
 from muckshift.sources.tables import scan_table
@@ -136,6 +137,11 @@ class Targets:
             self.params))
 
 
+def _published(t: Targets, rows: DataFrame, target: str | None, column: str = TENANT_COLUMN) -> DataFrame:
+    """Replace the tenant's rows in the table ``target`` (or a new one) and return them as written."""
+    return replace_tenant_rows(t.spark, target or run_folder(t.spark, "target"), rows, column, t.params)
+
+
 def migrate_departments(spark: SparkSession, source: str) -> DataFrame:
     """The tenant's regulator departments."""
     return Targets(spark, source).departments
@@ -146,9 +152,10 @@ def migrate_companies(spark: SparkSession, source: str) -> DataFrame:
     return Targets(spark, source).companies
 
 
-def migrate_terminals(spark: SparkSession, source: str) -> DataFrame:
-    """The tenant's terminal dimension."""
-    return Targets(spark, source).terminals
+def migrate_terminals(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Replace the tenant's terminal dimension in ``target``."""
+    t = Targets(spark, source)
+    return _published(t, t.terminals, target)
 
 
 def migrate_drivers(spark: SparkSession, source: str) -> DataFrame:
@@ -161,47 +168,58 @@ def migrate_vehicles(spark: SparkSession, source: str) -> DataFrame:
     return Targets(spark, source).vehicles
 
 
-def migrate_build_sites(spark: SparkSession, source: str) -> DataFrame:
-    """The tenant's building-site dimension."""
-    return Targets(spark, source).build_sites
+def migrate_build_sites(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Replace the tenant's building-site dimension in ``target``."""
+    t = Targets(spark, source)
+    return _published(t, t.build_sites, target)
 
 
-def migrate_disposal_sites(spark: SparkSession, source: str) -> DataFrame:
-    """The tenant's disposal-site dimension."""
+def migrate_disposal_sites(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Replace the tenant's disposal-site dimension in ``target``."""
     t = Targets(spark, source)
     sites = t.table("tbl_dregs_dump_location")
     units = t.input("departments").withColumnRenamed("area_id", "deptid")
-    return build_disposal_sites(sites, site_permits(sites), units, t.input("users"), t.params)
+    return _published(t, build_disposal_sites(sites, site_permits(sites), units, t.input("users"), t.params), target)
 
 
-def migrate_transport_contracts(spark: SparkSession, source: str) -> DataFrame:
-    """The tenant's transport contracts."""
-    return Targets(spark, source).transport_contracts
+def migrate_transport_contracts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Replace the tenant's transport contracts in ``target``."""
+    t = Targets(spark, source)
+    return _published(t, t.transport_contracts, target)
 
 
-def migrate_register_cards(spark: SparkSession, source: str) -> DataFrame:
-    """The tenant's vehicle register cards."""
-    return Targets(spark, source).register_cards
+def migrate_register_cards(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Replace the tenant's vehicle register cards in ``target``."""
+    t = Targets(spark, source)
+    return _published(t, t.register_cards, target)
 
 
-def migrate_card_applications(spark: SparkSession, source: str) -> DataFrame:
+def migrate_card_applications(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The tenant's open register-card applications, with what their cards say of contract and vehicle."""
     t = Targets(spark, source)
-    return build_card_applications(t.table("tbl_twoway_regcard_apply"), t.register_cards, t.input("build_sites"),
-                                   t.input("users"), t.params)
+    return _published(t, build_card_applications(
+        t.table("tbl_twoway_regcard_apply"), t.register_cards, t.input("build_sites"), t.input("users"), t.params), target)
 
 
-def migrate_card_states(spark: SparkSession, source: str) -> DataFrame:
+def migrate_card_states(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """How far the card of every vehicle on an open application has come."""
     t = Targets(spark, source)
-    return build_card_states(t.table("tbl_twoway_regcard_applydetail"), t.table("tbl_twoway_reg_card"),
-                             open_applications(t.table("tbl_twoway_regcard_apply")), t.params)
+    return _published(t, build_card_states(
+        t.table("tbl_twoway_regcard_applydetail"), t.table("tbl_twoway_reg_card"),
+        open_applications(t.table("tbl_twoway_regcard_apply")), t.params), target)
 
 
-def migrate_roles(spark: SparkSession, source: str) -> DataFrame:
-    """The tenant's roles, from legacy user groups, and its administrator role."""
+def migrate_roles(spark: SparkSession, source: str, target: str | None = None, menus: DataFrame | None = None,
+                  grants: str | None = None) -> DataFrame:
+    """Replace the tenant's roles in ``target``: legacy user groups and the administrator role.
+
+    With the new platform's ``menus`` (``id``, ``auth_type``) the
+    administrator's rows in the table ``grants`` are replaced as well.
+    """
     t = Targets(spark, source)
-    return build_roles(t.table("sys_group"), t.params)
+    if menus is not None and grants is not None:
+        replace_part(spark, grants, administrator_grants(menus, t.params), "sys_role_id", t.params.admin_role_id)
+    return _published(t, build_roles(t.table("sys_group"), t.params), target, "sys_dept_id")
 
 
 def fleet_snapshot(spark: SparkSession, source: str) -> DataFrame:

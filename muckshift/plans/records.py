@@ -85,14 +85,17 @@ def build_role_links(user_groups: DataFrame, users: DataFrame,
     return linked.select("sys_user_id", F.col("manager_group_id").cast("int").alias("sys_role_id"))
 
 
+def administrator_grants(menus: DataFrame, params: MigrationParams = DEFAULT_PARAMS) -> DataFrame:
+    """Grants of the administrator role: every menu whose authority type is not '2', '3' or NULL."""
+    granted = menus.where(F.col("auth_type").isNotNull() & ~F.col("auth_type").isin("2", "3"))
+    return granted.select(F.lit(params.admin_role_id).cast("int").alias("sys_role_id"),
+                          F.col("id").cast("int").alias("sys_user_menu_id"))
+
+
 def rebuild_grants(grants: DataFrame, menus: DataFrame,
                    params: MigrationParams = DEFAULT_PARAMS) -> DataFrame:
-    """Replace the administrator role's grants with every menu whose
-    authority type is not '2', '3' or NULL; other roles' grants stay."""
-    granted = menus.where(F.col("auth_type").isNotNull() & ~F.col("auth_type").isin("2", "3"))
-    fresh = granted.select(F.lit(params.admin_role_id).cast("int").alias("sys_role_id"),
-                           F.col("id").cast("int").alias("sys_user_menu_id"))
-    return refresh_tenant(grants, fresh, "sys_role_id", params.admin_role_id)
+    """Replace the administrator role's grants; other roles' grants stay."""
+    return refresh_tenant(grants, administrator_grants(menus, params), "sys_role_id", params.admin_role_id)
 
 
 # Geofences ----------------------------------------------------------------------

@@ -1,8 +1,8 @@
 """The whole migration of one tenant as one Spark application.
 
 Targets are built in dependency order. Each target is written once into its
-own table under ``target_root`` (partitioned by tenant) by replacing only
-the tenant's partition, and later jobs read the written table instead of
+own table under ``target_root`` by a load that replaces only the tenant's
+rows, and later jobs read the written table instead of
 recomputing it, so every shared dimension is materialized once and a lost
 executor never forces a rebuild of earlier targets.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muckshift.operators.upsert import refresh_tenant_partition
+from muckshift.operators.loads import replace_part
 from muckshift.params import DEFAULT_PARAMS, MigrationParams
 from muckshift.plans.accounts import build_users
 from muckshift.plans.cards import build_register_cards
@@ -23,23 +23,15 @@ from muckshift.plans.fleet import (build_drivers, build_fleet_snapshot, build_te
 from muckshift.plans.regulators import build_departments
 from muckshift.plans.sites import build_sites, flag_site_permits
 from muckshift.plans.violations import link_entities, violation_codes
-from muckshift.session import path_exists
 from muckshift.sources.tables import scan_table
 
 TENANT_COLUMN = "dept_id"
 
 
-def replace_tenant_rows(spark: SparkSession, table_path: str, fresh: DataFrame,
+def replace_tenant_rows(spark: SparkSession, table: str, fresh: DataFrame, column: str = TENANT_COLUMN,
                         params: MigrationParams = DEFAULT_PARAMS) -> DataFrame:
-    """Write ``fresh`` as the tenant's rows of the target at ``table_path``.
-
-    A new target is created partitioned by tenant; an existing one has only
-    the tenant's partition replaced. Returns the target as written.
-    """
-    if not path_exists(spark, table_path):
-        fresh.write.partitionBy(TENANT_COLUMN).parquet(table_path)
-        return spark.read.parquet(table_path)
-    return refresh_tenant_partition(spark, table_path, fresh, TENANT_COLUMN, params.tenant_id)
+    """Replace the tenant's rows of the target ``table`` by ``fresh`` and return them as written."""
+    return replace_part(spark, table, fresh, column, params.tenant_id).where(F.col(column) == params.tenant_id)
 
 
 def migrate_tenant_into(spark: SparkSession, source: str, target_root: str, salt: Column,
@@ -59,10 +51,8 @@ def migrate_tenant_into(spark: SparkSession, source: str, target_root: str, salt
     written: dict[str, DataFrame] = {}
 
     def publish(name: str, df: DataFrame) -> DataFrame:
-        table = replace_tenant_rows(spark, f"{root}/{name}", df, params)
-        tenant_rows = table.where(F.col(TENANT_COLUMN) == params.tenant_id)
-        written[name] = tenant_rows
-        return tenant_rows
+        written[name] = replace_tenant_rows(spark, f"{root}/{name}", df, params=params)
+        return written[name]
 
     members, companies_raw = read("member_info"), read("tbl_enterprise_info")
     units, sites_raw = read("tbl_supervisionunit"), read("tbl_dregs_source_location")

@@ -4,6 +4,7 @@ ties, repeated keys, cycles)."""
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from muckshift.functions import codes, dates, digest, geo, text
 from muckshift.operators.flags import expire_cards
 from muckshift.operators.hierarchy import ancestor_paths
+from muckshift.operators.intervals import uncovered
 from muckshift.operators.joins import lookup_first, not_referenced_by, set_where_exists
-from muckshift.operators.keys import assign_keys
+from muckshift.operators.keys import assign_keys, extend_keys
 from muckshift.operators.latest import latest_per_key
-from muckshift.operators.upsert import (apply_defaults, refresh_tenant, refresh_tenant_partition,
-                                        upsert, upsert_table)
+from muckshift.operators.loads import read_target, replace_part, write_target
+from muckshift.operators.upsert import apply_defaults, refresh_tenant, upsert, upsert_table
 
 
 def test_latest_per_key_rules(spark):
@@ -68,16 +70,49 @@ def test_refresh_tenant_keeps_other_tenants(spark, scratch):
     target = spark.createDataFrame([(1, 1), (2, 2), (3, None), (4, 2)], "id int, dept_id int")
     empty = spark.createDataFrame([], "id int, dept_id int")
     assert sorted(r.id for r in refresh_tenant(target, empty, "dept_id", 2).collect()) == [1, 3]
-    target.write.partitionBy("dept_id").parquet(f"{scratch}/t")
+    write_target(spark, f"{scratch}/t", target, "dept_id")
     fresh = spark.createDataFrame([(9, 2)], "id int, dept_id int")
-    once = refresh_tenant_partition(spark, f"{scratch}/t", fresh, "dept_id", 2).collect()
-    twice = refresh_tenant_partition(spark, f"{scratch}/t", fresh, "dept_id", 2).collect()
+    once = replace_part(spark, f"{scratch}/t", fresh, "dept_id", 2).collect()
+    twice = replace_part(spark, f"{scratch}/t", fresh, "dept_id", 2).collect()
     assert sorted(once) == sorted(twice)
     assert sorted((r.id, r.dept_id) for r in twice) == [(1, 1), (3, None), (9, 2)]
-    cleared = refresh_tenant_partition(spark, f"{scratch}/t", empty, "dept_id", 2)
+    cleared = replace_part(spark, f"{scratch}/t", empty, "dept_id", 2)
     assert sorted(r.id for r in cleared.collect()) == [1, 3]
 
 
+def test_load_that_stops_halfway_changes_nothing(spark, scratch):
+    rows = spark.createDataFrame([(1, 1), (2, 2)], "id int, tenant int")
+    write_target(spark, f"{scratch}/t", rows, "tenant")
+    # The last row cannot be read as a number, so the load fails after others are written.
+    bad = spark.createDataFrame([("5",), ("x",)], "v string").repartition(2, "v").selectExpr("int(v) as id", "2 as tenant")
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        replace_part(spark, f"{scratch}/t", bad, "tenant", 2)
+    assert sorted(map(tuple, read_target(spark, f"{scratch}/t", "tenant").collect())) == [(1, 1), (2, 2)]
+
+
+def test_days_outside_all_periods(spark):
+    order = random.Random(3)
+    points = [(order.choice((1, 2, None)), order.randint(1, 60), i) for i in range(200)]
+    periods = [(order.choice((1, 2, 3, None)), order.randint(1, 55), None) for _ in range(12)]
+    periods = [(k, a, order.choice((None, a, a + 3, a + 9, a - 2))) for k, a, _ in periods] + [(1, None, 9)]
+    got = uncovered(spark.createDataFrame(points + points[:5], "k int, day int, a int"),
+                    spark.createDataFrame(periods + periods[:3], "k int, a int, b int"), "k", "day", "a", "b").collect()
+    free = [p for p in points + points[:5] if not any(
+        k is not None and k == p[0] and None not in (a, b) and a <= p[1] <= b for k, a, b in periods)]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, free))
+    assert 0 < len(free) < len(points)
+
+
+def test_extended_keys_never_change(spark):
+    known = spark.createDataFrame([("b", 3), ("gone", 7)], "name string, id long")
+    names = spark.createDataFrame([("c",), ("a",), ("b",), ("a",), ("B",), (None,)], "name string")
+    once = extend_keys(known, names, "name", "id")
+    assert {tuple(r) for r in once.collect()} == {("b", 3), ("gone", 7), ("B", 8), ("a", 9), ("c", 10)}
+    assert sorted(extend_keys(once, names, "name", "id").collect()) == sorted(once.collect())
+    first = extend_keys(known.limit(0), names, "name", "id")
+    assert {tuple(r) for r in first.collect()} == {("B", 1), ("a", 2), ("b", 3), ("c", 4)}
+
+
 @pytest.mark.parametrize("partitions", [1, 3, 8])
 def test_assign_keys_independent_of_partitioning(spark, partitions):
     ids = [f"s{n:03d}" for n in range(57)] + ["", "A", "z"]

@@ -4,14 +4,16 @@ isolation and repeatable reruns."""
 from __future__ import annotations
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from muckshift.operators.loads import read_target, replace_part, write_target
 from muckshift.plans import jobs
 from muckshift.plans.tenant import migrate_tenant_into
 from muckshift.sources.staging import stage_tables
 from muckshift.sources.schemas import LEGACY_TABLES
 from muckshift.sources.tables import table_path
-from tests.conftest import ODD, SMALL
+from tests.conftest import ODD, SMALL, TINY
 
 
 def read(folder: str, name: str) -> pd.DataFrame:
@@ -62,22 +64,46 @@ def test_violation_targets(spark):
 
 def test_tenant_migration_is_repeatable_and_isolated(spark, scratch):
     root = f"{scratch}/targets"
-    other = spark.createDataFrame([("someone", 5)], "username string, dept_id int")
-    other.withColumn("id", F.lit(7).cast("bigint")).write.partitionBy("dept_id").parquet(
-        f"{root}/sys_user")
     salt = F.substring(F.md5(F.col("user_id")), 1, 6)
-    first = {r.target: r.tenant_rows for r in
-             migrate_tenant_into(spark, SMALL, root, salt, "2024-01-01 00:00:00").collect()}
-    users_once = sorted(map(tuple, spark.read.parquet(f"{root}/sys_user").collect()),
-                        key=str)
-    second = {r.target: r.tenant_rows for r in
-              migrate_tenant_into(spark, SMALL, root, salt, "2024-01-01 00:00:00").collect()}
-    users_twice = sorted(map(tuple, spark.read.parquet(f"{root}/sys_user").collect()), key=str)
-    assert first == second
-    assert users_once == users_twice
-    assert first["sys_user"] == len(read(SMALL, "member_info"))
-    kept = spark.read.parquet(f"{root}/sys_user").where(F.col("dept_id") == 5).count()
-    assert kept == 1
+
+    def run() -> dict:
+        return {r.target: r.tenant_rows for r in
+                migrate_tenant_into(spark, TINY, root, salt, "2024-01-01 00:00:00").collect()}
+
+    def users() -> list:
+        return sorted(map(str, read_target(spark, f"{root}/sys_user", "dept_id").collect()))
+
+    first = run()
+    own = read_target(spark, f"{root}/sys_user", "dept_id")
+    replace_part(spark, f"{root}/sys_user", own.limit(1).withColumn("dept_id", F.lit(5)), "dept_id", 5)
+    users_once = users()
+    assert run() == first
+    assert users() == users_once
+    assert len(users_once) == first["sys_user"] + 1 == len(read(TINY, "member_info")) + 1
+
+
+@pytest.mark.parametrize(("job", "column"), [
+    (jobs.migrate_terminals, "dept_id"), (jobs.migrate_build_sites, "dept_id"),
+    (jobs.migrate_disposal_sites, "dept_id"), (jobs.migrate_transport_contracts, "dept_id"),
+    (jobs.migrate_register_cards, "dept_id"), (jobs.migrate_card_applications, "dept_id"),
+    (jobs.migrate_card_states, "dept_id"), (jobs.migrate_roles, "sys_dept_id")])
+def test_job_replaces_only_its_tenants_rows(spark, scratch, job, column):
+    first = job(spark, TINY, f"{scratch}/t")
+    others = first.limit(3).withColumn(column, F.lit(7))
+    replace_part(spark, f"{scratch}/t", others, column, 7)
+    job(spark, TINY, f"{scratch}/t")
+    rows = read_target(spark, f"{scratch}/t", column)
+    assert first.count() > 3
+    assert {r[0]: r[1] for r in rows.groupBy(column).count().collect()} == {2: first.count(), 7: 3}
+
+
+def test_administrator_is_granted_the_open_menus(spark, scratch):
+    menus = spark.createDataFrame([(1, "1"), (2, "2"), (3, None), (4, ""), (5, "3")], "id int, auth_type string")
+    grants = spark.createDataFrame([(999, 8), (5, 2)], "sys_role_id int, sys_user_menu_id int")
+    write_target(spark, f"{scratch}/g", grants, "sys_role_id")
+    jobs.migrate_roles(spark, TINY, f"{scratch}/r", menus, f"{scratch}/g")
+    got = read_target(spark, f"{scratch}/g", "sys_role_id").collect()
+    assert sorted(map(tuple, got)) == [(5, 2), (999, 1), (999, 4)]
 
 
 def test_staging_reports_and_copies_every_table(spark, scratch):
