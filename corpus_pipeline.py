@@ -33,8 +33,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents' tokens into sequences of a fixed length."""
-    return packing.packed_documents(docs)
+    """Put the documents' tokens into sequences of a fixed length, in the order of the mix."""
+    return packing.packed_documents(docs, in_order=True)
 
 
 STAGES = [
