@@ -52,12 +52,12 @@ def shingle_sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
             yield short
 
 
-def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+def long_lists(rows: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *rows])))
 
 
-def _node(shingles: np.ndarray) -> int | None:
+def node_number(shingles: np.ndarray) -> int | None:
     """A number for the set: equal sets have equal ones, the empty set has none."""
     if not len(shingles):
         return None
@@ -73,11 +73,11 @@ def document_sets(docs: DataFrame, width: int, signatures: Signatures) -> DataFr
             for _, texts in chunks(t.as_py() for t in batch.column(2)):
                 sets = list(shingle_sets(texts, width))
                 sizes += map(len, sets)
-                nodes += map(_node, sets)
+                nodes += map(node_number, sets)
                 posted += [keys.view(np.int64) for keys in signatures(sets)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 _lists(posted)], ["id", "text_key", "n_shingles", "node", "signatures"])
+                 long_lists(posted)], ["id", "text_key", "n_shingles", "node", "signatures"])
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.select("id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary")).mapInArrow(
@@ -166,7 +166,7 @@ def _compare(rows: DataFrame, width: int, similarity: float) -> DataFrame:
         keys = [scramble(p * _ODD[0] + hub).view(np.int64) for p in partners] if more else [np.zeros(0, np.int64)] * len(partners)
         return pa.RecordBatch.from_arrays(
             [pa.array(nodes, pa.int64()), pa.array([least[g] for g in groups], pa.int64()),
-             pa.array(map(len, sets), pa.int64()), _lists([np.zeros(0, np.int64), *keys][:len(nodes)])],
+             pa.array(map(len, sets), pa.int64()), long_lists([np.zeros(0, np.int64), *keys][:len(nodes)])],
             ["node", "least", "size", "keys"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -87,7 +87,8 @@ def brute_groups(rows, width, similarity):
 
 @pytest.mark.parametrize(("width", "similarity"), [(3, 0.9), (5, 0.8)])
 def test_near_copies(docs, rows, nothing, width, similarity):
-    got = near_copies.near_copy_groups(docs, width, similarity).collect()
+    groups = near_copies.near_copy_groups if width == 5 else near_copies.similar_groups
+    got = groups(docs, width, similarity).collect()
     assert sorted((r[0] or -1, r[1], -1 if r[2] is None else r[2]) for r in got) == brute_groups(rows, width, similarity)
     if width == 5:
         left = near_copies.drop_near_copies(docs)
@@ -104,7 +105,7 @@ def test_circulant_near_duplicates(docs, rows, nothing):
     assert circulant.near_duplicates(nothing).count() == 0
 
 
-@pytest.mark.parametrize(("groups", "run"), [(near_copies.near_copy_groups, 400), (circulant.near_duplicates, 2_000)])
+@pytest.mark.parametrize(("groups", "run"), [(near_copies.similar_groups, 400), (circulant.near_duplicates, 2_000)])
 def test_many_variants_of_one_text(spark, monkeypatch, groups, run):
     """Variants of variants, some cut short: chains of links, and many members that no link joins to the hub."""
     order = random.Random(8)
