@@ -48,7 +48,7 @@ def shift_years(text: Column, years: Column) -> Column:
     unreadable text give NULL."""
     parts = F.split(text, r"[-.]")
     year = F.get(parts, 0)
-    ok = year.rlike(r"^\d{1,4}$") & (F.size(parts) >= 3)
+    ok = year.rlike(r"^\d{1,4}\z") & (F.size(parts) >= 3)
     rebuilt = F.concat_ws("-", (year.try_cast("int") + years).cast("string"),
                           F.get(parts, 1), F.get(parts, 2))
     return F.when(ok, parse_date(rebuilt))
