@@ -28,7 +28,11 @@ from muckshift.llm.words import WordTable
 #: Pages that are learned from, at most about, none longer than so many bytes.
 SAMPLE_PAGES, SAMPLE_BYTES = 300, 60_000
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
+#: A comment, a tag with its name and attributes, or other markup. A quote holds text, ``>`` included, only right
+#: after ``=`` and if it ends; no part is tried twice, so the time grows with the page's length.
+_TAG = re.compile(r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    |<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?)*+)(?:>|\Z)
+    |<[!?/][^>]*+(?:>|\Z)""", re.S | re.X)
 _ATTRIBUTE = re.compile(r"""(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = frozenset("script style noscript template svg iframe object textarea select".split())
 #: Hidden elements whose content is text up to their end tag, whatever it looks like.

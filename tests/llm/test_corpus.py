@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -314,6 +315,26 @@ def test_deep_blocks_know_all_names_around_them(depth):
     assert len({row.tobytes() for row in rows[:, :pages._PATHS]}) == 4
 
 
+def test_stray_quotes_hide_no_text():
+    def texts(page):
+        return [b.text for b in pages.page_blocks(page)]
+
+    page = '<p>one</p><a title="5" tall">two</a><p>three</p><a title="6" tall">four</a><p>five</p>'
+    assert texts(page) == ["one", "two", "three", "four", "five"]
+    assert texts('<a title="5" tall">two</a>') == ["two"]
+    assert texts("""<!-->a<!--x-->b<a title="<b>x">c</a> <img alt=a="b>d<p x='>e""") == ["abc d", "e"]
+
+
+@pytest.mark.parametrize("part", ['<div class="a', '<p>a</p x="', "<div x ", "<b = ", '<li><a "', "<svg><i>", "<td><tr><li>"])
+def test_broken_pages_take_linear_time(part):
+    def seconds(times):
+        begin = time.process_time()
+        pages.page_blocks(part * times + "'")
+        return time.process_time() - begin
+
+    assert seconds(80_000) < 40 * max(seconds(8_000), 0.01)
+
+
 def test_page_texts(spark):
     order = random.Random(5)
     made = []
