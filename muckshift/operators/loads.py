@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from muckshift.session import path_exists
 
-LOG_SCHEMA = "number long, folder string, part string, columns string"
+LOG_SCHEMA = "number long, folder string, part string, columns string, run string"
 
 
 def _log(spark: SparkSession, table: str) -> list:
@@ -29,10 +29,10 @@ def _log(spark: SparkSession, table: str) -> list:
     return spark.read.schema(LOG_SCHEMA).parquet(f"{table}/log").orderBy("number").collect()
 
 
-def _load(spark: SparkSession, table: str, rows: DataFrame, part: str | None) -> None:
+def _load(spark: SparkSession, table: str, rows: DataFrame, part: str | None, run: str | None = None) -> None:
     folder, number = uuid.uuid4().hex, len(_log(spark, table)) + 1
     rows.write.parquet(f"{table}/rows/{folder}")
-    spark.createDataFrame([(number, folder, part, rows.schema.json())], LOG_SCHEMA).coalesce(1).write.mode(
+    spark.createDataFrame([(number, folder, part, rows.schema.json(), run)], LOG_SCHEMA).coalesce(1).write.mode(
         "append").parquet(f"{table}/log")
 
 
@@ -42,15 +42,21 @@ def write_target(spark: SparkSession, table: str, rows: DataFrame, column: str)
     return read_target(spark, table, column)
 
 
-def replace_part(spark: SparkSession, table: str, rows: DataFrame, column: str, value: Any) -> DataFrame:
+def replace_part(spark: SparkSession, table: str, rows: DataFrame, column: str, value: Any,
+                 run: str | None = None) -> DataFrame:
     """Replace the rows whose ``column`` is ``value``, as a whole; all others stay. Returns the table.
 
     The table is made if there is none. No ``rows`` leaves the part empty.
     """
-    _load(spark, table, rows.where(F.col(column) == value), str(value))
+    _load(spark, table, rows.where(F.col(column) == value), str(value), run)
     return read_target(spark, table, column)
 
 
+def loaded_by(spark: SparkSession, table: str, value: Any, run: str) -> bool:
+    """Whether ``run`` has finished its load of the part ``value``."""
+    return any(load.part == str(value) and load.run == run for load in _log(spark, table))
+
+
 def read_target(spark: SparkSession, table: str, column: str) -> DataFrame:
     """The current rows of the table: for each part its last load."""
     current: dict[str | None, Any] = {}

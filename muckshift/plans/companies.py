@@ -115,15 +115,6 @@ def build_companies(companies: DataFrame, sites: DataFrame, units: DataFrame, us
     )
 
 
-def migrate_companies_from(spark: SparkSession, source: str, users: DataFrame,
-                           departments: DataFrame,
-                           params: MigrationParams = DEFAULT_PARAMS) -> DataFrame:
-    companies = scan_table(spark, source, "tbl_enterprise_info")
-    sites = scan_table(spark, source, "tbl_dregs_source_location")
-    units = scan_table(spark, source, "tbl_supervisionunit")
-    return build_companies(companies, sites, units, users, departments, params=params)
-
-
 _X, _Y = "TRY_CAST(lng AS DOUBLE)", "TRY_CAST(lat AS DOUBLE)"
 _LNG, _LAT = shift_sql(_X, _Y)
 

@@ -236,15 +236,40 @@ def build_drivers(members: DataFrame, bridge: DataFrame, companies: DataFrame,
     )
 
 
+#: The columns of the snapshot table, in its order. Those that no legacy table feeds are NULL.
+SNAPSHOT_COLUMNS = """
+    vehicle_id bigint, car_card_number string, car_brand string, factory string, frame_number string,
+    label_id string, label_issuance_date date, engine_type string, engine_number string,
+    vice_engine_type_id string, vice_engine_number string, vehicle_model_id int, vehicle_type_id int,
+    vehicle_type_state int, vehicle_state int, car_color string, if_new_energy int, locked int,
+    transfer_state int, video string, change_mode string, invalid_date date, valid_end_date date,
+    register_time timestamp_ntz, issuance_date date, vehicle_card_picture string, extend_info1 string,
+    extend_info2 string, driver_id bigint, driver_name string, driver_phone string, notes string,
+    outline_size string, chassis_model string, car_body_type string, refrigerator_model string,
+    hook_number string, purchase_date date, car_original_value double, net_worth double, if_complete int,
+    vehicle_weight double, approved_tonnage double, load_tonnage double, light_load_tonnage double,
+    heavy_load_tonnage double, over_load_tonnage double, last_picture_id string, car_body_volume double,
+    car_body_length double, car_body_width double, car_body_high double, load_state int, owner string,
+    owner_phone string, address string, use_property string, car_model string, vehicle_team_number string,
+    register_date date, oil_consumption double, gas_consumption double, power_comsumption double,
+    work_mileage double, main_oil_consumption double, vice_oil_consumption double, create_user bigint,
+    create_time timestamp_ntz, update_user bigint, update_time timestamp_ntz, delete_user bigint,
+    delete_time timestamp_ntz, is_delete int, dept_id int, department_id int, enterprise_id string,
+    terminal_id string, terminal_sn string, enterprise_name string, audit_user bigint,
+    audit_time timestamp_ntz, audit_state int, manage_state string, stop_business_state int,
+    manage_user bigint, manage_time timestamp_ntz, manage_reason string, province_id string,
+    city_id string, area_id string, terminal_enterprise_name string"""
+
+
 def build_fleet_snapshot(vehicles: DataFrame, companies: DataFrame, terminals: DataFrame,
                          cards: DataFrame | None = None,
                          params: MigrationParams = DEFAULT_PARAMS) -> DataFrame:
     """The per-vehicle state snapshot of audited, undeleted, operating vehicles.
 
-    Adds the company's region and, by terminal serial, the terminal vendor
-    (one vendor per serial: the smallest). With register ``cards``
-    (vehicle_id, state) the register-card flag is reset for vehicles whose
-    cards include none valid.
+    All of ``SNAPSHOT_COLUMNS`` and two card flags. Adds the company's region
+    and, by terminal serial, the terminal vendor (one vendor per serial: the
+    smallest). With register ``cards`` (vehicle_id, state) the register-card
+    flag is reset for vehicles whose cards include none valid.
     """
     active = vehicles.where((F.col("dept_id") == params.tenant_id) & (F.col("is_delete") == 0)
                             & (F.col("audit_state") == 1) & (F.col("manage_state") == "1"))
@@ -254,8 +279,10 @@ def build_fleet_snapshot(vehicles: DataFrame, companies: DataFrame, terminals: D
                          key_as="_sn")
     out = (active.join(region, active["enterprise_id"] == region["_eid"], "left").drop("_eid")
            .join(vendor, active["terminal_sn"] == vendor["_sn"], "left").drop("_sn"))
-    out = out.withColumns({"transport_card_status": F.lit(0).cast("int"),
-                           "register_card_status": F.lit(1).cast("int")})
+    columns = [name.split() for name in SNAPSHOT_COLUMNS.split(",")]
+    out = out.select(*[(F.col(name) if name in out.columns else F.lit(None)).cast(kind).alias(name)
+                       for name, kind in columns],
+                     F.lit(0).alias("transport_card_status"), F.lit(1).alias("register_card_status"))
     if cards is not None:
         out = expire_cards(out, "vehicle_id", "register_card_status", cards,
                            card_vehicle="vehicle_id", card_state="state")

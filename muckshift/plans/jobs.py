@@ -27,7 +27,7 @@ from muckshift.plans.fleet import (build_drivers, build_fleet_positions, build_f
 from muckshift.plans.records import (administrator_grants, build_card_applications, build_card_states,
                                      build_disposal_sites, build_roles, open_applications, site_permits)
 from muckshift.plans.regulators import build_departments
-from muckshift.plans.sites import build_sites
+from muckshift.plans.sites import build_sites, flag_site_permits
 from muckshift.plans.tenant import TENANT_COLUMN, migrate_tenant_into, replace_tenant_rows
 from muckshift.plans.violations import build_violation_details, build_violation_register
 from muckshift.session import run_folder
@@ -45,11 +45,12 @@ class Targets:
     readers, a lost executor never forces a rebuild of the targets it came
     from, and the optimizer sees its real size (a small dimension is
     broadcast, and no runtime filter rescans a large table to prune it).
+    ``aliases`` is the dictionary of company names, if there is one.
     """
 
     def __init__(self, spark: SparkSession, source: str,
-                 params: MigrationParams = DEFAULT_PARAMS) -> None:
-        self.spark, self.source, self.params = spark, source, params
+                 params: MigrationParams = DEFAULT_PARAMS, aliases: DataFrame | None = None) -> None:
+        self.spark, self.source, self.params, self.aliases = spark, source, params, aliases
         self._built: dict[str, DataFrame] = {}
         self._stored: dict[str, DataFrame] = {}
         self._folder: str | None = None
@@ -89,7 +90,7 @@ class Targets:
         return self._get("companies", lambda: build_companies(
             self.table("tbl_enterprise_info"), self.table("tbl_dregs_source_location"),
             self.table("tbl_supervisionunit"), self.input("users"), self.input("departments"),
-            params=self.params))
+            dictionary=self.aliases, params=self.params))
 
     @property
     def terminals(self) -> DataFrame:
@@ -147,9 +148,9 @@ def migrate_departments(spark: SparkSession, source: str) -> DataFrame:
     return Targets(spark, source).departments
 
 
-def migrate_companies(spark: SparkSession, source: str) -> DataFrame:
-    """The tenant's company dimension."""
-    return Targets(spark, source).companies
+def migrate_companies(spark: SparkSession, source: str, aliases: DataFrame | None = None) -> DataFrame:
+    """The tenant's company dimension, with short names from the dictionary ``aliases``."""
+    return Targets(spark, source, aliases=aliases).companies
 
 
 def migrate_terminals(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -168,10 +169,17 @@ def migrate_vehicles(spark: SparkSession, source: str) -> DataFrame:
     return Targets(spark, source).vehicles
 
 
-def migrate_build_sites(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Replace the tenant's building-site dimension in ``target``."""
+def migrate_build_sites(spark: SparkSession, source: str, target: str | None = None,
+                        approvals: DataFrame | None = None) -> DataFrame:
+    """Replace the tenant's building-site dimension in ``target``.
+
+    With discharge ``approvals`` (build_site_id, state) the sites also say whether they are permitted.
+    """
     t = Targets(spark, source)
-    return _published(t, t.build_sites, target)
+    sites = t.build_sites
+    if approvals is not None:
+        sites = flag_site_permits(sites.withColumn("permit_state", F.lit("0")), approvals)
+    return _published(t, sites, target)
 
 
 def migrate_disposal_sites(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

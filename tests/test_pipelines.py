@@ -3,12 +3,15 @@ isolation and repeatable reruns."""
 
 from __future__ import annotations
 
+import os
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from muckshift.functions.digest import random_salt
 from muckshift.operators.loads import read_target, replace_part, write_target
-from muckshift.plans import jobs
+from muckshift.plans import jobs, tenant
 from muckshift.plans.tenant import migrate_tenant_into
 from muckshift.sources.staging import stage_tables
 from muckshift.sources.schemas import LEGACY_TABLES
@@ -24,21 +27,30 @@ def test_company_vehicle_driver_targets(spark):
     for folder in (SMALL, ODD):
         t = jobs.Targets(spark, folder)
         companies = t.companies.toPandas()
-        assert companies["enterprise_id"].is_unique
+        assert len(companies) and companies["enterprise_id"].is_unique
         assert set(companies["enterprise_id"]) <= set(read(folder, "tbl_enterprise_info")["id"])
         assert (companies["dept_id"] == 2).all()
         vehicles = t.vehicles.toPandas()
-        assert vehicles["vehicle_id"].is_unique
+        assert len(vehicles) and vehicles["vehicle_id"].is_unique
         assert set(vehicles["vehicle_id"]) <= set(read(folder, "tbl_vehicleinfo")["cid"])
         assert vehicles["enterprise_name"].notna().all()
         drivers = t.drivers.toPandas()
-        assert sorted(drivers["driver_id"]) == list(range(1, len(drivers) + 1))
+        assert len(drivers) and sorted(drivers["driver_id"]) == list(range(1, len(drivers) + 1))
         assert (drivers["department_id"] != -1).all()
 
 
+def test_companies_have_their_aliases(spark):
+    full = jobs.migrate_companies(spark, TINY).first().enterprise_name
+    aliases = spark.createDataFrame([(full, "ab", "abc")], "full_name string, short_name string, long_name string")
+    got = {r.enterprise_name: r.short_name for r in jobs.migrate_companies(spark, TINY, aliases).collect()}
+    assert len(got) > 1 and {name: short for name, short in got.items() if short} == {full: "ab,abc"}
+
+
 def test_snapshot_and_positions(spark):
     t = jobs.Targets(spark, SMALL)
     snapshot = t.fleet_snapshot.toPandas()
+    assert len(snapshot) > 0 and len(snapshot.columns) == 91 + 2
+    assert snapshot["car_card_number"].notna().any() and snapshot["vehicle_weight"].isna().all()
     assert snapshot["vehicle_id"].is_unique
     assert (snapshot["manage_state"] == "1").all()
     positions = jobs.fleet_positions(spark, SMALL).toPandas()
@@ -82,6 +94,28 @@ def test_tenant_migration_is_repeatable_and_isolated(spark, scratch):
     assert len(users_once) == first["sys_user"] + 1 == len(read(TINY, "member_info")) + 1
 
 
+def test_stopped_migration_goes_on_where_it_stopped(spark, scratch, monkeypatch):
+    def run(name: str) -> dict:
+        return {r.target: r.tenant_rows for r in migrate_tenant_into(
+            spark, TINY, scratch, random_salt(), "2024-01-01 00:00:00", run=name).collect()}
+
+    def passwords() -> set:
+        return {r.password for r in read_target(spark, f"{scratch}/sys_user", "dept_id").collect()}
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tenant, "build_vehicles", stop)
+        with pytest.raises(InterruptedError):
+            run("first")
+    assert not os.path.exists(f"{scratch}/dim_vehicle")
+    before = passwords()
+    done = run("first")
+    assert passwords() == before and len(done) == 16 and done["ods_violation_details"] > 0
+    assert run("second") == done and passwords() != before
+
+
 @pytest.mark.parametrize(("job", "column"), [
     (jobs.migrate_terminals, "dept_id"), (jobs.migrate_build_sites, "dept_id"),
     (jobs.migrate_disposal_sites, "dept_id"), (jobs.migrate_transport_contracts, "dept_id"),
