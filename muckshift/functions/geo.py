@@ -72,19 +72,40 @@ def polygon_json(text: Column) -> Column:
     return F.when(~_blank_or_null_text(text) & ok, F.to_json(shifted))
 
 
+def _points(text: Column) -> Column:
+    """The parts of a comma list; commas at its end are ignored."""
+    return F.split(F.regexp_replace(text, r",+\z", ""), ",")
+
+
+def _numbers(parts: Column) -> Column:
+    """Decimal texts as finite doubles, NULL where a part is none."""
+    read = F.transform(parts, lambda t: F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double")))
+    return F.transform(read, lambda v: F.when(F.abs(v) != F.lit(float("inf")), v))
+
+
+def _shifted_routes(routes: Column) -> Column:
+    """Routes with part lists ``x`` and ``y`` as lists of shifted points; NULL for an unreadable route.
+
+    Each step works on the finished result of the one before: an expression
+    that is named twice inside a lambda would also be computed twice.
+    """
+    read = F.transform(routes, lambda r: F.struct(
+        _numbers(r["x"]).alias("xs"), _numbers(F.slice(r["y"], 1, F.size(r["x"]))).alias("ys")))
+    polar = F.transform(read, lambda r: F.when(
+        (F.size(r["xs"]) == F.size(r["ys"])) & F.forall(r["xs"], F.isnotnull) & F.forall(r["ys"], F.isnotnull),
+        F.zip_with(r["xs"], r["ys"], lambda x, y: F.array(*_radius_angle(x, y)))))
+    return F.transform(polar, lambda route: F.transform(route, lambda p: F.array(
+        p[0] * F.cos(p[1]) + F.lit(LNG_OFFSET), p[0] * F.sin(p[1]) + F.lit(LAT_OFFSET))))
+
+
 def ring_json(lngs: Column, lats: Column) -> Column:
     """Comma lists ``'x1,x2'`` and ``'y1,y2'`` as JSON ``[[x1',y1'],[x2',y2']]``.
 
     Latitude j pairs with longitude j; extra latitudes are ignored. Too few
     latitudes, a NULL list or a non-number give NULL.
     """
-    xs = F.transform(F.split(F.regexp_replace(lngs, r",+\z", ""), ","), parse_number)
-    ys_all = F.transform(F.split(F.regexp_replace(lats, r",+\z", ""), ","), parse_number)
-    ys = F.slice(ys_all, 1, F.greatest(F.size(xs), F.lit(1)))
-    ok = ((F.size(ys_all) >= F.size(xs)) & F.forall(xs, lambda v: v.isNotNull())
-          & F.forall(ys, lambda v: v.isNotNull()))
-    shifted = F.zip_with(xs, ys, shift_pair)
-    return F.when(lngs.isNotNull() & lats.isNotNull() & (lngs != "") & ok, F.to_json(shifted))
+    ring = F.array(F.struct(_points(lngs).alias("x"), _points(lats).alias("y")))
+    return F.when(lngs != "", F.to_json(F.get(_shifted_routes(ring), F.lit(0))))
 
 
 def routes_json(lngs: Column, lats: Column) -> Column:
@@ -96,21 +117,10 @@ def routes_json(lngs: Column, lats: Column) -> Column:
     blank ``lngs``, no route left, a non-number, or a route with fewer
     latitudes than longitudes give NULL; extra latitudes are ignored.
     """
-    lat_routes = F.split(lats, ";")
-    indexed = F.transform(
-        F.split(lngs, ";"),
-        lambda route, i: F.struct(route.alias("x"), F.get(lat_routes, i).alias("y")))
-    kept = F.filter(indexed, lambda r: r["x"] != "")
-
-    def parse_route(r: Column) -> Column:
-        xs = F.transform(F.split(F.regexp_replace(r["x"], r",+\z", ""), ","), parse_number)
-        ys_all = F.transform(F.split(F.regexp_replace(r["y"], r",+\z", ""), ","), parse_number)
-        ys = F.slice(ys_all, 1, F.greatest(F.size(xs), F.lit(1)))
-        ok = (r["y"].isNotNull() & (F.size(ys_all) >= F.size(xs))
-              & F.forall(xs, lambda v: v.isNotNull()) & F.forall(ys, lambda v: v.isNotNull()))
-        return F.struct(xs.alias("xs"), ys.alias("ys"), ok.alias("ok"))
-
-    parsed = F.transform(kept, parse_route)
-    ok = (F.size(parsed) > 0) & F.forall(parsed, lambda r: F.coalesce(r["ok"], F.lit(False)))
-    shifted = F.transform(parsed, lambda r: F.zip_with(r["xs"], r["ys"], shift_pair))
-    return F.when(lngs.isNotNull() & (lngs != "") & ok, F.to_json(shifted))
+    pairs = F.arrays_zip(F.split(lngs, ";").alias("x"), F.split(F.coalesce(lats, F.lit("")), ";").alias("y"))
+    kept = F.filter(pairs, lambda r: r["x"] != "")
+    shifted = _shifted_routes(F.transform(kept, lambda r: F.struct(
+        _points(r["x"]).alias("x"), _points(r["y"]).alias("y"))))
+    whole = F.transform(F.array(shifted), lambda routes: F.when(
+        (F.size(routes) > 0) & F.forall(routes, F.isnotnull), F.to_json(routes)))
+    return F.get(whole, F.lit(0))
