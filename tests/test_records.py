@@ -3,6 +3,8 @@ are not among the given tables)."""
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -181,3 +183,59 @@ def test_disposal_sites(spark, users):
     assert (out["k1"].permit_state, out["k3"].permit_state, out["k5"].permit_state) == (0, 0, 1)
     assert (out["k1"].department_id, out["k5"].department_id) == (410001003, 410001)
     assert (out["k1"].audit_state, out["k5"].audit_state) == (1, None)
+
+
+def one(spark, **values):
+    """A table with one row of made-up values, all of them text but whole numbers."""
+    kinds = ", ".join(f"{name} {'int' if isinstance(value, int) else 'string'}" for name, value in values.items())
+    return spark.createDataFrame([tuple(values.values())], kinds)
+
+
+def only(table, *columns):
+    rows = table.select(*columns).collect()
+    assert len(rows) == 1
+    return tuple(rows[0])
+
+
+def test_registries_keep_their_values_under_new_names(spark):
+    licence = one(spark, id="l", companyid="c", scope="s", licensenum="n", thinonepicture="p", legalperson="lp",
+                  idnumber="i", idpicture="ip", lgphone="ph", addtime="t", bak=None)
+    assert only(records.build_business_licences(licence), "*") == (
+        "l", "c", "s", "n", "p", "lp", "i", "ip", "ph", "t", None, 2)
+    account = one(spark, id="b", dwid="c", unitname="u", banknum="n", bankname="bn", account="a",
+                  opendate="2020-02-30 00:00:00", bankaddr="ba", addtime="t", bak="k")
+    assert only(records.build_bank_accounts(account), "*") == ("b", "c", "u", "n", "bn", "a", None, "ba", "t", "k", 0, 2)
+    area = one(spark, id="a", name="n", parent="p", fzr="f", lxr="l", phone="1", addr="ad", llevel=2, memo="m",
+               priority=3, active=1, longitude="x", latitude="y", mocalongitude="mx", mocalatitude="my", userid="u",
+               ts="t", districtcode="d")
+    assert only(records.build_areas(area), "*") == tuple(area.first())
+    site = one(spark, sitename="s", deptid="410101", gluserid="u1", addtime="2020-01-02 03:04:05")
+    assert only(records.build_registrations(site), "*") == ("s", "410101", "u1", datetime(2020, 1, 2, 3, 4, 5), 1)
+
+
+def test_disposal_contracts_and_waste_plans(spark, users):
+    sites = spark.createDataFrame([("s1", 7)], "build_site_id string, department_id int")
+    row = dict(id="k", buildingsiteid="s1", garbagetype="", disposalstartdate="2020-01-02", disposalenddate="x",
+               startdate="2020-01-03", enddate=None, djuserid="u1", qruserid="ghost", addtime="2020-01-02 03:04:05",
+               confirmtime="", state=1)
+    day, moment = date(2020, 1, 3), datetime(2020, 1, 2, 3, 4, 5)
+    contract = records.build_disposal_contracts(one(spark, **row), sites, users)
+    assert only(contract, "id", "disposal_start_date", "disposal_end_date", "start_date", "create_user", "create_time",
+                "audit_user", "audit_time", "department_id", "dept_id") == (
+        "k", date(2020, 1, 2), None, day, 1, moment, None, None, 7, 2)
+    plan = records.build_waste_plans(one(spark, **row | {"buildingsiteid": "gone"}), sites, users)
+    assert only(plan, "id", "start_date", "end_date", "create_user", "create_time", "department_id", "is_delete",
+                "audit_state") == ("k", day, None, 1, moment, None, 0, 1)
+
+
+def test_notices_and_truck_orders_of_the_tenants_users(spark, users):
+    notice = dict(id="n", title="t", content="c", objecttype=77, driveruserid="d")
+    kept, other = [one(spark, **notice, publicaccount=user) for user in ("u1", "other")]
+    assert only(records.build_notices(kept, users), "*") == ("n", "t", "c", -1, 1, 0, 2)
+    assert records.build_notices(other, users).count() == 0
+    assert only(records.build_notice_recipients(other), "*") == ("n", "d", 2)
+    order = dict(id="o", qyhyid="k", startdate="2020-01-03", enddate="", addtime="2020-01-02 03:04:05")
+    kept, other = [one(spark, **order, aboutcaruser=user) for user in ("u1", "other")]
+    assert only(records.build_truck_orders(kept, users), "*") == (
+        "o", "k", date(2020, 1, 3), None, 1, datetime(2020, 1, 2, 3, 4, 5), 0, 2)
+    assert records.build_truck_orders(other, users).count() == 0
