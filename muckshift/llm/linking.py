@@ -10,6 +10,9 @@ than either. Few members share such a shingle. A task finds them in its own
 run of members; if a hub has several runs, then those with a common shingle
 form new groups, as long as these join documents not yet known to belong
 together. In the end no link between two components is left untested.
+
+Many documents only share a passage. Short sketches of the sets reject a
+member that is similar to no other of its group before any text is moved.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from muckshift.llm.words import WordTable, chunks, scramble
 
 #: Members of a group, and their shingles, that one run of comparisons holds at a time, about.
 RUN_MEMBERS, RUN_SHINGLES = 20_000, 4_000_000
+#: Bits of the parity sketch, in 64-bit words.
+SKETCH_WORDS = 8
 
 _ODD = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 #: Gives the signatures of each set of sorted distinct shingle hashes.
@@ -65,23 +70,34 @@ def node_number(shingles: np.ndarray) -> int | None:
     return int(scramble(total + np.full(1, len(shingles), np.uint64) * _ODD[2]).view(np.int64)[0])
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each class of shingles, on if the set has an odd number of that class.
+
+    Two sets differ in at least as many shingles as their sketches do in bits.
+    """
+    classes = (shingles & np.uint64(64 * SKETCH_WORDS - 1)).astype(int)
+    return np.packbits((np.bincount(classes, minlength=64 * SKETCH_WORDS) & 1).astype(bool)).view(np.int64)
+
+
 def document_sets(docs: DataFrame, width: int, signatures: Signatures) -> DataFrame:
-    """For each row of ``docs`` (``id``, ``text``) its ``n_shingles``, the set's ``node`` number and ``signatures``."""
+    """For each row of ``docs`` (``id``, ``text``) its ``n_shingles`` and the set's ``node``, ``sketch`` and ``signatures``."""
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, posted = [], [], []
+            sizes, nodes, sketches, posted = [], [], [], []
             for _, texts in chunks(t.as_py() for t in batch.column(2)):
                 sets = list(shingle_sets(texts, width))
                 sizes += map(len, sets)
                 nodes += map(node_number, sets)
+                sketches += map(parity_sketch, sets)
                 posted += [keys.view(np.int64) for keys in signatures(sets)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 long_lists(posted)], ["id", "text_key", "n_shingles", "node", "signatures"])
+                 long_lists(sketches), long_lists(posted)],
+                ["id", "text_key", "n_shingles", "node", "sketch", "signatures"])
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.select("id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary")).mapInArrow(
-        described, f"id {kind}, text_key long, n_shingles long, node long, signatures array<long>")
+        described, f"id {kind}, text_key long, n_shingles long, node long, sketch array<long>, signatures array<long>")
 
 
 def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -186,8 +202,8 @@ def _compare(rows: DataFrame, width: int, similarity: float) -> DataFrame:
         compare, "node long, least long, size long, keys array<long>")
 
 
-def _pairs(members: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """Each member (``node``, ``size``) of a group that joins several labels with the group's ``hub``.
+def _groups(members: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Each member (``node``, ``size``) of a group that joins several labels with the group's ``hub``, itself a member.
 
     ``members`` has ``key``, ``node`` and ``size``.
     """
@@ -198,23 +214,74 @@ def _pairs(members: DataFrame, labels: DataFrame | None) -> DataFrame:
     groups = stored(labelled.groupBy("key").agg(
         F.min(F.struct("size", "node")).alias("_hub"), F.min("label").alias("_first"), F.max("label").alias("_last"))
         .where("_first < _last").select("key", F.col("_hub.node").alias("hub")), "linking")
-    return stored(members.join(groups, "key").where("node <> hub").select("hub", "node", "size").distinct(), "linking")
+    return stored(members.join(groups, "key").select("hub", "node", "size").distinct(), "linking")
 
 
-def _runs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The texts to compare in runs: a hub, then some of its members; a large group has ``more`` than one run."""
-    large = pairs.groupBy("hub").agg(F.ceil(F.greatest(
+def _runs(grouped: DataFrame) -> DataFrame:
+    """Deal the members of each ``hub`` to runs; a large group has ``more`` than one, each with the hub."""
+    large = grouped.groupBy("hub").agg(F.ceil(F.greatest(
         F.count("*") / RUN_MEMBERS, F.sum("size") / RUN_SHINGLES)).alias("_runs")).where("_runs > 1")
-    members = pairs.drop("size").join(large, "hub", "left").withColumn(
-        "_run", F.pmod(F.xxhash64("node"), F.coalesce("_runs", F.lit(1)))).withColumn("more", F.col("_runs").isNotNull())
-    hubs = members.select("hub", "_run", "more").distinct().withColumn("node", F.col("hub"))
-    return (members.drop("_runs").unionByName(hubs).join(texts, "node").repartition("hub", "_run")
-            .sortWithinPartitions("hub", "_run", F.col("node") != F.col("hub")))
-
-
-def _texts(docs: DataFrame, described: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One text for each node of ``pairs``."""
-    needed = pairs.select("node").union(pairs.select("hub")).distinct()
+    dealt = grouped.join(large, "hub", "left").withColumn("more", F.col("_runs").isNotNull())
+    runs = F.when(F.col("node") == F.col("hub"), F.sequence(F.lit(0), F.coalesce("_runs", F.lit(1)) - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("node"), F.coalesce("_runs", F.lit(1)))))
+    return dealt.select("hub", "node", "size", "more", F.explode(runs).alias("run"))
+
+
+def near_others(sizes: np.ndarray, sketches: np.ndarray, similarity: float) -> np.ndarray:
+    """Which sets may be similar to another one, by their sizes and sketches (a row of 64-bit words each)."""
+    near, share = np.zeros(len(sizes), bool), (1 - similarity) / (1 + similarity)
+    step = max(1, 1_000_000 // max(1, len(sizes)))
+    for start in range(0, len(sizes), step):
+        rows = np.arange(start, min(start + step, len(sizes)))
+        rows = rows[~near[rows]]
+        bits = np.zeros((len(rows), len(sizes)), np.uint16)
+        for word in sketches.T:
+            bits += np.bitwise_count(word[rows, None] ^ word)
+        both, own = sizes[rows, None] + sizes, sizes[rows, None]
+        close = (bits <= both * share + 1e-9) & (np.minimum(own, sizes) >= similarity * np.maximum(own, sizes) - 1e-9)
+        close[np.arange(len(rows)), rows] = False
+        near[rows] = close.any(axis=1)
+        near |= close.any(axis=0)
+    return near
+
+
+def _candidates(runs: DataFrame, described: DataFrame, similarity: float) -> DataFrame:
+    """The rows of ``runs`` without members that are similar to no other of their group, and groups without pairs.
+
+    A group of several runs stays whole, since no task sees all of it.
+    """
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = None
+        for batch in batches:
+            waiting = pa.Table.from_batches([batch] if waiting is None else [*waiting.to_batches(), batch])
+            hubs, numbers = waiting.column("hub").to_numpy(), waiting.column("run").to_numpy()
+            starts = np.flatnonzero(np.diff(hubs, prepend=hubs[:1] - 1) | np.diff(numbers, prepend=numbers[:1]))
+            yield from chosen(waiting.slice(0, starts[-1]), starts)
+            waiting = waiting.slice(starts[-1])
+        if waiting is not None:
+            yield from chosen(waiting, np.zeros(1, int))
+
+    def chosen(rows: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        if not len(rows):
+            return
+        hubs, nodes, sizes, more = (rows.column(c).to_numpy() for c in ("hub", "node", "size", "more"))
+        sketches = rows.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
+        stays = more.copy()
+        for start, end in zip(starts, [*starts[1:], len(rows)], strict=True):
+            if start < end and not more[start]:
+                near = near_others(sizes[start:end], sketches[start:end], similarity)
+                stays[start:end] = near | (near.any() & (nodes[start:end] == hubs[start:end]))
+        yield from rows.drop_columns(["size", "sketch"]).filter(pa.array(stays)).to_batches()
+
+    sketches = described.where("node is not null").groupBy("node").agg(F.first("sketch").alias("sketch"))
+    return stored(runs.join(sketches, "node").select("hub", "node", "size", "more", "run", "sketch")
+                  .repartition("hub", "run").sortWithinPartitions("hub", "run")
+                  .mapInArrow(kept, "hub long, node long, more boolean, run long"), "linking")
+
+
+def _texts(docs: DataFrame, described: DataFrame, members: DataFrame) -> DataFrame:
+    """One text for each node of ``members``."""
+    needed = members.select("node").distinct()
     one = described.where("id is not null").join(needed, "node").groupBy("node").agg(
         F.min(F.struct("id", "text_key")).alias("_one")).select("node", "_one.*")
     return stored(docs.withColumn("text_key", F.xxhash64("text")).join(one, ["id", "text_key"])
@@ -236,15 +303,17 @@ def linked_groups(docs: DataFrame, width: int, similarity: float, signatures: Si
     members = described.where("node is not null and id is not null").select(
         F.explode("signatures").alias("key"), "node", F.col("n_shingles").alias("size"))
     texts = links = labels = None
-    while not (pairs := _pairs(members, labels)).isEmpty():
-        texts = texts or _texts(docs, described, pairs)
-        compared = stored(_compare(_runs(pairs, texts), width, similarity), "linking")
+    while not (chosen := _candidates(_runs(_groups(members, labels)), described, similarity)).isEmpty():
+        texts = texts or _texts(docs, described, chosen)
+        rows = (chosen.join(texts, "node").repartition("hub", "run")
+                .sortWithinPartitions("hub", "run", F.col("node") != F.col("hub")))
+        compared = stored(_compare(rows, width, similarity), "linking")
         found = compared.where("node <> least").select(F.col("node").alias("a"), F.col("least").alias("b"))
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             labels = components(links)
         members = compared.select(F.explode("keys").alias("key"), "node", "size")
-    grouped = described.drop("signatures")
+    grouped = described.drop("signatures", "sketch")
     grouped = grouped.withColumn("label", F.col("node")) if labels is None else grouped.join(
         labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     rows = stored(grouped.select("id", "n_shingles", "label"), "linking")

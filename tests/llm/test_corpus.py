@@ -88,8 +88,7 @@ def brute_groups(rows, width, similarity):
 
 @pytest.mark.parametrize(("width", "similarity"), [(3, 0.9), (5, 0.8)])
 def test_near_copies(docs, rows, nothing, width, similarity):
-    groups = near_copies.near_copy_groups if width == 5 else near_copies.similar_groups
-    got = groups(docs, width, similarity).collect()
+    got = near_copies.near_copy_groups(docs, width, similarity).collect()
     assert sorted((r[0] or -1, r[1], -1 if r[2] is None else r[2]) for r in got) == brute_groups(rows, width, similarity)
     if width == 5:
         left = near_copies.drop_near_copies(docs)
@@ -106,7 +105,7 @@ def test_circulant_near_duplicates(docs, rows, nothing):
     assert circulant.near_duplicates(nothing).count() == 0
 
 
-@pytest.mark.parametrize(("groups", "run"), [(near_copies.similar_groups, 400), (circulant.near_duplicates, 2_000)])
+@pytest.mark.parametrize(("groups", "run"), [(near_copies.near_copy_groups, 400), (circulant.near_duplicates, 2_000)])
 def test_many_variants_of_one_text(spark, monkeypatch, groups, run):
     """Variants of variants, some cut short: chains of links, and many members that no link joins to the hub."""
     order = random.Random(8)
@@ -130,6 +129,18 @@ def test_rest_of_near_copies_keeps_one_of_repeated_rows(spark):
     assert sorted(str(r.doc_id) for r in left) == ["1", "3", "None"]
 
 
+def test_sketches_reject_only_sets_without_a_similar_one():
+    order = np.random.default_rng(3)
+    sets = [np.unique(order.integers(0, 2**64, order.integers(20, 400), np.uint64)) for _ in range(150)]
+    for one in sets[:60]:  # near copies and sets that only share a half
+        sets.append(np.unique(np.concatenate([one[len(one) // order.choice((2, 12)):], order.integers(0, 2**64, 2, np.uint64)])))
+    near = linking.near_others(np.array([len(s) for s in sets]),
+                               np.stack([linking.parity_sketch(s) for s in sets]).view(np.uint64), 0.8)
+    similar = [any(a is not b and len(np.intersect1d(a, b)) >= 0.8 * len(np.union1d(a, b)) for b in sets) for a in sets]
+    assert 10 < sum(similar) < 200 and all(near[similar])
+    assert near.sum() < sum(similar) + 20
+
+
 @pytest.mark.parametrize("similarity", [0.8, 0.9])
 def test_similar_sets_share_a_signature(similarity):
     order = np.random.default_rng(2)
