@@ -219,8 +219,8 @@ def _groups(members: DataFrame, labels: DataFrame | None) -> DataFrame:
 
 def _runs(grouped: DataFrame) -> DataFrame:
     """Deal the members of each ``hub`` to runs; a large group has ``more`` than one, each with the hub."""
-    large = grouped.groupBy("hub").agg(F.ceil(F.greatest(
-        F.count("*") / RUN_MEMBERS, F.sum("size") / RUN_SHINGLES)).alias("_runs")).where("_runs > 1")
+    large = stored(grouped.groupBy("hub").agg(F.ceil(F.greatest(
+        F.count("*") / RUN_MEMBERS, F.sum("size") / RUN_SHINGLES)).alias("_runs")).where("_runs > 1"), "linking")
     dealt = grouped.join(large, "hub", "left").withColumn("more", F.col("_runs").isNotNull())
     runs = F.when(F.col("node") == F.col("hub"), F.sequence(F.lit(0), F.coalesce("_runs", F.lit(1)) - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("node"), F.coalesce("_runs", F.lit(1)))))
