@@ -211,10 +211,11 @@ def _groups(members: DataFrame, labels: DataFrame | None) -> DataFrame:
         labelled = members.withColumn("label", F.col("node"))
     else:
         labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    groups = stored(labelled.groupBy("key").agg(
-        F.min(F.struct("size", "node")).alias("_hub"), F.min("label").alias("_first"), F.max("label").alias("_last"))
-        .where("_first < _last").select("key", F.col("_hub.node").alias("hub")), "linking")
-    return stored(members.join(groups, "key").select("hub", "node", "size").distinct(), "linking")
+    is_open = stored(labelled.groupBy("key").agg(F.min("label").alias("_first"), F.max("label").alias("_last"))
+                     .where("_first < _last").select("key"), "linking")
+    rows = stored(members.join(is_open, "key").select("key", "node", "size"), "linking")
+    hubs = rows.groupBy("key").agg(F.min(F.struct("size", "node")).alias("_hub")).select("key", F.col("_hub.node").alias("hub"))
+    return stored(rows.join(hubs, "key").select("hub", "node", "size").distinct(), "linking")
 
 
 def _runs(grouped: DataFrame) -> DataFrame:
@@ -279,6 +280,24 @@ def _candidates(runs: DataFrame, described: DataFrame, similarity: float) -> Dat
                   .mapInArrow(kept, "hub long, node long, more boolean, run long"), "linking")
 
 
+def _without_covered(runs: DataFrame) -> DataFrame:
+    """Leave out each hub whose whole group is also in the group of another hub, where its pairs are compared.
+
+    A hub is the smallest set of its group, so the other hub is smaller
+    still, and no two hubs can stand in for each other.
+    """
+    whole = runs.where("not more").select("hub", "node")
+    sizes = whole.groupBy("hub").agg(F.count("*").alias("_members"))
+    others = stored(whole.where("node <> hub").join(sizes, "hub").groupBy("node").agg(
+        F.max(F.struct("_members", "hub")).alias("_other")).select(F.col("node").alias("hub"), F.col("_other.hub").alias("_other"))
+        .join(sizes.select("hub"), "hub"), "linking")
+    elsewhere = whole.select(F.col("hub").alias("_other"), "node")
+    alone = whole.join(others, "hub").join(elsewhere, ["_other", "node"], "left_anti").select("hub").distinct()
+    covered = stored(others.select("hub").join(alone, "hub", "left_anti"), "linking")
+    return stored(runs.join(covered.withColumn("more", F.lit(False)), ["hub", "more"], "left_anti")
+                  .select("hub", "node", "more", "run"), "linking")
+
+
 def _texts(docs: DataFrame, described: DataFrame, members: DataFrame) -> DataFrame:
     """One text for each node of ``members``."""
     needed = members.select("node").distinct()
@@ -304,6 +323,7 @@ def linked_groups(docs: DataFrame, width: int, similarity: float, signatures: Si
         F.explode("signatures").alias("key"), "node", F.col("n_shingles").alias("size"))
     texts = links = labels = None
     while not (chosen := _candidates(_runs(_groups(members, labels)), described, similarity)).isEmpty():
+        chosen = _without_covered(chosen)
         texts = texts or _texts(docs, described, chosen)
         rows = (chosen.join(texts, "node").repartition("hub", "run")
                 .sortWithinPartitions("hub", "run", F.col("node") != F.col("hub")))
