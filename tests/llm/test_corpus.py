@@ -152,6 +152,27 @@ def test_similar_sets_share_a_signature(similarity):
             assert set(near_copies.signatures(one, similarity)) & set(near_copies.signatures(np.sort(other), similarity))
 
 
+@pytest.mark.parametrize("similarity", [0.3, 0.5, 0.6, 0.8, 0.9])
+def test_few_signatures_find_sets_that_lack_and_add_shingles(similarity):
+    order = np.random.default_rng(5)
+    for size in (1, 2, 3, 5, 10, 50, 500):
+        for _ in range(40):
+            one = np.unique(order.integers(0, 2**64, size, np.uint64))
+            common = int(order.integers(int(np.ceil(similarity * size - 1e-9)), size + 1))
+            added = int(order.integers(0, int(common / similarity + 1e-9) - size + 1))
+            other = np.unique(np.concatenate([order.permutation(one)[:common], order.integers(0, 2**64, added, np.uint64)]))
+            posted = [near_copies.signatures(s, similarity) for s in (one, other)]
+            assert set(posted[0]) & set(posted[1])
+            assert len(posted[0]) <= 2 * (1 - similarity) * size + 1.01
+
+
+def test_equal_sets_post_signatures_once(spark):
+    rows = spark.createDataFrame([(None, "a b c"), (1, "a b c"), (2, "A b  c"), (3, "d"), (4, None)],
+                                 "id long, text string").coalesce(1)
+    found = linking.document_sets(rows, 2, lambda sets: sets).select("id", F.size("signatures")).collect()
+    assert sorted(map(tuple, found), key=str) == [(1, 2), (2, 0), (3, 1), (4, 0), (None, 0)]
+
+
 def test_mixture(docs, rows, nothing):
     got = mixture.mixed_words(docs).collect()
     sizes = {}
