@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from muckshift.operators.keys import assign_keys
 from muckshift.operators.places import within_circles
 from muckshift.plans.audits import CLOCK_DAYS
+from muckshift.session import run_folder
 from muckshift.sources.tables import scan_table
 
 
@@ -25,13 +27,24 @@ def vehicle_places(reports: DataFrame, bridge: DataFrame) -> DataFrame:
 
 
 def site_visits(places: DataFrame, build_sites: DataFrame, disposal_sites: DataFrame) -> DataFrame:
-    """The nearest site that a vehicle was at, for each time it was at any: (cid, time, is_disposal, site_id)."""
-    circles = [sites.select(F.lit(disposal).alias("is_disposal"), F.col("id").alias("site_id"),
+    """The nearest site that a vehicle was at, for each time it was at any: (cid, time, is_disposal, site_id).
+
+    In a dense city a place lies in many sites. Distance, in tenths of a
+    millimetre, and site make one number, so that the least is found while the
+    sites are matched, and memory is needed for each place but not for each match.
+    """
+    spark, folder = places.sparkSession, run_folder(places.sparkSession, "sites")
+    circles = [sites.select(F.struct(F.lit(disposal).alias("is_disposal"), F.col("id").alias("site_id")).alias("site"),
                             F.col("longitude").alias("centre_lng"), F.col("latitude").alias("centre_lat"), "radius")
                for sites, disposal in ((build_sites, False), (disposal_sites, True))]
-    found = within_circles(places, circles[0].unionByName(circles[1]))
-    return found.groupBy("cid", "time").agg(F.min(F.struct("distance", "is_disposal", "site_id")).alias("_site")).select(
-        "cid", "time", "_site.is_disposal", "_site.site_id")
+    assign_keys(circles[0].unionByName(circles[1]), "site", "number", -1, partitions=16).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    count = max(numbered.count(), 1)
+    found = within_circles(places, numbered.drop("site"))
+    nearest = found.groupBy("cid", "time").agg(
+        F.min(F.floor(F.col("distance") * 10_000) * count + F.col("number")).alias("_nearest"))
+    return nearest.withColumn("number", F.col("_nearest") % count).join(
+        numbered.select("number", "site"), "number").select("cid", "time", "site.is_disposal", "site.site_id")
 
 
 def trips_between(visits: DataFrame) -> DataFrame:

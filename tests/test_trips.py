@@ -36,6 +36,29 @@ def test_circles_around_points(spark):
     assert within_circles(made[0], made[1].limit(0)).count() == 0
 
 
+def test_nearest_of_many_sites_is_found_without_sorting_all_matches(spark):
+    order = random.Random(6)
+    def spot():
+        return 113.5 + order.uniform(-0.002, 0.002), 34.7 + order.uniform(-0.002, 0.002)
+
+    begin = datetime(2024, 1, 1)
+    places = [(i % 3, begin + timedelta(minutes=i), *spot()) for i in range(60)]
+    sites = [(f"s{i:03}", *spot(), order.choice([5.0, 60.0, 900.0])) for i in range(80)]
+    build, disposal = sites[:50], sites[50:] + [(f"r{i}", *sites[i][1:]) for i in range(20)]
+    build += [(f"t{i}", *sites[i][1:]) for i in range(20)]
+    tables = [spark.createDataFrame(rows, "id string, longitude double, latitude double, radius double")
+              for rows in (build, disposal)]
+    visits = trips.site_visits(spark.createDataFrame(
+        places, "cid long, time timestamp_ntz, lng double, lat double"), *tables)
+    wanted = []
+    for cid, time, *place in places:
+        near = [(metres(place, s[1:3]), kind, s[0]) for kind, rows in ((False, build), (True, disposal)) for s in rows
+                if metres(place, s[1:3]) <= s[3]]
+        wanted += [(cid, time, *min(near)[1:])] if near else []
+    assert sorted(map(tuple, visits.collect())) == sorted(wanted)
+    assert "SortAggregate" not in visits._jdf.queryExecution().executedPlan().toString()
+
+
 def test_trips_follow_visits_within_and_across_days(spark):
     order = random.Random(4)
     begin = datetime(2024, 1, 1)
