@@ -13,9 +13,11 @@ import json
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,17 +94,20 @@ PIECES = T.StructType([
     T.StructField("length", T.LongType()), T.StructField("ids", T.BinaryType())])
 
 
-def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each document's token ids, then the end id, in pieces of at most ``capacity``.
+#: Turns the record batches of a task into others.
+Batches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-    Only longer documents are cut; their first piece takes what is left over,
-    the others are full. ``ids`` holds little-endian 32-bit numbers.
-    ``tokenizer`` is the vocabulary file, found on every executor; by default
-    ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names there. A NULL
-    text counts as empty and gives the end id alone.
-    """
+
+def _piece_schema(docs: DataFrame, id_col: str) -> T.StructType:
+    return T.StructType([docs.select(id_col).schema[0], *PIECES])
+
+
+def _cutter(schema: T.StructType, tokenizer: str | None, capacity: int) -> Batches:
+    """Cuts documents (id and text) into pieces with the columns of ``schema``."""
     end = np.array([END_ID], "<u4").tobytes()
+    types = [pa.int64() if isinstance(schema[0].dataType, T.LongType) else None,
+             pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+    names = schema.names
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
@@ -122,11 +127,21 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
-    schema = T.StructType([docs.select(id_col).schema[0], *PIECES])
-    types = [pa.int64() if isinstance(schema[0].dataType, T.LongType) else None,
-             pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-    names = schema.names
-    return docs.select(id_col, text_col).mapInArrow(cut, schema)
+    return cut
+
+
+def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY,
+                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each document's token ids, then the end id, in pieces of at most ``capacity``.
+
+    Only longer documents are cut; their first piece takes what is left over,
+    the others are full. ``ids`` holds little-endian 32-bit numbers.
+    ``tokenizer`` is the vocabulary file, found on every executor; by default
+    ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names there. A NULL
+    text counts as empty and gives the end id alone.
+    """
+    schema = _piece_schema(docs, id_col)
+    return docs.select(id_col, text_col).mapInArrow(_cutter(schema, tokenizer, capacity), schema)
 
 
 class OpenSequences:
@@ -165,6 +180,26 @@ class OpenSequences:
         return number
 
 
+def _packed_schema(pieces: T.StructType) -> T.StructType:
+    return T.StructType([*pieces, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
+
+
+def _packer(schema: T.StructType, capacity: int, most_open: int) -> Batches:
+    """Puts the pieces of a task into sequences of its own; ``schema`` is that of the result."""
+    names = schema.names
+    at = names.index("length")
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequences, first = OpenSequences(capacity, most_open), TaskContext.get().partitionId() << 33
+        for batch in batches:
+            placed = [sequences.place(length) for length in batch.column(at).to_pylist()]
+            if placed:
+                numbers, offsets = np.array(placed, "int64").T
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(numbers + first), pa.array(offsets)], names)
+
+    return packed
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY, most_open: int = OPEN_SEQUENCES,
          id_col: str = "doc_id", in_order: bool = False) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
@@ -175,26 +210,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, most_open: int = OPEN_SEQU
     ``in_order`` they stay in the tasks and order in which they are read. Any
     other columns stay as they are.
     """
-    columns = pieces.columns
-    schema = T.StructType([*pieces.schema, T.StructField("sequence_id", T.LongType()),
-                           T.StructField("offset", T.LongType())])
-    at = columns.index("length")
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequences, first = OpenSequences(capacity, most_open), None
-        for batch in batches:
-            if first is None and batch.num_rows:
-                first = batch.column(len(columns))[0].as_py() << 33
-            placed = [sequences.place(length) for length in batch.column(at).to_pylist()]
-            if placed:
-                numbers, offsets = np.array(placed, "int64").T
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:len(columns)], pa.array(numbers + first), pa.array(offsets)], schema.names)
-
+    columns, schema = pieces.columns, _packed_schema(pieces.schema)
     if not in_order:
         pieces = (pieces.withColumn("_order", F.xxhash64(id_col, "piece", "start")).repartition("_order")
                   .sortWithinPartitions("_order", id_col, "piece"))
-    return pieces.select(*columns, F.spark_partition_id().cast("bigint").alias("_task")).mapInArrow(packed, schema)
+    return pieces.select(*columns).mapInArrow(_packer(schema, capacity, most_open), schema)
 
 
 def packed_documents(docs: DataFrame, in_order: bool = False) -> DataFrame:
@@ -204,8 +224,19 @@ def packed_documents(docs: DataFrame, in_order: bool = False) -> DataFrame:
     one by one. With ``in_order`` the sequences follow the order of the rows. An
     empty table gives no rows.
     """
-    pieces = token_pieces(docs).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(pieces, in_order=in_order)
+    if not in_order:
+        return pack(token_pieces(docs).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    pieces = _piece_schema(docs, "doc_id")
+    schema = _packed_schema(T.StructType([*pieces[:-1], T.StructField("ids_crc32", T.LongType())]))
+    cut, packed = _cutter(pieces, None, CAPACITY), _packer(schema, CAPACITY, OPEN_SEQUENCES)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in cut(batches):
+            sums = pa.array([crc32(ids.as_py()) for ids in batch.column(4)], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], sums], schema.names[:5])
+
+    # No shuffle lies between the steps, so one Python process does both; two would each keep a tokenizer.
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: packed(summed(batches)), schema)
 
 
 def document_sequences(spark: SparkSession, folder: str) -> DataFrame:

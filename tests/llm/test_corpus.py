@@ -235,6 +235,16 @@ def test_packing_round_trip(docs, rows, nothing):
     assert packing.packed_documents(nothing).count() == 0
 
 
+def test_ordered_packing_takes_one_python_process_a_task(docs, capsys):
+    packed = packing.packed_documents(docs, in_order=True)
+    packed.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    pieces = packing.token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    by_steps = packing.pack(pieces, in_order=True)
+    assert packed.columns == by_steps.columns
+    assert packed.collect() == by_steps.collect()
+
+
 def test_open_sequences_are_limited():
     bins, order = packing.OpenSequences(100, 5), random.Random(1)
     fill = {}
@@ -311,6 +321,15 @@ def test_toxicity():
     assert len(toxicity.train([], [], []).score([b"b"])) == 1
 
 
+def test_toxic_documents_are_dropped_whole(docs, rows, nothing):
+    model = toxicity.train([b"good", b"bad"] * 50, [0, 1] * 50, ["en"] * 100, steps=5)
+    left = toxicity.drop_toxic(docs, model)
+    scores = model.score([(r[1] or "").encode() for r in rows])
+    assert left.columns == docs.columns
+    assert Counter(map(tuple, left.collect())) == Counter(r for r, s in zip(rows, scores, strict=True) if s < toxicity.THRESHOLD)
+    assert toxicity.drop_toxic(nothing, model).count() == 0
+
+
 def test_page_blocks():
     page = "<p>one<br>two <b>three<p>a &amp; b</p><script>x<y</script><!-- no --><div>l&#8212;r <a href='>'>link</a></div>cut &am"
     assert [b.text for b in pages.page_blocks(page)] == ["one two three", "a & b", "l—r link", "cut &am"]
