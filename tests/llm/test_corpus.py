@@ -14,8 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from muckshift.llm import (circulant, copies, languages, linking, mixture, near_copies, neighbours, packing, pages,
-                           shards, tool_calls, toxicity)
+from muckshift.llm import (circulant, common, copies, languages, linking, mixture, near_copies, neighbours, packing,
+                           pages, shards, tool_calls, toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, score string, start string"
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "re", "so", "ti") for b in ("ban", "der", "fin", "gol", "hup", "jas")]
@@ -173,6 +173,16 @@ def test_equal_sets_post_signatures_once(spark):
     assert sorted(map(tuple, found), key=str) == [(1, 2), (2, 0), (3, 1), (4, 0), (None, 0)]
 
 
+def test_likely_matches_lose_no_partner_and_keep_few_others(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 7, null, id) as id", "id % 3 as part", "repeat('a ', 9) as text")
+    keys = rows.where("id % 40 = 0").select("id", "part")
+    found = common.likely_matches(rows, keys, ["id", "part"])
+    assert found.columns == rows.columns
+    assert found.join(keys, ["id", "part"]).count() == 500
+    assert found.count() < 500 + 2_000
+    assert common.likely_matches(rows, keys.limit(0), ["id", "part"]).count() == 0
+
+
 def test_mixture(docs, rows, nothing):
     got = mixture.mixed_words(docs).collect()
     sizes = {}
