@@ -141,6 +141,19 @@ def test_sketches_reject_only_sets_without_a_similar_one():
     assert near.sum() < sum(similar) + 20
 
 
+def test_sketches_reject_large_sets_and_compare_different_lengths():
+    """Sets of thousands of shingles that only share a part are rejected; similar ones stay, whatever their sketches' lengths."""
+    order = np.random.default_rng(9)
+    part = order.integers(0, 2**64, 1_500, np.uint64)
+    sets = [np.unique(np.concatenate([part, order.integers(0, 2**64, 1_000 + 150 * i, np.uint64)])) for i in range(20)]
+    pair = np.unique(order.integers(0, 2**64, 4_200, np.uint64))
+    sets += [pair, order.permutation(pair)[:4_000]]
+    sketches = [linking.parity_sketch(s).view(np.uint64) for s in sets]
+    assert len(sketches[-1]) < len(sketches[-2])
+    near = linking.near_others(np.array([len(s) for s in sets]), sketches, 0.9)
+    assert np.flatnonzero(near).tolist() == [20, 21]
+
+
 @pytest.mark.parametrize("similarity", [0.8, 0.9])
 def test_similar_sets_share_a_signature(similarity):
     order = np.random.default_rng(2)
