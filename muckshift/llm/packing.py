@@ -13,6 +13,8 @@ import json
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from struct import pack as pack_numbers
+from typing import TYPE_CHECKING
 from zlib import crc32
 
 import numpy as np
@@ -22,14 +24,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from muckshift.llm.common import read_table
+from muckshift.llm.common import read_table, then_release
+
+if TYPE_CHECKING:
+    import tiktoken
+    from tokenizers import Tokenizer
 
 CAPACITY = 2_048
 OPEN_SEQUENCES = 4_096
 END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Words whose ids a task remembers.
-CACHED_WORDS = 400_000
+#: Words whose ids a task remembers: so many new ones, and as many from before them.
+CACHED_WORDS = 100_000
 #: Longer words are encoded anew each time; and white space that ``tiktoken`` still takes.
 CACHED_LENGTH, LONGEST_BLANK = 64, 50_000
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -43,6 +49,19 @@ def _byte_of_letter() -> dict[str, int]:
 
 
 @lru_cache(maxsize=2)
+def _fast_tokenizer(path: str) -> tuple[tiktoken.Encoding, list[str]]:
+    """``tiktoken`` with the byte-level vocabulary file ``path``, and the special tokens that it doesn't know."""
+    import tiktoken
+
+    with open(path, encoding="utf-8") as file:
+        described = json.load(file)
+    letters = _byte_of_letter()
+    special = [t["content"] for t in described["added_tokens"]]
+    ranks = {bytes(letters[c] for c in token): i for token, i in described["model"]["vocab"].items()
+             if token not in special}
+    return tiktoken.Encoding("words", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={}), special
+
+
 def word_encoder(path: str) -> Callable[[str], bytes]:
     """A function from a text to its token ids as little-endian 32-bit numbers.
 
@@ -53,38 +72,43 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
     met before go through ``tiktoken`` with the same vocabulary, which is
     several times faster; a text that spells a special token, or has a run of
     white space too long for ``tiktoken``, goes to ``tokenizers`` as a whole.
+    That library is loaded for the first such text. What is remembered goes
+    with the function.
     """
     import regex
-    import tiktoken
-    from tokenizers import Tokenizer
 
-    with open(path, encoding="utf-8") as file:
-        described = json.load(file)
-    letters = _byte_of_letter()
-    special = [t["content"] for t in described["added_tokens"]]
-    ranks = {bytes(letters[c] for c in token): i for token, i in described["model"]["vocab"].items()
-             if token not in special}
-    fast = tiktoken.Encoding("words", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    whole = Tokenizer.from_file(path)
+    fast, special = _fast_tokenizer(path)
     touching = regex.compile(r"\s\s|^\s|\s$")
     blank = regex.compile(rf"\s{{{LONGEST_BLANK}}}")
     between = regex.compile(r"(?<=\S) (?=\S)")
     known: dict[str, bytes] = {}
+    older: dict[str, bytes] = {}
+
+    @lru_cache(maxsize=1)
+    def whole() -> Tokenizer:
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(path)
+
+    def encoded(part: str) -> bytes:
+        ids = fast.encode_ordinary(part)
+        return pack_numbers(f"<{len(ids)}I", *ids)
 
-    def ids_of(part: str) -> bytes:
-        ids = np.array(fast.encode_ordinary(part), "<u4").tobytes()
+    def ids_after_space(part: str) -> bytes:
+        nonlocal known, older
+        ids = known.get(part) or older.get(part) or encoded(" " + part)
         if len(known) >= CACHED_WORDS:
-            known.clear()
+            known, older = {}, known
         if len(part) <= CACHED_LENGTH:
             known[part] = ids
         return ids
 
     def encode(text: str) -> bytes:
         if any(s in text for s in special) or blank.search(text):
-            return np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            return np.array(whole().encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         parts = between.split(text) if touching.search(text) else text.split(" ")
-        ids = [known.get(p) or ids_of(p) for p in [parts[0], *[" " + p for p in parts[1:]]]]
-        return b"".join(ids)
+        remembered = known.get
+        return encoded(parts[0]) + b"".join([remembered(p) or ids_after_space(p) for p in parts[1:]])
 
     return encode
 
@@ -141,7 +165,8 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
     text counts as empty and gives the end id alone.
     """
     schema = _piece_schema(docs, id_col)
-    return docs.select(id_col, text_col).mapInArrow(_cutter(schema, tokenizer, capacity), schema)
+    cut = _cutter(schema, tokenizer, capacity)
+    return docs.select(id_col, text_col).mapInArrow(lambda batches: then_release(cut(batches)), schema)
 
 
 class OpenSequences:
@@ -236,7 +261,7 @@ def packed_documents(docs: DataFrame, in_order: bool = False) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], sums], schema.names[:5])
 
     # No shuffle lies between the steps, so one Python process does both; two would each keep a tokenizer.
-    return docs.select("doc_id", "text").mapInArrow(lambda batches: packed(summed(batches)), schema)
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: then_release(packed(summed(batches))), schema)
 
 
 def document_sequences(spark: SparkSession, folder: str) -> DataFrame:

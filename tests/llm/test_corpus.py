@@ -6,12 +6,15 @@ import hashlib
 import os
 import random
 import re
+import sys
 import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from muckshift.llm import (circulant, common, copies, languages, linking, mixture, near_copies, neighbours, packing,
@@ -483,3 +486,18 @@ def test_ids_of_long_white_space_and_words():
     encode, whole = packing.word_encoder(path), Tokenizer.from_file(path)
     for text in ("a" + "\n" * 2_000_000 + "b", "x" * 200_000 + " y", "语" * 50_000):
         assert encode(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+def test_a_finished_packing_task_keeps_no_words():
+    def pack_words(count):
+        # Made-up words, no two alike.
+        texts = (" ".join(f"{order.getrandbits(60):x}" for _ in range(1_000)) for _ in range(count // 1_000))
+        batches = (pa.RecordBatch.from_pydict({"doc_id": [i], "text": [text]}) for i, text in enumerate(texts))
+        cut = packing._cutter(T.StructType([T.StructField("doc_id", T.LongType()), *packing.PIECES]), None, 2_048)
+        assert sum(batch.num_rows for batch in cut(batches)) > count // 2_048
+
+    order = random.Random(1)
+    pack_words(1_000)
+    before = sys.getallocatedblocks()
+    pack_words(100_000)
+    assert sys.getallocatedblocks() - before < 20_000
