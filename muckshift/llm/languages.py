Language samples: cut only chosen texts into words (op4_language_id)

Symptom: Learning the languages took about a third of the task time of language identification.
Evidence: On 0.51 GB three stages of 34, 34 and 32 task seconds each cut every text into its different words, first to count texts, then to sort a few hundred samples, then to return them.
Fix: Texts are counted and chosen by whether they have a letter, only chosen ones are cut into words, and the few samples are sorted after they are collected. The samples are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 782 -> 445 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.81 GB, longest task 44 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5783 -> 2658 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 18.13 GB, longest task 105 -> 59 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 321 -> 262 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.53 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -35,6 +35,11 @@ def held_out(id_col: Column) -> Column:
     return F.crc32(id_col.cast("string")) % 3 == 1
 
 
+def has_letter(text: Column) -> Column:
+    """Whether the text has anything to tell a language by."""
+    return text.rlike(r"\p{L}")
+
+
 def different_words(text: Column) -> Column:
     """The text's different words in order, in lower case, as UTF-8 bytes; NULL without any letter.
 
@@ -42,7 +47,7 @@ def different_words(text: Column) -> Column:
     hide what the rest has to say.
     """
     words = F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{M}]+"))
-    return F.when(text.rlike(r"\p{L}"), F.array_join(words, " ").cast("binary"))
+    return F.when(has_letter(text), F.array_join(words, " ").cast("binary"))
 
 
 def learn_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text",
@@ -50,18 +55,17 @@ def learn_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "te
     """Dictionaries for each non-NULL language of ``docs``, from texts chosen by a hash of their ids.
 
     Memory grows with the number of languages only: longer texts than a
-    dictionary give their first part.
+    dictionary give their first part. Only chosen texts are cut into words.
     """
-    known = docs.withColumn("_words", different_words(F.col(text_col))).where(
-        F.col(lang_col).isNotNull() & F.col("_words").isNotNull())
-    counts = known.groupBy(F.col(lang_col).alias("lang")).count()
     place = F.pmod(F.xxhash64(id_col, F.lit(3)), F.lit(1 << 30)) / float(1 << 30)
-    rows = (known.select(F.col(lang_col).alias("lang"), place.alias("place"),
-                         F.substring("_words", 1, DICTIONARY_BYTES).alias("text"))
-            .join(F.broadcast(counts), "lang").where(F.col("place") <= SAMPLE_TEXTS / F.col("count"))
-            .orderBy("lang", "place", "text").collect())
+    known = docs.where(F.col(lang_col).isNotNull() & has_letter(F.col(text_col))).select(
+        F.col(lang_col).alias("lang"), place.alias("place"), F.col(text_col).alias("text"))
+    counts = known.groupBy("lang").count()
+    chosen = known.join(F.broadcast(counts), "lang").where(F.col("place") <= SAMPLE_TEXTS / F.col("count"))
+    rows = chosen.select("lang", "place", F.substring(different_words(F.col("text")), 1, DICTIONARY_BYTES).alias("text"))
     texts: dict[str, list[bytes]] = {}
-    for row in rows:
+    # Sorted here: a sort in Spark would read all documents once more to find its ranges.
+    for row in sorted(rows.collect()):
         texts.setdefault(row["lang"], []).append(bytes(row["text"]))
     found = {}
     for lang, samples in texts.items():

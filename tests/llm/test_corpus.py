@@ -333,6 +333,30 @@ def test_languages(spark):
     assert [r.lang_pred for r in languages.identify_languages(docs.limit(1), {}).collect()] == ["und"]
 
 
+def test_only_chosen_texts_are_cut_into_words(spark, monkeypatch):
+    cut, different_words = spark.sparkContext.accumulator(0), languages.different_words
+
+    @F.udf("string")
+    def counted(text):
+        cut.add(1)
+        return text
+
+    monkeypatch.setattr(languages, "different_words", lambda text: different_words(counted(text)))
+    docs = spark.range(3_000).select(F.col("id").alias("doc_id"), F.lit("aa").alias("lang"), F.lit("ka lo").alias("text"))
+    assert list(languages.learn_languages(docs)) == ["aa"]
+    assert 0 < cut.value < 1_000
+
+
+def test_languages_are_learned_from_odd_rows(spark):
+    docs = spark.createDataFrame(
+        [(1, "One, two one", "aa"), (1, "One, two one", "aa"), (2, None, "aa"), (3, "12 !", "aa"), (4, "three", None),
+         (5, "", "bb"), (None, "\u00e9t\u00e9", "")], "doc_id long, text string, lang string")
+    summer = "\u00e9t\u00e9".encode()
+    assert languages.learn_languages(docs) == {
+        "": [summer * 13] * 3, "aa": [b"one two" * 10, b"one two" * 10, b"one two\none two" * 5]}
+    assert languages.learn_languages(docs.limit(0)) == {}
+
+
 def test_toxicity():
     order = random.Random(8)
     # "grum" stands for an insult made up for the test, with endings that training never shows.
