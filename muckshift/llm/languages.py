Languages: use one dictionary for a whole batch of texts (op4_language_id)

Symptom: Compressing the texts took most of the time of language identification.
Evidence: Each text was compressed with twelve dictionaries in turn. Their tables do not fit into the processor's cache together: a call took 68 microseconds, and 33 where one dictionary was used for all texts first. On 0.51 GB the stage took 196 task seconds.
Fix: A dictionary is used for all texts of a batch before the next one. Sizes, languages and scores are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 782 -> 445 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.81 GB, longest task 44 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5783 -> 2658 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 18.13 GB, longest task 105 -> 59 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 321 -> 262 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.53 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -7,7 +7,7 @@ smallest. Where the runner-up comes close, the answer is marked as uncertain.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -89,10 +89,16 @@ def _compressors(dictionaries: tuple[tuple[bytes, ...], ...]) -> list[list]:
     return [[compressor(part) for part in parts] for parts in dictionaries]
 
 
-def compressed_sizes(text: bytes, compressors: list[list]) -> np.ndarray:
-    """Bytes of the whole text with each language's dictionaries, on average."""
-    parts = [text[i:i + PART_BYTES] for i in range(0, len(text), PART_BYTES)]
-    return np.array([sum(len(c.compress(p)) for c in own for p in parts) / len(own) for own in compressors])
+def compressed_sizes(texts: Sequence[bytes], compressors: list[list]) -> np.ndarray:
+    """Bytes of each whole text with each language's dictionaries, on average: a row for each text.
+
+    A dictionary is used for all texts before the next one, so its tables stay in the processor's cache.
+    """
+    def size(text: bytes, compressor) -> int:
+        return sum(len(compressor.compress(text[i:i + PART_BYTES])) for i in range(0, len(text), PART_BYTES))
+
+    sizes = [sum(np.array([size(text, c) for text in texts]) for c in own) / len(own) for own in compressors]
+    return np.array(sizes).reshape(len(compressors), len(texts)).T
 
 
 def identify_languages(docs: DataFrame, dictionaries: Dictionaries, text_col: str = "text",
@@ -113,11 +119,10 @@ def identify_languages(docs: DataFrame, dictionaries: Dictionaries, text_col: st
         compressors = _compressors(contents)
         for batch in batches:
             found = []
-            for text in batch:
+            for text, sizes in zip(batch, compressed_sizes([text or b"" for text in batch], compressors), strict=True):
                 if text is None or not names:
                     found.append((UNKNOWN, 0.0, False))
                     continue
-                sizes = compressed_sizes(text, compressors)
                 best = int(sizes.argmin())
                 next_size = np.delete(sizes, best).min(initial=np.inf)
                 found.append((names[best], float(1 / np.exp2(sizes[best] - sizes).sum()),

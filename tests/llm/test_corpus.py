@@ -357,6 +357,24 @@ def test_languages_are_learned_from_odd_rows(spark):
     assert languages.learn_languages(docs.limit(0)) == {}
 
 
+def test_each_dictionary_is_used_for_all_texts_before_the_next():
+    used = []
+
+    class Compressor:
+        def __init__(self, name, size):
+            self.name, self.size = name, size
+
+        def compress(self, part):
+            used.append(self.name)
+            return part[:self.size]
+
+    texts = [b"abc", b"", b"abcde" * languages.PART_BYTES]
+    sizes = languages.compressed_sizes(texts, [[Compressor("a", 1), Compressor("b", 2)], [Compressor("c", 4)]])
+    assert sizes.tolist() == [[1.5, 3], [0, 0], [7.5, 20]]
+    assert "".join(used) == "a" * 6 + "b" * 6 + "c" * 6
+    assert languages.compressed_sizes([], [[Compressor("a", 1)]]).shape == (0, 1) and languages.compressed_sizes(texts, []).shape == (3, 0)
+
+
 def test_toxicity():
     order = random.Random(8)
     # "grum" stands for an insult made up for the test, with endings that training never shows.
