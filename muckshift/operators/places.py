@@ -9,10 +9,14 @@ cubes of different size, each four times as wide as the last.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS = 6_371_000.0
+#: Between two degrees of latitude.
+METRES_A_DEGREE = EARTH_RADIUS * math.pi / 180
 #: Width in metres of the smallest cubes, and how much wider each next size is.
 SMALLEST_CUBE, CUBE_GROWTH = 500.0, 4
 #: Metres added around a circle, so that rounding keeps no point on its edge out of its cubes.
@@ -38,7 +42,8 @@ def within_circles(points: DataFrame, circles: DataFrame) -> DataFrame:
     ``circles`` has (centre_lng, centre_lat, radius, ...), the radius in
     metres. Points in no circle are left out; NULL or NaN in a place or radius
     matches nothing. The sizes of cubes in use, of which there are at most
-    nine, are read first.
+    nine, are read first. The difference in latitude alone rules many circles
+    of a cube out, before the distance is worked out.
     """
     reach = F.sin(F.least(F.col("radius") / (2 * EARTH_RADIUS), F.lit(1.5707963267948966))) * (
         2 * EARTH_RADIUS) + MARGIN
@@ -53,9 +58,13 @@ def within_circles(points: DataFrame, circles: DataFrame) -> DataFrame:
         listed = listed.withColumn(f"_{axis}", F.explode(F.sequence(
             F.floor((place - F.col("_reach")) / width), F.floor((place + F.col("_reach")) / width))))
     cubes = ["_level", "_x", "_y", "_z"]
-    own = _in_space(F.col("lng"), F.col("lat"))
-    looking = points.where(~F.isnan(own[0] + own[2])).withColumn("_level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>"))).withColumns({
-        f"_{axis}": F.floor(place / width) for axis, place in zip("xyz", own)})
-    found = looking.join(listed.drop("_reach"), cubes).drop(*cubes).withColumn(
-        "distance", distance(F.col("lng"), F.col("lat"), F.col("centre_lng"), F.col("centre_lat")))
-    return found.where("distance <= radius")
+    own = {f"_own_{axis}": place for axis, place in zip("xyz", _in_space(F.col("lng"), F.col("lat")))}
+    # Places in space are worked out once for a point, not for each size of cubes.
+    finite = (F.abs("lng") < float("inf")) & (F.abs("lat") < float("inf"))
+    looking = points.where(finite).withColumns(own).withColumn(
+        "_level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>"))).withColumns(
+        {f"_{axis}": F.floor(F.col(f"_own_{axis}") / width) for axis in "xyz"}).drop(*own)
+    near = looking.join(listed.drop("_reach"), cubes).drop(*cubes).where(
+        F.abs(F.col("lat") - F.col("centre_lat")) * METRES_A_DEGREE <= F.col("radius") + MARGIN)
+    return near.withColumn("distance", distance(
+        F.col("lng"), F.col("lat"), F.col("centre_lng"), F.col("centre_lat"))).where("distance <= radius")

@@ -22,7 +22,9 @@ def vehicle_places(reports: DataFrame, bridge: DataFrame) -> DataFrame:
     timely = reports.where("lng is not null and lat is not null").where(
         F.col("time") >= F.col("recvtime") - F.expr(f"INTERVAL {CLOCK_DAYS} DAYS"))
     links = bridge.where("cid is not null").select("cid", "devid").distinct()
-    return timely.join(links, "devid").groupBy("cid", "time").agg(
+    # Few reports share a vehicle and a time, so all are moved as they are and sorted once, by those who receive them.
+    moved = timely.join(links, "devid").select("cid", "time", "lng", "lat").repartition("cid", "time")
+    return moved.groupBy("cid", "time").agg(
         F.min(F.struct("lng", "lat")).alias("_place")).select("cid", "time", "_place.*")
 
 
@@ -50,19 +52,20 @@ def site_visits(places: DataFrame, build_sites: DataFrame, disposal_sites: DataF
 def trips_between(visits: DataFrame) -> DataFrame:
     """Each pair of successive visits of a vehicle that leads from a building site to a disposal site.
 
-    Visits are first followed within days. Only a day's first and last visit
-    are then sorted over a vehicle's whole history, so no task has to hold all
-    reports of a vehicle.
+    Visits are first followed within days. Only a day's first visit and its
+    last one at a building site are then sorted over a vehicle's whole history,
+    so no task has to hold all reports of a vehicle.
     """
     visit = F.struct("time", "is_disposal", "site_id")
     day = Window.partitionBy("cid", "day").orderBy("time")
     followed = visits.withColumn("day", F.to_date("time")).withColumns({
         "next": F.lead(visit).over(day), "is_first": F.lag("time").over(day).isNull()})
-    last = F.col("next").isNull()
-    overnight = followed.where(last | F.col("is_first")).withColumns({
-        "is_last": last, "next": F.lead(visit).over(Window.partitionBy("cid").orderBy("time"))})
-    steps = followed.where(~last).drop("is_first").unionByName(
-        overnight.where("is_last").drop("is_first", "is_last"))
+    may_start = ~F.col("is_disposal") & F.coalesce("next.is_disposal", F.lit(True))
+    # Trips within a day have their end already and stay apart from the visits around midnight.
+    within = F.when(~F.col("is_first") & F.col("next").isNotNull(), F.col("day"))
+    nights = Window.partitionBy("cid", "within").orderBy("time")
+    steps = followed.where(F.col("is_first") | may_start).withColumn("within", within).withColumn(
+        "next", F.coalesce("next", F.lead(visit).over(nights)))
     return steps.where("not is_disposal and next.is_disposal").select(
         "cid", F.col("time").alias("start_time"), F.col("site_id").alias("build_site_id"),
         F.col("next.time").alias("end_time"), F.col("next.site_id").alias("disposal_site_id"))

@@ -34,6 +34,26 @@ def test_circles_around_points(spark):
     wanted = {(p[0], c[0]) for p in points[:300] for c in circles[:60] if metres(p[1:], c[1:3]) <= c[3]}
     assert len(got) == len(set(got)) and set(got) == wanted
     assert within_circles(made[0], made[1].limit(0)).count() == 0
+    found = within_circles(*made)
+    assert found.columns == ["point", "lng", "lat", "circle", "centre_lng", "centre_lat", "radius", "distance"]
+    join = next(line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [" in line)
+    assert 0 < join.index("abs((lat") < join.index("ASIN")
+
+
+def test_one_place_for_each_vehicle_and_time(spark):
+    noon, later = datetime(2024, 1, 1, 12), datetime(2024, 3, 1)
+    reports = [("a", 2.0, 1.0, noon, noon), ("a", 2.0, 1.0, noon, later - timedelta(days=40)), ("b", 1.0, 9.0, noon, noon),
+               ("b", 1.0, 8.0, noon, noon), ("b", None, 0.0, noon, noon), ("b", 0.0, None, noon, noon),
+               ("b", 0.0, 0.0, noon, later), ("c", math.nan, 1.0, noon, noon), (None, 0.0, 0.0, noon, noon)]
+    links = [(1, "a"), (1, "a"), (1, "b"), (2, "a"), (3, "c"), (None, "a"), (4, None), (5, "d")]
+    places = trips.vehicle_places(
+        spark.createDataFrame(reports, "devid string, lng double, lat double, time timestamp_ntz, recvtime timestamp_ntz"),
+        spark.createDataFrame(links, "cid long, devid string"))
+    got = {(r.cid, r.time): (r.lng, r.lat) for r in places.collect()}
+    assert math.isnan(got.pop((3, noon))[0]) and got == {(1, noon): (1.0, 8.0), (2, noon): (2.0, 1.0)}
+    assert places.count() == 3 and places.columns == ["cid", "time", "lng", "lat"]
+    plan = places._jdf.queryExecution().executedPlan().toString()
+    assert plan.partition("Initial Plan")[2].count(" Sort [cid") == 1
 
 
 def test_nearest_of_many_sites_is_found_without_sorting_all_matches(spark):
@@ -68,3 +88,5 @@ def test_trips_follow_visits_within_and_across_days(spark):
     wanted = [(a[0], a[1], a[3], b[1], b[3]) for a, b in zip(visits, visits[1:])
               if a[0] == b[0] and not a[2] and b[2]]
     assert sorted(map(tuple, trips.trips_between(table).collect())) == wanted
+    plan = trips.trips_between(table)._jdf.queryExecution().executedPlan().toString()
+    assert "Union" not in plan and plan.count("Exchange hashpartitioning") == 2
