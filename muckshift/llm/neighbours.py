Neighbours: store vectors once, less work for each query in a file (op5_nearest_neighbours)

Symptom: The neighbour search took most of its time for describing vectors and for ranking each file anew for each query.
Evidence: 51,282 vectors were stored as 410,256 rows, one for each file they are posted in. For 2,000 vectors a query took 261 microseconds for footrule distances, and 146 for cosines that worked out each vector's length again.
Fix: A vector is stored once and repeated only when files are put together. Footrule distances are added in rows of bytes (72 microseconds), lengths are worked out once for each file, and only the best scores are sorted. The same vectors are compared, by the same measures.
Effect: at 0.6 GB of input CPU 212 -> 170 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.11 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 2628 -> 1400 s, shuffle 4.12 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.06 GB, longest task 50 -> 25 s, peak JVM execution memory of a task 191 -> 191 MB; with hot keys, at 0.6 GB of input CPU 168 -> 160 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.10 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -46,10 +46,36 @@ def _unit(batch: pa.Array) -> np.ndarray:
     return vectors / np.abs(vectors).max(axis=1, keepdims=True, initial=1e-300)
 
 
-def cosines(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Cosine of each query with its own row of ``vectors``, in double precision."""
-    product = np.einsum("...d,...d->...", queries, vectors)
-    return product / np.sqrt(np.einsum("...d,...d->...", queries, queries) * np.einsum("...d,...d->...", vectors, vectors))
+def squares(vectors: np.ndarray) -> np.ndarray:
+    """Inner product of each vector with itself."""
+    return np.einsum("...d,...d->...", vectors, vectors)
+
+
+def cosines(queries: np.ndarray, vectors: np.ndarray, known_squares: np.ndarray | None = None) -> np.ndarray:
+    """Cosine of each query with its own row of ``vectors``, in double precision.
+
+    ``known_squares`` are the ``squares`` of the vectors, for callers that compare them many times.
+    """
+    own = squares(vectors) if known_squares is None else known_squares
+    return np.einsum("...d,...d->...", queries, vectors) / np.sqrt(squares(queries) * own)
+
+
+def footrules(places: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Footrule distance between the order ``own`` and each column of ``places``.
+
+    A row for each pivot lets whole rows be added, which takes less time than a sum within each vector.
+    Places are at most ``ORDER``, so a byte holds their differences.
+    """
+    return np.abs(places - own[:, None]).sum(axis=0, dtype=np.int16).astype(np.int32)
+
+
+def best_of(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Positions of the ``k`` highest scores, best first; equal ones by the smaller id."""
+    near = np.arange(len(scores))
+    if len(scores) > k:
+        # Scores that are not a number are never worse than the last one here, and come last in the sort.
+        near = np.flatnonzero(~(-scores > np.partition(-scores, k - 1)[k - 1]))
+    return near[np.lexsort((ids[near], -scores[near]))[:k]]
 
 
 def choose_pivots(vectors: DataFrame, id_col: str, vector_col: str, count: int = PIVOTS) -> np.ndarray:
@@ -61,7 +87,7 @@ def choose_pivots(vectors: DataFrame, id_col: str, vector_col: str, count: int =
 
 
 def _with_order(vectors: DataFrame, pivots: np.ndarray, files: int, id_col: str, vector_col: str) -> DataFrame:
-    """Each vector once for each of its first ``files`` pivots, with the place it gives to every pivot."""
+    """Each vector with its first ``files`` pivots and the place it gives to every pivot."""
     length = min(ORDER, len(pivots))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,15 +98,14 @@ def _with_order(vectors: DataFrame, pivots: np.ndarray, files: int, id_col: str,
             places = np.full((len(units), len(pivots)), length, np.uint8)
             np.put_along_axis(places, order, np.arange(length, dtype=np.uint8)[None], axis=1)
             seen = order[:, :files]
-            row = pa.array(np.repeat(np.arange(len(units)), seen.shape[1]))
-            orders = pa.array([p.tobytes() for p in places], pa.binary())
+            ends = np.arange(len(units) + 1, dtype=np.int32) * seen.shape[1]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(seen.ravel().astype(np.int32)), batch.column(0).take(row), batch.column(1).take(row),
-                 orders.take(row)], ["pivot", id_col, vector_col, "places"])
+                [pa.ListArray.from_arrays(ends, seen.ravel().astype(np.int32)), batch.column(0), batch.column(1),
+                 pa.array([p.tobytes() for p in places], pa.binary())], ["pivots", id_col, vector_col, "places"])
 
     kind = {f.name: f.dataType.simpleString() for f in vectors.schema}
     return vectors.select(id_col, vector_col).mapInArrow(
-        describe, f"pivot int, `{id_col}` {kind[id_col]}, `{vector_col}` {kind[vector_col]}, places binary")
+        describe, f"pivots array<int>, `{id_col}` {kind[id_col]}, `{vector_col}` {kind[vector_col]}, places binary")
 
 
 def _blocks(rows: DataFrame, sizes: DataFrame, own: str, other: str, id_col: str) -> DataFrame:
@@ -106,8 +131,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEAREST, id_col: st
                               F.lit(0.0).alias("score")).limit(0)
     copies = Window.partitionBy(F.xxhash64(vector_col)).orderBy(id_col)
     first = vectors.withColumn("_n", F.row_number().over(copies)).where(F.col("_n") <= k + 1).drop("_n")
-    posted = stored(_with_order(first, chosen, POSTED, id_col, vector_col), "neighbours")
-    asked = stored(_with_order(queries, chosen, VISITED, id_col, vector_col), "neighbours")
+    # Stored once for each vector, and repeated for its files only when they are put together.
+    posted, asked = [stored(_with_order(rows, chosen, files, id_col, vector_col), "neighbours")
+                     .withColumn("pivot", F.explode("pivots")).drop("pivots")
+                     for rows, files in ((first, POSTED), (queries, VISITED))]
     # One row per pivot.
     sizes = (posted.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("n_part"))
              .join(asked.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("n_turn")), "pivot"))
@@ -118,15 +145,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEAREST, id_col: st
         found: list[tuple[np.ndarray, ...]] = []
         if len(ids) and len(asking):
             places, own = (np.frombuffer(b"".join(t.column("places").to_pylist()), np.uint8)
-                           .reshape(len(t), -1).astype(np.int16) for t in (file, visitors))
+                           .reshape(len(t), -1).astype(np.int8) for t in (file, visitors))
+            places = np.ascontiguousarray(places.T)
             inside, outside = (np.stack(t.column(vector_col).to_numpy()).astype(float) for t in (file, visitors))
+            inside_squares = squares(inside)
             count = min(len(ids), max(10 * k, int(RERANKED * len(ids))))
             for i, query in enumerate(asking):
-                footrule = np.abs(places - own[i]).sum(axis=1, dtype=np.int32)
-                best = np.argpartition(footrule, count - 1)[:count]
+                best = np.argpartition(footrules(places, own[i]), count - 1)[:count]
                 best = best[ids[best] != query]
-                scores = cosines(outside[i], inside[best])
-                top = np.lexsort((ids[best], -scores))[:k]
+                scores = cosines(outside[i], inside[best], inside_squares[best])
+                top = best_of(scores, ids[best], k)
                 found.append((np.full(len(top), query), ids[best][top], scores[top]))
         columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [[], [], []]
         return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()),

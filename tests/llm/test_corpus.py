@@ -490,6 +490,30 @@ def test_neighbours(spark):
     assert neighbours.nearest(table.limit(0), table).count() == 0
 
 
+def test_neighbours_within_a_file():
+    order = np.random.default_rng(7)
+    vectors = order.normal(size=(300, 16))
+    vectors[50:60], ids = vectors[3], order.permutation(300)
+    places = order.integers(0, neighbours.ORDER + 1, size=(300, 128)).astype(np.int8)
+    wanted = [sum(abs(int(a) - int(b)) for a, b in zip(row, places[0], strict=True)) for row in places]
+    assert neighbours.footrules(np.ascontiguousarray(places.T), places[0]).tolist() == wanted
+    scores = neighbours.cosines(vectors[3], vectors)
+    assert (neighbours.cosines(vectors[3], vectors, neighbours.squares(vectors)) == scores).all()
+    for some in (scores, np.where(ids % 3 > 0, np.nan, scores), np.full(300, np.nan), scores[:4], scores[:0]):
+        for k in (1, 5, 200):
+            whole = np.lexsort((ids[:len(some)], -some))[:k]
+            assert neighbours.best_of(some, ids[:len(some)], k).tolist() == whole.tolist()
+
+
+def test_vectors_are_stored_once(spark, monkeypatch):
+    kept, stored = [], neighbours.stored
+    monkeypatch.setattr(neighbours, "stored", lambda *a: kept.append(stored(*a)) or kept[-1])
+    made = np.random.default_rng(8).normal(size=(200, 8)).tolist()
+    table = spark.createDataFrame(list(enumerate(made)), "vec_id long, embedding array<float>")
+    assert neighbours.nearest(table, table.where("vec_id < 20")).count() == 100
+    assert [rows.count() for rows in kept] == [200, 20]
+
+
 def test_tool_calls(spark):
     # Tool calls made up for the test.
     calls = spark.createDataFrame([
